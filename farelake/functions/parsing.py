@@ -2,6 +2,9 @@
 
 A plain cast accepts too much (a bare ``12:00:00`` becomes noon on the day of the run) and pays for
 an exception on every value it rejects, so text is cast only when it has an accepted spelling.
+
+The functions take column names and are written in Spark SQL. They are applied to dozens of columns
+in every streaming batch, and a whole expression then reaches the JVM in a single call.
 """
 
 from __future__ import annotations
@@ -12,8 +15,6 @@ from pyspark.sql.types import DataType
 
 from farelake.schema import BIGINT, DOUBLE, INT, TIMESTAMP
 
-ASCII_WHITESPACE = " \t\n\v\f\r"
-
 _WHOLE_NUMBER = r"[+-]?\d++"
 _SPELLINGS = {
     INT: _WHOLE_NUMBER,
@@ -23,23 +24,29 @@ _SPELLINGS = {
 }
 
 
-def empty_as_null(text: Column) -> Column:
-    """Null in place of empty text."""
-    return F.when(text != "", text)
+def identifier(name: str) -> str:
+    """A name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def empty_as_null(name: str) -> Column:
+    """A text column with null in place of empty text."""
+    text = identifier(name)
+    return F.expr(f"IF({text} = '', NULL, {text})")
 
 
-def is_missing(text: Column) -> Column:
-    """True for null or empty text."""
-    return text.isNull() | (text == "")
+def is_missing(name: str) -> Column:
+    """True where a text column is null or empty."""
+    return F.expr(f"coalesce({identifier(name)}, '') = ''")
 
 
-def is_unreadable(text: Column, value: Column) -> Column:
+def is_unreadable(text_name: str, value_name: str) -> Column:
     """True where there is text, but parsing it gave no value."""
-    return value.isNull() & ~is_missing(text)
+    return F.expr(f"{identifier(value_name)} IS NULL AND coalesce({identifier(text_name)}, '') != ''")
 
 
-def parse(text: Column, data_type: DataType) -> Column:
-    """The value that the text spells, or null. Outer ASCII white space is ignored.
+def parse(name: str, data_type: DataType) -> Column:
+    """The value that a text column spells, or null. Outer ASCII white space is ignored.
 
     Whole numbers are an optional sign and digits. Doubles use decimal or exponent notation, or are
     ``NaN``, ``Infinity`` or ``-Infinity``. Timestamps are ``yyyy-MM-dd HH:mm:ss`` in UTC, with an
@@ -47,21 +54,25 @@ def parse(text: Column, data_type: DataType) -> Column:
     """
     if data_type not in _SPELLINGS:
         raise ValueError(f"cannot parse text as {data_type.simpleString()}")
-    well_spelt = text.rlike(rf"\A\s*+(?:{_SPELLINGS[data_type]})\s*+\z")
+    text = identifier(name)
+    accepted = rf"{text} RLIKE r'\A\s*+(?:{_SPELLINGS[data_type]})\s*+\z'"
     if data_type == TIMESTAMP:
-        return F.when(well_spelt, _marked_as_utc(text).try_cast(data_type))
-    return F.when(_looks_like_a_number(text) | well_spelt, text.try_cast(data_type))
+        text = _marked_as_utc(text)
+    else:
+        accepted = f"{_looks_like_a_number(text)} OR {accepted}"
+    return F.expr(f"IF({accepted}, try_cast({text} AS {data_type.simpleString()}), NULL)")
 
 
-def _looks_like_a_number(text: Column) -> Column:
+def _looks_like_a_number(text: str) -> str:
     """Starts with a digit, point or minus and ends in a digit: the cast alone can judge it.
 
     Nearly all values pass this test, which costs far less than a regular expression.
     """
-    return text.between("-", ":") & F.lit("0123456789").contains(F.substring(text, -1, 1))
+    return f"({text} >= '-' AND {text} < ':' AND contains('0123456789', substring({text}, -1, 1)))"
 
 
-def _marked_as_utc(text: Column) -> Column:
+def _marked_as_utc(text: str) -> str:
     """Timestamp text that casts to a UTC instant. The optimizer keeps only one of the branches."""
-    marked = F.concat(F.btrim(text, F.lit(ASCII_WHITESPACE)), F.lit("Z"))
-    return F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(marked)
+    white_space = " \t\n\v\f\r"
+    marked = f"concat(btrim({text}, '{white_space}'), 'Z')"
+    return f"IF(current_timezone() IN ('UTC', 'Etc/UTC'), {text}, {marked})"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +15,18 @@ LONGEST_MILES = 100.0
 # Streets are about a third longer than the straight line.
 TYPICAL_DETOUR = 1.3
 
-# Zone ids share this many indicator slots, which bounds the model however many ids there are.
+# Zone ids share this many slots, which bounds the model however many ids there are.
 _ZONE_SLOTS = 300
 _LARGEST_PARTY = 6
 
+NUMBERS = ("log_miles", "log_miles_squared", "miles_unknown")
+CATEGORIES = {
+    "hour_by_day_type": 2 * 24,
+    "party_size": _LARGEST_PARTY + 1,
+    "pickup_slot": _ZONE_SLOTS + 1,
+    "dropoff_slot": _ZONE_SLOTS + 1,
+}
+
 
 def straight_line_miles() -> Column:
     """The distance from pickup to drop-off point; null unless both are real and within reach."""
@@ -36,46 +43,30 @@ def straight_line_miles() -> Column:
 
 
 def with_features(trips: DataFrame) -> DataFrame:
-    """Add a sparse ``features`` vector of distance, time of the week, party size and both zones.
+    """Add the :data:`NUMBERS` and :data:`CATEGORIES`, none of which is ever null.
 
     An absurd meter distance is replaced by an estimate from the coordinates. Nothing is learnt
     here, so a trip's features never depend on other trips.
     """
     metered = F.when(F.col("trip_distance") <= LONGEST_MILES, F.col("trip_distance"))
-    miles = F.col("_miles")
-    log_miles = F.when(miles.isNull(), 0.0).otherwise(
-        F.log(clamp(miles, SHORTEST_MILES, LONGEST_MILES))
-    )
-    numbers = {
-        "_log_miles": log_miles,
-        "_log_miles_squared": F.pow(log_miles, 2),
-        "_miles_unknown": miles.isNull().cast("double"),
-    }
-
+    miles = F.col("likely_miles")
+    log_miles = F.log(clamp(miles, SHORTEST_MILES, LONGEST_MILES))
     is_weekend = (utc.weekday(PICKUP) >= 6).cast("int")
-    categories = {
-        "_hour": (is_weekend * 24 + utc.hour(PICKUP), 48),
-        "_party": (clamp(F.col("passenger_count"), 0, _LARGEST_PARTY), _LARGEST_PARTY + 1),
-        "_origin": (_zone_slot("pickup_zone_id"), _ZONE_SLOTS + 1),
-        "_target": (_zone_slot("dropoff_zone_id"), _ZONE_SLOTS + 1),
-    }
-    described = trips.withColumn(
-        "_miles", F.coalesce(metered, straight_line_miles() * TYPICAL_DETOUR)
-    ).select(
-        *trips.columns,
-        *(value.alias(name) for name, value in numbers.items()),
-        *(
-            value.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": levels}})
-            for name, (value, levels) in categories.items()
-        ),
+    return (
+        trips.withColumn("likely_miles", F.coalesce(metered, straight_line_miles() * TYPICAL_DETOUR))
+        .withColumn("log_miles", F.when(miles.isNull(), 0.0).otherwise(log_miles))
+        .withColumns(
+            {
+                "log_miles_squared": F.col("log_miles") * F.col("log_miles"),
+                "miles_unknown": miles.isNull().cast("double"),
+                "hour_by_day_type": is_weekend * 24 + utc.hour(PICKUP),
+                "party_size": clamp(F.col("passenger_count"), 0, _LARGEST_PARTY),
+                "pickup_slot": _zone_slot("pickup_zone_id"),
+                "dropoff_slot": _zone_slot("dropoff_zone_id"),
+            }
+        )
     )
 
-    indicators = [f"{name}_indicators" for name in categories]
-    encoder = OneHotEncoder(inputCols=list(categories), outputCols=indicators, dropLast=False)
-    assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
-    encoded = encoder.fit(described).transform(described)
-    return assembler.transform(encoded).select(*trips.columns, "features")
-
 
 def _zone_slot(name: str) -> Column:
-    return F.coalesce(F.pmod(F.col(name), _ZONE_SLOTS), F.lit(_ZONE_SLOTS))
+    return F.coalesce(F.pmod(F.col(name), _ZONE_SLOTS).cast("int"), F.lit(_ZONE_SLOTS))

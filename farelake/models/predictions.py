@@ -1,20 +1,16 @@
-"""Predicting a trip's duration and tip from earlier trips.
-
-Both models are ridge regressions solved by normal equations. Tasks only add up a matrix of fixed
-size, so training needs neither a sample, a cache nor dozens of passes.
-"""
+"""Predicting a trip's duration and tip from earlier trips."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import utc
 from farelake.functions.numbers import clamp, is_finite
-from farelake.models.features import with_features
+from farelake.models.additive import fit_additive
+from farelake.models.features import CATEGORIES, NUMBERS, with_features
 from farelake.schema import PICKUP
 
 LONGEST_MINUTES = 180.0
@@ -52,14 +48,8 @@ def predict_tips(valid: DataFrame, train_until: dt.date) -> DataFrame:
 def _score_later_trips(trips: DataFrame, label: Column, train_until: dt.date) -> DataFrame:
     """The later trips with a ``prediction``; none if there are no earlier trips to learn from."""
     is_earlier = F.col(PICKUP) < utc.midnight(train_until)
-    examples = trips.where(is_earlier).count()
-    if examples == 0:
-        return trips.withColumn("prediction", F.lit(0.0)).limit(0)
-    described = with_features(trips)
-    regression = LinearRegression(
-        solver="normal", regParam=_PRIOR_TRIPS / examples, standardization=False
-    )
-    model = regression.fit(
-        described.where(is_earlier).select("features", label.cast("double").alias("label"))
-    )
-    return model.transform(described.where(~is_earlier))
+    described = with_features(trips).withColumn("label", label.cast("double"))
+    model = fit_additive(described.where(is_earlier), "label", NUMBERS, CATEGORIES, _PRIOR_TRIPS)
+    if model is None:
+        return described.withColumn("prediction", F.lit(0.0)).limit(0)
+    return described.where(~is_earlier).withColumn("prediction", model)

@@ -40,7 +40,7 @@ def cast_columns(
         .withColumn("_complaint", F.coalesce(*complaints))
         .where(F.assert_true(complaint.isNull(), complaint).isNull())
     )
-    return _computed_once(checked, [F.col(name) for name in raw.columns])
+    return _computed_once(checked, raw.columns)
 
 
 def cast_and_count_unreadable(
@@ -65,7 +65,7 @@ def text_of(name: str) -> Column:
 
 def unreadable_flags(types: Mapping[str, DataType] = CAST_TYPES) -> dict[str, Column]:
     """For each column typed by :func:`cast_beside_text`, whether its text could not be read."""
-    return {name: is_unreadable(text_of(name), F.col(name)) for name in types}
+    return {name: is_unreadable(_TEXT_PREFIX + name, name) for name in types}
 
 
 def typed_records(raw: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -117,20 +117,20 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 def _without_empty_text(raw: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     passing = [name for name in raw.columns if name.lower() not in (*types, *LINEAGE_COLUMNS)]
-    return raw.withColumns({name: empty_as_null(F.col(name)) for name in passing})
+    return raw.withColumns({name: empty_as_null(name) for name in passing})
 
 
-def _parsed_columns(raw: DataFrame, types: Mapping[str, DataType]) -> list[Column]:
+def _parsed_columns(raw: DataFrame, types: Mapping[str, DataType]) -> list[Column | str]:
     absent = set(types) - {name.lower() for name in raw.columns}
     if absent:
         raise ValueError(f"the input lacks the columns {sorted(absent)}")
     return [
-        parse(F.col(name), types[name.lower()]).alias(name) if name.lower() in types else F.col(name)
+        parse(name, types[name.lower()]).alias(name) if name.lower() in types else name
         for name in raw.columns
     ]
 
 
-def _computed_once(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+def _computed_once(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Like ``select``, but later filters stay above it.
 
     Spark pushes a filter below a plain projection by copying the expressions it needs, which would

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.sources.scratch import materialize
+
 # A hash table of this many rows of a few numbers takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -25,6 +27,15 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_shared_key(rows: DataFrame, key: Column) -> DataFrame:
+    """The rows whose numeric ``key`` comes more than once."""
+    keyed = rows.withColumn("_key", key)
+    repeated = keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key")
+    shared = materialize(repeated, "shared-keys")
+    kept = keyed.join(broadcast_if_small(shared.frame, shared.rows), "_key", "left_semi")
+    return kept.drop("_key")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in the given order."""
     return _one_per_key(rows, keys, order, F.min_by)

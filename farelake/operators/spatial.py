@@ -45,14 +45,13 @@ def locate(points: DataFrame, longitude: str, latitude: str, zones: DataFrame) -
     """The points that lie in a zone by the even-odd rule, with the least such ``located_zone_id``.
 
     The map is indexed by grid cell. Each point joins the one index row of its cell, and is tested
-    only against the nearby zones' edges that span its row of the grid.
+    only against a few edges of the nearby zones.
     """
     grid = _grid_over(zones)
     x, y = F.col(longitude), F.col(latitude)
 
     def is_crossed_going_east(edge: Column) -> Column:
-        crossing = F.try_divide((edge.x2 - edge.x1) * (y - edge.y1), edge.y2 - edge.y1) + edge.x1
-        return ((edge.y1 > y) != (edge.y2 > y)) & (x < crossing)
+        return (edge.south <= y) & (y < edge.north) & (x < edge.foot + edge.lean * (y - edge.south))
 
     def id_if_inside(zone: Column) -> Column:
         crossings = F.size(F.filter(zone.edges, is_crossed_going_east))
@@ -76,20 +75,31 @@ def _grid_over(zones: DataFrame) -> Grid:
 
 
 def _index(zones: DataFrame, grid: Grid) -> DataFrame:
-    """Per cell, the zones whose box reaches it, each with its edges that span the cell's row."""
-    boundary, row = F.col("boundary"), F.col("_row")
+    """Per cell, the zones whose box reaches it, with the edges that a ray going east can cross.
+
+    An edge starts at the longitude ``foot`` in the south, and moves east by ``lean`` per degree.
+    """
+    boundary = F.col("boundary")
 
     def is_sound(corner: Column) -> Column:
         return F.coalesce(is_finite(corner.lon) & is_finite(corner.lat), F.lit(False))
 
     def edge_from(corner: Column, position: Column) -> Column:
         following = F.coalesce(F.get(boundary, position + 1), F.get(boundary, 0))
-        ends = {"x1": corner.lon, "y1": corner.lat, "x2": following.lon, "y2": following.lat}
-        return F.struct(*(value.alias(name) for name, value in ends.items()))
+        description = {
+            "south": F.least(corner.lat, following.lat),
+            "north": F.greatest(corner.lat, following.lat),
+            "east": F.greatest(corner.lon, following.lon),
+            "foot": F.when(corner.lat < following.lat, corner.lon).otherwise(following.lon),
+            "lean": F.try_divide(following.lon - corner.lon, following.lat - corner.lat),
+        }
+        return F.struct(*(value.alias(name) for name, value in description.items()))
 
     def spans_row(edge: Column) -> Column:
-        low, high = F.least(edge.y1, edge.y2), F.greatest(edge.y1, edge.y2)
-        return row.between(grid.row_of(low), grid.row_of(high))
+        return F.col("_row").between(grid.row_of(edge.south), grid.row_of(edge.north))
+
+    def reaches_column(edge: Column) -> Column:
+        return grid.column_of(edge.east) >= F.col("_column")
 
     ends = (F.array_min, F.array_max)
     rows = F.sequence(*(grid.row_of(end(boundary.lat)) for end in ends))
@@ -99,6 +109,7 @@ def _index(zones: DataFrame, grid: Grid) -> DataFrame:
         .withColumn("_row", F.explode(rows))
         .withColumn("edges", F.filter(F.transform(boundary, edge_from), spans_row))
         .withColumn("_column", F.explode(columns))
+        .withColumn("edges", F.filter("edges", reaches_column))
         .groupBy("_column", "_row")
         .agg(F.collect_list(F.struct("zone_id", "edges")).alias("_zones"))
     )

@@ -59,7 +59,7 @@ def refresh_monthly_validation(
     report.recover()
     months = {day.replace(day=1) for day in days}
     periods = [(month.year, month.month) for month in months]
-    counts = summaries.monthly_validation(silver.read_partitions(periods))
+    counts = summaries.monthly_counts(silver.read_partitions(periods))
     if report.exists():
         month = F.make_date("trip_year", "trip_month", F.lit(1))
         counts = counts.unionByName(report.read().where(~month.isin(list(months))))

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.functions import utc
@@ -17,6 +17,7 @@ from farelake.operators import cleaning
 from farelake.operators.enrichment import enrich
 from farelake.operators.keyed import MAX_BROADCAST_ROWS
 from farelake.schema import CRITICAL_COLUMNS, CRITICAL_TYPES, PICKUP, TIMESTAMP
+from farelake.sources.scratch import cached
 from farelake.sources.silver import SilverTable, VersionedSilver, cluster_by_pickup
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def rebuild_safely(
 
 def backfill_month(raw: DataFrame, silver: SilverTable, year: int, month: int) -> None:
     """Rebuild one pickup month from Bronze, and leave the files of all other months untouched."""
-    pickup_month = F.trunc(utc.date(parse(F.col(PICKUP), TIMESTAMP)), "month")
+    pickup_month = F.trunc(utc.date(parse(PICKUP, TIMESTAMP)), "month")
     trips = cleaning.clean(raw.where(pickup_month == dt.date(year, month, 1)))
     silver.replace_partitions(cluster_by_pickup(trips), [(year, month)])
 
@@ -94,42 +95,41 @@ def add_new_trips(
     the days that the load touches are read. New rows carry the ``load_number`` if there is one.
     """
     silver.recover()
-    critical = _complete_critical_values(raw)
-    days = (
-        critical.groupBy(utc.date(PICKUP).alias("day"))
-        .agg(F.count("*").alias("rows"), F.bool_or(is_valid()).alias("has_valid"))
-        .collect()
-    )
-    touched = TouchedDays(
-        any_trip=frozenset(row.day for row in days),
-        valid_trip=frozenset(row.day for row in days if row.has_valid),
-    )
-
     arrived = cleaning.drop_incomplete(cleaning.typed_records(raw))
-    if silver.exists():
-        stored = silver.read_days(touched.any_trip).select(*arrived.columns)
-        if sum(row.rows for row in days) <= MAX_BROADCAST_ROWS:
-            stored = _resembling(stored, critical)
-        trips = enrich(_distinct_except(arrived, stored))
-    else:
-        trips = enrich(cleaning.dedup_rows(arrived))
-
-    if load_number is not None:
-        trips = trips.withColumn("load_number", F.lit(load_number))
-    silver.append(cluster_by_pickup(trips))
+    with cached(_outline(raw)) as outline:
+        days = outline.groupBy("day", "is_valid").agg(F.count("*").alias("rows")).collect()
+        touched = TouchedDays(
+            any_trip=frozenset(row.day for row in days),
+            valid_trip=frozenset(row.day for row in days if row.is_valid),
+        )
+        if silver.exists():
+            stored = silver.read_days(touched.any_trip).select(*arrived.columns)
+            if sum(row.rows for row in days) <= MAX_BROADCAST_ROWS:
+                # A small load then shuffles only the few stored rows that could equal one of its own.
+                resembles = _fingerprint() == F.col("fingerprint")
+                stored = stored.join(F.broadcast(outline), resembles, "left_semi")
+            trips = enrich(_distinct_except(arrived, stored))
+        else:
+            trips = enrich(cleaning.dedup_rows(arrived))
+
+        if load_number is not None:
+            trips = trips.withColumn("load_number", F.lit(load_number))
+        silver.append(cluster_by_pickup(trips))
     return touched
 
 
-def _complete_critical_values(raw: DataFrame) -> DataFrame:
+def _outline(raw: DataFrame) -> DataFrame:
+    """Day, validity and fingerprint of each complete row. Only the critical columns are read."""
     typed = cleaning.cast_columns(raw.select(*CRITICAL_COLUMNS), CRITICAL_TYPES)
-    return cleaning.drop_incomplete(typed)
+    return cleaning.drop_incomplete(typed).select(
+        utc.date(PICKUP).alias("day"),
+        is_valid().alias("is_valid"),
+        _fingerprint().alias("fingerprint"),
+    )
 
 
-def _resembling(stored: DataFrame, few_arrivals: DataFrame) -> DataFrame:
-    """Keep only stored rows that could equal an arrival, so that a small load shuffles little."""
-    fingerprint = F.xxhash64(*CRITICAL_COLUMNS)
-    wanted = F.broadcast(few_arrivals.select(fingerprint.alias("_fingerprint")))
-    return stored.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
+def _fingerprint() -> Column:
+    return F.xxhash64(*CRITICAL_COLUMNS)
 
 
 def _distinct_except(arrived: DataFrame, stored: DataFrame) -> DataFrame:

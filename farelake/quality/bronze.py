@@ -8,10 +8,11 @@ from pyspark.sql.types import DataType
 
 from farelake.functions import utc
 from farelake.functions.numbers import finite_or_null
-from farelake.functions.parsing import is_missing, parse
+from farelake.functions.parsing import empty_as_null, is_missing, parse
 from farelake.functions.trips import is_complete
 from farelake.operators import cleaning
 from farelake.operators.enrichment import partition_keys
+from farelake.operators.keyed import with_shared_key
 from farelake.plans.silver import build_silver
 from farelake.schema import (
     CAST_TYPES,
@@ -37,10 +38,11 @@ def column_profile(raw: DataFrame) -> DataFrame:
     Equal texts are counted first, so each different text is parsed only once.
     """
     name, text, rows = F.col("column_name"), F.col("text"), F.col("rows")
+    missing = is_missing("text")
 
     def parsed_as(data_type: DataType) -> Column:
         columns = [column for column, own_type in CAST_TYPES.items() if own_type == data_type]
-        return F.when(name.isin(columns), parse(text, data_type))
+        return F.when(name.isin(columns), parse("text", data_type))
 
     texts = (
         raw.select(F.posexplode(F.array(*TRIP_COLUMNS)).alias("position", "text"))
@@ -52,15 +54,15 @@ def column_profile(raw: DataFrame) -> DataFrame:
         F.explode(F.lit(list(TRIP_COLUMNS))).alias("column_name"), F.lit(0).alias("rows")
     )
     has_value = F.col("number").isNotNull() | parsed_as(TIMESTAMP).isNotNull()
-    unreadable = name.isin(*CAST_TYPES) & ~is_missing(text) & ~has_value
+    unreadable = name.isin(*CAST_TYPES) & ~missing & ~has_value
     return (
         texts.unionByName(every_column, allowMissingColumns=True)
         .withColumn("number", F.coalesce(parsed_as(DOUBLE), parsed_as(INT).cast(DOUBLE)))
         .groupBy(name)
         .agg(
-            F.sum(F.when(is_missing(text), rows).otherwise(0)).alias("missing_count"),
+            F.sum(F.when(missing, rows).otherwise(0)).alias("missing_count"),
             F.sum(F.when(unreadable, rows).otherwise(0)).alias("unreadable_count"),
-            F.count_if(~is_missing(text)).alias("distinct_texts"),
+            F.count_if(~missing).alias("distinct_texts"),
             F.zeroifnull(F.max(F.length(text))).alias("max_length"),
             F.min(finite_or_null("number")).alias("min_value"),
             F.max(finite_or_null("number")).alias("max_value"),
@@ -102,13 +104,10 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     The ``reason`` is ``missing``, ``nan`` or ``unreadable``.
     """
+    unreadable = cleaning.unreadable_flags(CRITICAL_TYPES)
 
     def failure(name: str) -> Column:
-        reason = (
-            F.when(is_missing(cleaning.text_of(name)), "missing")
-            .when(F.col(name).isNull(), "unreadable")
-            .otherwise("nan")
-        )
+        reason = F.when(unreadable[name], "unreadable").when(F.isnull(name), "missing").otherwise("nan")
         verdict = F.struct(F.lit(name).alias("failed_column"), reason.alias("reason"))
         return F.when(~is_complete([name]), verdict)
 
@@ -127,7 +126,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Each typed record that came more than once: how often, in how many files, and when."""
     return (
-        cleaning.cast_columns(raw)
+        cleaning.cast_columns(_sharing_cab_and_pickup(raw))
         .groupBy(*TRIP_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
@@ -140,19 +139,9 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 
 
 def conflicting_resends(raw: DataFrame) -> DataFrame:
-    """Trips of one cab and pickup time that stay in Silver in several versions.
-
-    A narrow first pass finds the few keys that come more than once; only their rows are then
-    deduplicated and compared column by column.
-    """
+    """Trips of one cab and pickup time that stay in Silver in several versions."""
     keys = ["cab_id", PICKUP]
-    keyed = raw.where(~is_missing(F.col("cab_id"))).withColumn(
-        "_key", F.xxhash64("cab_id", parse(F.col(PICKUP), TIMESTAMP))
-    )
-    repeated = materialize(
-        keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key"), "repeated-trips"
-    )
-    suspects = keyed.join(repeated.frame, "_key", "left_semi").drop("_key")
+    suspects = _sharing_cab_and_pickup(raw.where(~is_missing("cab_id")))
     versions = cleaning.dedup_rows(cleaning.drop_incomplete(cleaning.typed_records(suspects)))
 
     def differs(name: str) -> Column:
@@ -192,3 +181,12 @@ def late_arrivals(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Dat
             F.max(delay).alias("max_delay_days"),
         )
     )
+
+
+def _sharing_cab_and_pickup(raw: DataFrame) -> DataFrame:
+    """Drop the great majority of rows, whose cab and pickup time no other row has.
+
+    Finding them reads two columns and shuffles one number per row, so only the few others have to
+    be typed and compared in full.
+    """
+    return with_shared_key(raw, F.xxhash64(empty_as_null("cab_id"), parse(PICKUP, TIMESTAMP)))

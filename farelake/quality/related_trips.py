@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import is_finite
 from farelake.operators.components import touching_cells, with_component
-from farelake.operators.keyed import broadcast_if_small
+from farelake.operators.keyed import broadcast_if_small, with_shared_key
 from farelake.operators.running import count_before, max_before, with_running
 from farelake.schema import DROPOFF, PICKUP
 from farelake.sources.scratch import materialize
@@ -118,12 +118,7 @@ def _with_company(timed: DataFrame, drift: int) -> DataFrame:
         return F.xxhash64("cab_id", "total_amount", slot)
 
     slots = F.array_distinct(F.array(slot_after(0), slot_after(drift)))
-    slotted = timed.withColumn("slot", F.explode(slots))
-    shared = materialize(
-        slotted.groupBy("slot").count().where(F.col("count") > 1).select("slot"), "shared-slots"
-    )
-    in_company = slotted.join(broadcast_if_small(shared.frame, shared.rows), "slot", "left_semi")
-    return in_company.drop("slot").distinct()
+    return with_shared_key(timed, F.explode(slots)).distinct()
 
 
 def _whole_seconds() -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators.corrections import never_corrected
 from farelake.operators.enrichment import partition_keys
 from farelake.plans.gold import REFRESH_COLUMNS
-from farelake.schema import PERIOD_COLUMNS
+from farelake.schema import DROPOFF, PERIOD_COLUMNS
 from farelake.sources.parquet import ParquetTable
 from farelake.sources.scratch import new_folder
 from farelake.sources.serving_database import new_serving_table
@@ -35,7 +35,7 @@ def stream_build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current from a stream of Bronze rows."""
     silver = SilverTable(spark, new_folder(spark, "silver"))
     job = partial(jobs.keep_silver_current, silver=silver)
-    replay(read_table(spark, data_dir, "bronze_trips"), "source_file", job)
+    replay(read_table(spark, data_dir, "bronze_trips"), "received_at", job)
     return silver.read()
 
 
@@ -44,7 +44,7 @@ def stream_monthly_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = SilverTable(spark, new_folder(spark, "silver"))
     report = ParquetTable(spark, new_folder(spark, "monthly-validation"))
     job = partial(jobs.keep_monthly_validation_current, silver=silver, report=report)
-    replay(read_table(spark, data_dir, "bronze_trips"), "source_file", job)
+    replay(read_table(spark, data_dir, "bronze_trips"), "received_at", job)
     return report.read()
 
 
@@ -53,7 +53,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = SilverTable(spark, new_folder(spark, "silver"))
     gold = ParquetTable(spark, new_folder(spark, "gold"))
     job = partial(jobs.keep_daily_summary_current, silver=silver, gold=gold)
-    replay(read_table(spark, data_dir, "bronze_trips"), "source_file", job)
+    replay(read_table(spark, data_dir, "bronze_trips"), "received_at", job)
     return gold.read().drop(*REFRESH_COLUMNS)
 
 
@@ -80,5 +80,5 @@ def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and riders per pickup zone over the last hour, every quarter hour, from a stream."""
     demand = ParquetTable(spark, new_folder(spark, "zone-demand"), PERIOD_COLUMNS)
     job = partial(jobs.watch_zone_demand, demand=demand)
-    replay(read_table(spark, data_dir, "trip_history"), "trip_id", job)
+    replay(read_table(spark, data_dir, "trip_history"), DROPOFF, job)
     return demand.read().drop(*PERIOD_COLUMNS)
