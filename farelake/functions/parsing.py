@@ -3,8 +3,8 @@
 A plain cast accepts too much (a bare ``12:00:00`` becomes noon on the day of the run) and pays for
 an exception on every value it rejects, so text is cast only when it has an accepted spelling.
 
-The functions take column names and are written in Spark SQL. They are applied to dozens of columns
-in every streaming batch, and a whole expression then reaches the JVM in a single call.
+The functions take column names. Those ending in ``_sql`` return Spark SQL, from which a projection
+over dozens of columns reaches the JVM in a single call; streams build one for every batch.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ _SPELLINGS = {
     DOUBLE: r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity",
     TIMESTAMP: r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d++)?",
 }
+_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def identifier(name: str) -> str:
@@ -29,6 +30,11 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text quoted for Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def empty_as_null(name: str) -> Column:
     """A text column with null in place of empty text."""
     text = identifier(name)
@@ -40,11 +46,6 @@ def is_missing(name: str) -> Column:
     return F.expr(f"coalesce({identifier(name)}, '') = ''")
 
 
-def is_unreadable(text_name: str, value_name: str) -> Column:
-    """True where there is text, but parsing it gave no value."""
-    return F.expr(f"{identifier(value_name)} IS NULL AND coalesce({identifier(text_name)}, '') != ''")
-
-
 def parse(name: str, data_type: DataType) -> Column:
     """The value that a text column spells, or null. Outer ASCII white space is ignored.
 
@@ -52,6 +53,11 @@ def parse(name: str, data_type: DataType) -> Column:
     ``NaN``, ``Infinity`` or ``-Infinity``. Timestamps are ``yyyy-MM-dd HH:mm:ss`` in UTC, with an
     optional ``T`` for the space and an optional fraction.
     """
+    return F.expr(parse_sql(name, data_type))
+
+
+def parse_sql(name: str, data_type: DataType) -> str:
+    """:func:`parse` as Spark SQL."""
     if data_type not in _SPELLINGS:
         raise ValueError(f"cannot parse text as {data_type.simpleString()}")
     text = identifier(name)
@@ -59,20 +65,25 @@ def parse(name: str, data_type: DataType) -> Column:
     if data_type == TIMESTAMP:
         text = _marked_as_utc(text)
     else:
-        accepted = f"{_looks_like_a_number(text)} OR {accepted}"
-    return F.expr(f"IF({accepted}, try_cast({text} AS {data_type.simpleString()}), NULL)")
+        accepted = f"{_is_plain_number(text)} OR {accepted}"
+    return f"IF({accepted}, try_cast({text} AS {data_type.simpleString()}), NULL)"
+
+
+def is_unreadable_sql(name: str, value_sql: str) -> str:
+    """Spark SQL that is true where a column has text, but the value parsed from it is null."""
+    return f"isnull({value_sql}) AND coalesce({identifier(name)}, '') != ''"
 
 
-def _looks_like_a_number(text: str) -> str:
-    """Starts with a digit, point or minus and ends in a digit: the cast alone can judge it.
+def _is_plain_number(text: str) -> str:
+    """A test that nearly all numbers pass, at a fraction of the cost of a regular expression.
 
-    Nearly all values pass this test, which costs far less than a regular expression.
+    Text that starts like a decimal number and ends in a digit can be left to the cast.
     """
-    return f"({text} >= '-' AND {text} < ':' AND contains('0123456789', substring({text}, -1, 1)))"
+    ends_well = f"octet_length({text}) = 1 OR contains('0123456789', substring({text}, -1, 1))"
+    return f"({text} >= '-' AND {text} < ':' AND ({ends_well}))"
 
 
 def _marked_as_utc(text: str) -> str:
     """Timestamp text that casts to a UTC instant. The optimizer keeps only one of the branches."""
-    white_space = " \t\n\v\f\r"
-    marked = f"concat(btrim({text}, '{white_space}'), 'Z')"
+    marked = f"concat(btrim({text}, '{_WHITE_SPACE}'), 'Z')"
     return f"IF(current_timezone() IN ('UTC', 'Etc/UTC'), {text}, {marked})"

@@ -5,15 +5,13 @@ Columns that the rules do not name pass through as text and count when rows are
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from farelake.functions.parsing import empty_as_null, is_unreadable, parse
+from farelake.functions.parsing import empty_as_null, identifier, is_unreadable_sql, parse_sql
 from farelake.functions.trips import is_complete
 from farelake.operators.enrichment import enrich
 from farelake.schema import CAST_TYPES, CRITICAL_COLUMNS, LINEAGE_COLUMNS
@@ -28,44 +26,56 @@ def cast_columns(
 
     Empty text becomes null. So does unreadable text, unless ``strict`` makes it fail the job.
     """
-    if not strict:
-        return _computed_once(_without_empty_text(raw, types), _parsed_columns(raw, types))
-    complaints = [
-        F.when(unreadable, F.concat(F.lit(f"unreadable {name}: "), text_of(name)))
-        for name, unreadable in unreadable_flags(types).items()
-    ]
-    complaint = F.col("_complaint")
-    checked = (
-        cast_beside_text(_without_empty_text(raw, types), types)
-        .withColumn("_complaint", F.coalesce(*complaints))
-        .where(F.assert_true(complaint.isNull(), complaint).isNull())
-    )
-    return _computed_once(checked, raw.columns)
+    typed = cast_beside_text(_without_empty_text(raw, types), types)
+    if strict:
+        complaints = [
+            F.when(is_unreadable(name), F.concat(F.lit(f"unreadable {name}: "), text_of(name)))
+            for name in types
+        ]
+        check = F.assert_true(F.col("unreadable_values") == 0, F.coalesce(*complaints))
+        typed = typed.where(check.isNull())
+    return typed.selectExpr(*map(identifier, raw.columns))
 
 
 def cast_and_count_unreadable(
     raw: DataFrame, types: Mapping[str, DataType] = CAST_TYPES
 ) -> DataFrame:
     """:func:`cast_columns`, plus each row's number of ``unreadable_values``."""
-    flags = [unreadable.cast("int") for unreadable in unreadable_flags(types).values()]
-    total = reduce(operator.add, flags).alias("unreadable_values")
-    return cast_beside_text(_without_empty_text(raw, types), types).select(*raw.columns, total)
+    typed = cast_beside_text(_without_empty_text(raw, types), types)
+    return typed.selectExpr(*map(identifier, raw.columns), "unreadable_values")
 
 
 def cast_beside_text(raw: DataFrame, types: Mapping[str, DataType] = CAST_TYPES) -> DataFrame:
-    """Type some columns and keep their raw text too, for :func:`text_of`. Others are unchanged."""
-    texts = [F.col(name).alias(_TEXT_PREFIX + name) for name in types]
-    return _computed_once(raw, _parsed_columns(raw, types) + texts)
+    """Type some columns, count their ``unreadable_values`` and keep their text for :func:`text_of`.
+
+    The values come out of a generator, because Spark would push later filters below a projection
+    and parse the text again for each of them. As the count shares each value's expression, Spark
+    compiles one small method per column; a single one for all would be too long for the JIT.
+    """
+    spelt = {name.lower(): name for name in raw.columns}
+    absent = [name for name in types if name.lower() not in spelt]
+    if absent:
+        raise ValueError(f"the input lacks the columns {absent}")
+    values = {spelt[name.lower()]: parse_sql(_TEXT_PREFIX + name, types[name]) for name in types}
+    fields = ", ".join(f"{value} AS {identifier(name)}" for name, value in values.items())
+    count = " + ".join(
+        f"int({is_unreadable_sql(_TEXT_PREFIX + name, value)})" for name, value in values.items()
+    )
+    return (
+        raw.withColumnsRenamed({name: _TEXT_PREFIX + name for name in values})
+        .selectExpr("*", f"array(struct({fields}, {count} AS unreadable_values)) AS _typed")
+        .selectExpr("* EXCEPT (_typed)", "inline_outer(_typed)")
+    )
 
 
 def text_of(name: str) -> Column:
     """The raw text of a column after :func:`cast_beside_text`."""
-    return F.col(_TEXT_PREFIX + name)
+    return F.col(identifier(_TEXT_PREFIX + name))
 
 
-def unreadable_flags(types: Mapping[str, DataType] = CAST_TYPES) -> dict[str, Column]:
-    """For each column typed by :func:`cast_beside_text`, whether its text could not be read."""
-    return {name: is_unreadable(_TEXT_PREFIX + name, name) for name in types}
+def is_unreadable(name: str) -> Column:
+    """Whether a column's text could not be read, after :func:`cast_beside_text`."""
+    return F.expr(is_unreadable_sql(_TEXT_PREFIX + name, identifier(name)))
 
 
 def typed_records(raw: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -116,24 +126,6 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 
 def _without_empty_text(raw: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    passing = [name for name in raw.columns if name.lower() not in (*types, *LINEAGE_COLUMNS)]
+    others = {name.lower() for name in (*types, *LINEAGE_COLUMNS)}
+    passing = [name for name in raw.columns if name.lower() not in others]
     return raw.withColumns({name: empty_as_null(name) for name in passing})
-
-
-def _parsed_columns(raw: DataFrame, types: Mapping[str, DataType]) -> list[Column | str]:
-    absent = set(types) - {name.lower() for name in raw.columns}
-    if absent:
-        raise ValueError(f"the input lacks the columns {sorted(absent)}")
-    return [
-        parse(name, types[name.lower()]).alias(name) if name.lower() in types else name
-        for name in raw.columns
-    ]
-
-
-def _computed_once(rows: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    """Like ``select``, but later filters stay above it.
-
-    Spark pushes a filter below a plain projection by copying the expressions it needs, which would
-    parse those columns once per condition. It does not push filters below a generator.
-    """
-    return rows.select(F.inline(F.array(F.struct(*columns))))

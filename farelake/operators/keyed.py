@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import Materialized, materialize
 
 # A hash table of this many rows of a few numbers takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -27,32 +27,23 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def having_key_in(rows: DataFrame, wanted: Materialized, key: str) -> DataFrame:
+    """The rows whose numeric ``key`` occurs in a stored table."""
+    return rows.join(broadcast_if_small(wanted.frame.select(key), wanted.rows), key, "left_semi")
+
+
 def with_shared_key(rows: DataFrame, key: Column) -> DataFrame:
     """The rows whose numeric ``key`` comes more than once."""
     keyed = rows.withColumn("_key", key)
     repeated = keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key")
-    shared = materialize(repeated, "shared-keys")
-    kept = keyed.join(broadcast_if_small(shared.frame, shared.rows), "_key", "left_semi")
-    return kept.drop("_key")
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in the given order."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    return having_key_in(keyed, materialize(repeated, "shared-keys"), "_key").drop("_key")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in the given order."""
-    return _one_per_key(rows, keys, order, F.max_by)
-
+    """Each key's last row in the given order.
 
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """As an aggregate, each task sends on one row per key, however many rows the key has."""
+    As this is an aggregate, each task sends on one row per key, however many rows the key has.
+    """
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*order)).alias("_chosen"))
+    chosen = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_chosen"))
     return chosen.select(*keys, "_chosen.*").select(*rows.columns)

@@ -8,7 +8,7 @@ from farelake.operators import corrections as rules
 from farelake.operators.enrichment import enrich
 from farelake.operators.keyed import broadcast_if_small
 from farelake.sources.parquet import ParquetTable, Partition
-from farelake.sources.scratch import cached
+from farelake.sources.scratch import Materialized, materialize
 from farelake.sources.silver import SilverTable, cluster_by_pickup
 
 
@@ -20,20 +20,20 @@ def merge_corrections(
     Returns the months that were rewritten. Merging twice equals merging once.
     """
     set_aside.overwrite(rules.unusable_corrections(corrections))
-    with cached(rules.deciding_corrections(corrections)) as decisions:
-        return apply_decisions(decisions, silver)
+    decisions = materialize(rules.deciding_corrections(corrections), "decisions")
+    return apply_decisions(decisions, silver)
 
 
-def apply_decisions(decisions: DataFrame, silver: SilverTable) -> list[Partition]:
+def apply_decisions(decisions: Materialized, silver: SilverTable) -> list[Partition]:
     """Apply at most one correction per trip, and return the months that were rewritten.
 
     These are the months that a corrected trip leaves, enters or stays in. Of all others, only the
-    ``trip_id`` column is read. ``decisions`` is read several times.
+    ``trip_id`` column is read.
     """
     silver.recover()
     stored = silver.read()
-    corrected_ids = broadcast_if_small(decisions.select("trip_id"), decisions.count())
-    upserts = decisions.where(rules.is_upsert()).select(*rules.corrected_record())
+    corrected_ids = broadcast_if_small(decisions.frame.select("trip_id"), decisions.rows)
+    upserts = decisions.frame.where(rules.is_upsert()).select(*rules.corrected_record())
     arriving = enrich(upserts).select(*stored.columns)
     leaving = stored.join(corrected_ids, "trip_id", "left_semi")
 

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.functions import utc
-from farelake.functions.parsing import parse
+from farelake.functions.parsing import identifier, parse
 from farelake.functions.trips import is_complete, is_valid
 from farelake.operators import cleaning
 from farelake.operators.enrichment import enrich
 from farelake.operators.keyed import MAX_BROADCAST_ROWS
 from farelake.schema import CRITICAL_COLUMNS, CRITICAL_TYPES, PICKUP, TIMESTAMP
-from farelake.sources.scratch import cached
+from farelake.sources.scratch import Materialized, materialize
 from farelake.sources.silver import SilverTable, VersionedSilver, cluster_by_pickup
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,10 @@ def backfill_month(raw: DataFrame, silver: SilverTable, year: int, month: int) -
 
 
 def add_new_trips(
-    raw: DataFrame, silver: SilverTable, load_number: int | None = None
+    raw: DataFrame,
+    silver: SilverTable,
+    load_number: int | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> TouchedDays:
     """Clean some Bronze rows and append the trips that Silver does not hold yet.
 
@@ -96,36 +99,51 @@ def add_new_trips(
     """
     silver.recover()
     arrived = cleaning.drop_incomplete(cleaning.typed_records(raw))
-    with cached(_outline(raw)) as outline:
-        days = outline.groupBy("day", "is_valid").agg(F.count("*").alias("rows")).collect()
-        touched = TouchedDays(
-            any_trip=frozenset(row.day for row in days),
-            valid_trip=frozenset(row.day for row in days if row.is_valid),
-        )
-        if silver.exists():
-            stored = silver.read_days(touched.any_trip).select(*arrived.columns)
-            if sum(row.rows for row in days) <= MAX_BROADCAST_ROWS:
-                # A small load then shuffles only the few stored rows that could equal one of its own.
-                resembles = _fingerprint() == F.col("fingerprint")
-                stored = stored.join(F.broadcast(outline), resembles, "left_semi")
-            trips = enrich(_distinct_except(arrived, stored))
-        else:
-            trips = enrich(cleaning.dedup_rows(arrived))
-
-        if load_number is not None:
-            trips = trips.withColumn("load_number", F.lit(load_number))
-        silver.append(cluster_by_pickup(trips))
+    outline = _outline(raw)
+    touched = TouchedDays(**{name: frozenset(days) for name, days in outline.measures.items()})
+    if silver.exists():
+        stored = silver.read_days(touched.any_trip).selectExpr(*map(identifier, arrived.columns))
+        trips = enrich(_distinct_except(arrived, _lookalikes(stored, outline, max_broadcast_rows)))
+    else:
+        trips = enrich(cleaning.dedup_rows(arrived))
+
+    if load_number is not None:
+        trips = trips.withColumn("load_number", F.lit(load_number))
+    silver.append(cluster_by_pickup(trips))
     return touched
 
 
-def _outline(raw: DataFrame) -> DataFrame:
-    """Day, validity and fingerprint of each complete row. Only the critical columns are read."""
+def _outline(raw: DataFrame) -> Materialized:
+    """The ``fingerprint`` of each complete row, and their days. Reads only the critical columns."""
     typed = cleaning.cast_columns(raw.select(*CRITICAL_COLUMNS), CRITICAL_TYPES)
-    return cleaning.drop_incomplete(typed).select(
+    described = cleaning.drop_incomplete(typed).select(
         utc.date(PICKUP).alias("day"),
         is_valid().alias("is_valid"),
         _fingerprint().alias("fingerprint"),
     )
+    return materialize(
+        described,
+        "load-outline",
+        any_trip=F.collect_set("day"),
+        valid_trip=F.collect_set(F.when(F.col("is_valid"), F.col("day"))),
+    )
+
+
+def _lookalikes(stored: DataFrame, outline: Materialized, max_broadcast_rows: int) -> DataFrame:
+    """Stored rows that could equal a row of the load, so that the others need not be shuffled.
+
+    A load too large to broadcast is first narrowed to the fingerprints that Silver has too, which
+    shuffles one number per row. Only if those are still too many do all stored rows take part.
+    """
+    wanted = outline
+    if wanted.rows > max_broadcast_rows:
+        known = stored.select(_fingerprint().alias("fingerprint")).distinct()
+        shared = known.join(outline.frame.select("fingerprint").distinct(), "fingerprint")
+        wanted = materialize(shared, "resent-trips")
+    if wanted.rows > max_broadcast_rows:
+        return stored
+    resembles = _fingerprint() == F.col("fingerprint")
+    return stored.join(F.broadcast(wanted.frame.select("fingerprint")), resembles, "left_semi")
 
 
 def _fingerprint() -> Column:

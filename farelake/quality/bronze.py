@@ -72,16 +72,17 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def file_verdicts(raw: DataFrame) -> DataFrame:
     """Per ``source_file``: its rows with unreadable text, and whether a strict load accepts it."""
-    flags = cleaning.unreadable_flags()
-    first_bad = F.coalesce(*(F.when(bad, place) for place, bad in enumerate(flags.values())))
+    names = list(CAST_TYPES)
+    places = [F.when(cleaning.is_unreadable(name), place) for place, name in enumerate(names)]
+    first_bad = F.when(F.col("unreadable_values") > 0, F.coalesce(*places))
     return (
-        cleaning.cast_beside_text(raw.select("source_file", *CAST_TYPES))
+        cleaning.cast_beside_text(raw.select("source_file", *names))
         .select("source_file", first_bad.alias("first_bad"))
         .groupBy("source_file")
         .agg(
             F.count("*").alias("row_count"),
             F.count("first_bad").alias("unreadable_rows"),
-            F.get(F.lit(list(flags)), F.min("first_bad")).alias("first_bad_column"),
+            F.get(F.lit(names), F.min("first_bad")).alias("first_bad_column"),
         )
         .withColumn("accepted", F.col("unreadable_rows") == 0)
     )
@@ -104,10 +105,13 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     The ``reason`` is ``missing``, ``nan`` or ``unreadable``.
     """
-    unreadable = cleaning.unreadable_flags(CRITICAL_TYPES)
 
     def failure(name: str) -> Column:
-        reason = F.when(unreadable[name], "unreadable").when(F.isnull(name), "missing").otherwise("nan")
+        reason = (
+            F.when(cleaning.is_unreadable(name), "unreadable")
+            .when(F.isnull(name), "missing")
+            .otherwise("nan")
+        )
         verdict = F.struct(F.lit(name).alias("failed_column"), reason.alias("reason"))
         return F.when(~is_complete([name]), verdict)
 

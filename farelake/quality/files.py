@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import csv_text
-from farelake.operators.deliveries import DELIVERY_ORDER, current_deliveries
+from farelake.operators.deliveries import DELIVERY_ORDER, path_histories
 from farelake.operators.running import max_before, with_running
 from farelake.sources.scratch import materialize
 
@@ -39,8 +39,8 @@ def source_file_audit(deliveries: DataFrame) -> DataFrame:
     )
     facts = materialize(inspected, "file-facts").frame
     originals = facts.groupBy("digest").agg(F.min("file_id").alias("first_identical_id"))
-    current = current_deliveries(facts.select("file_path", *DELIVERY_ORDER)).select(
-        "file_id", F.lit(True).alias("is_current")
+    current = path_histories(facts).select(
+        F.col("latest_id").alias("file_id"), F.lit(True).alias("is_current")
     )
     return (
         facts.join(originals, "digest")

@@ -24,6 +24,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 class Materialized:
     """An intermediate table on shared storage, with the figures taken while it was written."""
 
+    path: str
     frame: DataFrame
     rows: int
     measures: Mapping[str, Any]
@@ -46,10 +47,11 @@ def materialize(frame: DataFrame, purpose: str, **measures: Column) -> Materiali
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     frame.observe(observation, F.count("*").alias("rows"), *aggregates).write.parquet(path)
     figures = dict(observation.get)
-    return Materialized(spark.read.schema(frame.schema).parquet(path), figures.pop("rows"), figures)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    return Materialized(path, stored, figures.pop("rows"), figures)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame that needs no Python worker, and whose size Spark knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

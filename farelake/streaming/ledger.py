@@ -1,4 +1,4 @@
-"""The memory that lets a stream apply updates in the order of their versions, not of their arrival."""
+"""The memory that lets a stream apply updates in version order, however they arrive."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.keyed import last_per_key
 from farelake.sources.parquet import ParquetTable
+from farelake.sources.scratch import Materialized, materialize
 
 
 class BatchTable(ParquetTable):
@@ -34,12 +35,24 @@ class Ledger:
         self._key = key
         self._version = version
 
-    def newest(self, updates: DataFrame, batch: int) -> DataFrame:
+    def newest(self, updates: DataFrame, batch: int) -> Materialized:
         """Each key's latest update, unless an earlier batch accepted one at least as new.
 
         ``previous_batch`` names the batch that last accepted the key; it is null for a new key.
+        The measure ``previous_batches`` lists those batches.
         """
         latest = last_per_key(updates, [self._key], self._version)
+        return materialize(
+            self._not_outranked(latest, batch),
+            "updates",
+            previous_batches=F.collect_set("previous_batch"),
+        )
+
+    def accept(self, updates: Materialized, batch: int) -> None:
+        """Record the :meth:`newest` updates of a batch, once they have been applied."""
+        self._table.put(updates.frame.select(self._key, *self._version), batch)
+
+    def _not_outranked(self, latest: DataFrame, batch: int) -> DataFrame:
         self._table.recover()
         if not self._table.exists():
             return latest.withColumn("previous_batch", F.lit(None).cast("int"))
@@ -50,10 +63,5 @@ class Ledger:
             .groupBy(self._key)
             .agg(F.max(version).alias("_accepted"), F.max("batch").alias("previous_batch"))
         )
-        compared = latest.join(accepted, self._key, "left")
         is_newer = F.col("_accepted").isNull() | (version > F.col("_accepted"))
-        return compared.where(is_newer).drop("_accepted")
-
-    def accept(self, updates: DataFrame, batch: int) -> None:
-        """Record the updates of a batch. Do this last: it changes what :meth:`newest` reads."""
-        self._table.put(updates.select(self._key, *self._version).hint("rebalance"), batch)
+        return latest.join(accepted, self._key, "left").where(is_newer).drop("_accepted")
