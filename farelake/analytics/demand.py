@@ -100,7 +100,7 @@ def dense_pickup_areas(valid: DataFrame, cells_per_degree: int = CELLS_PER_DEGRE
     least_dense = -(-DENSITY_FACTOR * cells.measures["pickups"] // max(cells.rows, 1))
     node = F.shiftleft(F.col("cell_x").cast("bigint"), 32) + F.col("cell_y")
     dense = cells.frame.where(F.col("pickups") >= least_dense).withColumn("node", node)
-    links = touching_cells(dense).select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+    links = touching_cells(dense).select("one.node", "other.node").toDF("a", "b")
     labelled = with_component(dense, links)
     areas = labelled.groupBy("component").agg(
         F.min_by("cell_x", "node").alias("area_x"),

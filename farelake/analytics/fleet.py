@@ -1,4 +1,4 @@
-"""How the fleet is used: shifts, and the number of trips under way at once."""
+"""How the fleet is used: shifts, waits between trips, and the number of trips under way at once."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions import utc
 from farelake.functions.numbers import finite_sum
-from farelake.functions.trips import duration_seconds
+from farelake.functions.trips import day_part, duration_seconds
+from farelake.operators.quantiles import quantile, with_ranks
+from farelake.operators.running import min_after, with_running
 from farelake.schema import DROPOFF, PICKUP
 
 SHIFT_BREAK_SECONDS = 4 * utc.SECONDS_PER_HOUR
@@ -48,6 +50,37 @@ def cab_shifts(valid: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> Da
     )
 
 
+def zone_idle_times(valid: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> DataFrame:
+    """How long cabs wait for their next rider after a drop-off, by zone and part of the day.
+
+    A wait lasts from a drop-off to the pickup of the cab's next trip. Overlapping trips and breaks
+    between shifts are no waits. ``same_zone_share`` is how often the next rider is in that zone.
+    """
+    timed = valid.where(F.col("cab_id").isNotNull()).withColumn("pickup", F.unix_seconds(PICKUP))
+    order = ["pickup", "trip_id"]
+    following = min_after(F.struct(*order, "pickup_zone_id"))
+    stayed = F.col("following.pickup_zone_id") == F.col("dropoff_zone_id")
+    keys = ["dropoff_zone_id", "day_part"]
+    waits = (
+        with_running(timed, ["cab_id"], order, following=following)
+        .withColumn("seconds", F.col("following.pickup") - F.unix_seconds(DROPOFF))
+        .where(F.col("seconds").between(0, break_seconds) & F.col("dropoff_zone_id").isNotNull())
+        .withColumn("day_part", day_part(DROPOFF))
+        .groupBy(*keys, "seconds")
+        .agg(F.count("*").alias("count"), F.count_if(stayed).alias("stayed"))
+    )
+    return (
+        with_ranks(waits, keys, "seconds")
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("waits"),
+            (quantile("seconds", 0.5) / utc.SECONDS_PER_MINUTE).alias("median_minutes"),
+            (quantile("seconds", 0.9) / utc.SECONDS_PER_MINUTE).alias("p90_minutes"),
+            (F.sum("stayed") / F.sum("count")).alias("same_zone_share"),
+        )
+    )
+
+
 def peak_concurrent_trips(valid: DataFrame) -> DataFrame:
     """Each day's greatest number of trips under way at one of its pickups, and when it is reached.
 

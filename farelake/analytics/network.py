@@ -50,7 +50,7 @@ def fastest_paths(
 def flow_rank(
     valid: DataFrame, max_shared_edges: int = MAX_SHARED_EDGES, tolerance: float = SCORE_TOLERANCE
 ) -> DataFrame:
-    """Each zone's long-run share of the visits of a cab that follows the flow of trips (PageRank)."""
+    """Each zone's long-run share of the visits of a cab that follows the trips (PageRank)."""
     flows = materialize(
         on_a_route(valid).groupBy(*ROUTE_COLUMNS).count().toDF(*_PAIR, "trips"), "flows"
     )
@@ -139,7 +139,7 @@ def _scores_in_arrays(flows: DataFrame, tolerance: float) -> DataFrame:
 def _scores_by_joins(flows: DataFrame, traffic: DataFrame, tolerance: float) -> DataFrame:
     """Count the expected visits between two jumps, of a cab that starts once in every zone.
 
-    Every jump starts such a walk from a uniformly chosen zone, so scores are shares of these visits.
+    Every jump starts such a walk from a uniformly chosen zone, so scores are shares of the visits.
     """
     departures = traffic.select(F.col("zone_id").alias("from_zone_id"), "departures")
     chance = FOLLOW_PROBABILITY * F.col("trips") / F.col("departures")
@@ -150,10 +150,14 @@ def _scores_by_joins(flows: DataFrame, traffic: DataFrame, tolerance: float) ->
 
     visits, total = starts.frame, float(starts.rows)
     for _ in range(_steps_to_reach(tolerance)):
-        moved = moves.join(visits, F.col("from_zone_id") == F.col("zone_id")).select(
-            F.col("to_zone_id").alias("zone_id"), (F.col("visits") * F.col("chance")).alias("visits")
+        summed = (
+            moves.join(visits, F.col("from_zone_id") == F.col("zone_id"))
+            .select("to_zone_id", F.col("visits") * F.col("chance"))
+            .toDF("zone_id", "visits")
+            .unionByName(starts.frame)
+            .groupBy("zone_id")
+            .agg(F.sum("visits").alias("visits"))
         )
-        summed = moved.unionByName(starts.frame).groupBy("zone_id").agg(F.sum("visits").alias("visits"))
         step = materialize(summed, "visits", total=F.sum("visits"))
         visits, gain, total = step.frame, step.measures["total"] - total, step.measures["total"]
         if gain <= tolerance * total:

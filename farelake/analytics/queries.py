@@ -36,6 +36,11 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_rollup(read_valid_trips(spark, data_dir), zones)
 
 
+def net_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's revenue without the retried and refunded trips that still count as valid."""
+    return revenue.net_daily_revenue(read_table(spark, data_dir, "trip_history"))
+
+
 def hour_of_week_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast cabs move and how much they earn in each hour of the week."""
     return revenue.hour_of_week_efficiency(read_valid_trips(spark, data_dir))
@@ -68,6 +73,11 @@ def cab_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.cab_shifts(read_valid_trips(spark, data_dir))
 
 
+def zone_idle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long cabs wait for their next rider after a drop-off in each zone."""
+    return fleet.zone_idle_times(read_valid_trips(spark, data_dir))
+
+
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's greatest number of trips under way at once, a measure of the fleet needed."""
     return fleet.peak_concurrent_trips(read_valid_trips(spark, data_dir))

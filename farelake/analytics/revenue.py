@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import utc
 from farelake.functions.numbers import finite_sum, is_finite
-from farelake.functions.trips import duration_seconds
+from farelake.functions.trips import duration_seconds, is_valid
+from farelake.operators.keyed import broadcast_if_small
 from farelake.operators.quantiles import continuous_median
+from farelake.quality.related_trips import match_refunds, near_duplicate_clusters
 from farelake.schema import PERIOD_COLUMNS, PICKUP
+from farelake.sources.scratch import materialize
 
 _AMOUNTS = {
     "fares": "fare_amount",
@@ -39,6 +42,44 @@ def revenue_rollup(valid: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def net_daily_revenue(trips: DataFrame) -> DataFrame:
+    """Each day's valid trips with a finite total, split into ``retried``, ``refunded`` and ``net``.
+
+    Of a cluster of retried copies, only the one with the smallest id stands for the trip. It is
+    refunded if a refund cancels any of the copies.
+    """
+    charged = trips.where(is_valid() & is_finite("total_amount"))
+    clusters = materialize(near_duplicate_clusters(charged), "retry-clusters").frame
+    retried = clusters.where(F.col("trip_id") != F.col("cluster_id")).select(
+        "trip_id", F.lit(True).alias("is_retry")
+    )
+    refunded = (
+        match_refunds(trips)
+        .select(F.col("charge_trip_id").alias("trip_id"))
+        .dropna()
+        .join(clusters, "trip_id", "left")
+        .select(F.coalesce("cluster_id", "trip_id").alias("trip_id"))
+        .distinct()
+        .withColumn("is_retry", F.lit(False))
+    )
+    void = materialize(retried.unionByName(refunded), "void-trips")
+
+    def totals(kind: str, belongs: Column) -> list[Column]:
+        revenue = F.sum(F.when(belongs, F.col("total_amount")).otherwise(0.0))
+        return [F.count_if(belongs).alias(f"{kind}_trips"), revenue.alias(f"{kind}_revenue")]
+
+    is_retry = F.col("is_retry")
+    return (
+        charged.join(broadcast_if_small(void.frame, void.rows), "trip_id", "left")
+        .groupBy(utc.date(PICKUP).alias("trip_date"))
+        .agg(
+            *totals("retried", is_retry),
+            *totals("refunded", ~is_retry),
+            *totals("net", is_retry.isNull()),
+        )
+    )
+
+
 def hour_of_week_efficiency(valid: DataFrame) -> DataFrame:
     """Speed, and takings per occupied hour, for each hour of the week."""
     trips = (

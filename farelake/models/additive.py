@@ -61,7 +61,7 @@ def fit_additive(
 def _sums_per_pair(
     examples: DataFrame, variables: Sequence[Column], categories: Sequence[str]
 ) -> pd.DataFrame:
-    """Per pair of levels, the sum ``i_j`` of variable i times variable j. Other categories are null."""
+    """Per pair of levels, the sum ``i_j`` of variable i times j. Other categories are null."""
     products = [
         F.sum(variables[i] * variables[j]).alias(f"{i}_{j}")
         for i, j in combinations_with_replacement(range(len(variables)), 2)

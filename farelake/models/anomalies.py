@@ -108,7 +108,7 @@ def _peers(signal: _Signal) -> Column:
 
 
 def _learn_norms(measured: DataFrame, names: list[str]) -> DataFrame:
-    """``centre`` and ``spread`` of each signal per group of ``peers``, and overall where it is null."""
+    """Each signal's ``centre`` and ``spread`` per group of ``peers``; null stands for all trips."""
     readings = [
         F.struct(
             F.lit(name).alias("signal"),
@@ -131,7 +131,11 @@ def _learn_norms(measured: DataFrame, names: list[str]) -> DataFrame:
     return (
         with_ranks(counts, ["signal", "peers"], "value")
         .groupBy("signal", "peers")
-        .agg(F.sum("count").alias("trips"), quantile("value", 0.5).alias("centre"), spread.alias("spread"))
+        .agg(
+            F.sum("count").alias("trips"),
+            quantile("value", 0.5).alias("centre"),
+            spread.alias("spread"),
+        )
         .where((F.col("trips") >= MIN_COMPARABLE_TRIPS) | F.col("peers").isNull())
         .drop("trips")
     )

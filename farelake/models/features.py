@@ -49,11 +49,12 @@ def with_features(trips: DataFrame) -> DataFrame:
     here, so a trip's features never depend on other trips.
     """
     metered = F.when(F.col("trip_distance") <= LONGEST_MILES, F.col("trip_distance"))
+    estimated = straight_line_miles() * TYPICAL_DETOUR
     miles = F.col("likely_miles")
     log_miles = F.log(clamp(miles, SHORTEST_MILES, LONGEST_MILES))
     is_weekend = (utc.weekday(PICKUP) >= 6).cast("int")
     return (
-        trips.withColumn("likely_miles", F.coalesce(metered, straight_line_miles() * TYPICAL_DETOUR))
+        trips.withColumn("likely_miles", F.coalesce(metered, estimated))
         .withColumn("log_miles", F.when(miles.isNull(), 0.0).otherwise(log_miles))
         .withColumns(
             {

@@ -14,7 +14,7 @@ HORIZON_DAYS = 14
 HALF_LIFE_DAYS = 56
 MEMORY_DAYS = 364
 
-# A zone needs about this many trips on a weekday before its own weekly pattern outweighs the city's.
+# A zone needs about this many trips on a weekday before its own pattern outweighs the city's.
 _PRIOR_TRIPS = 100.0
 _ZONE = "pickup_zone_id"
 
@@ -50,7 +50,8 @@ def forecast_zone_demand(valid: DataFrame, start: dt.date, days: int = HORIZON_D
 
     expected = F.col("zone_seen") * F.col("share")
     own_pattern = (F.zeroifnull("seen") + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
-    forecast = F.try_divide(expected * own_pattern, _weight_of_weekday(start, counts.measures["oldest"]))
+    weight = _weight_of_weekday(start, counts.measures["oldest"])
+    forecast = F.try_divide(expected * own_pattern, weight)
     dates = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
     return (
         zones.withColumn("trip_date", F.explode(dates))

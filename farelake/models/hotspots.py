@@ -59,8 +59,8 @@ def pickup_hotspots(
         return small_table(spark, [], _RESULT)
 
     random = np.random.default_rng(seed)
-    trials = [_weighted_k_means(summary[:, :2], summary[:, 2], count, random) for _ in range(_RESTARTS)]
-    _, start = min(trials)
+    centroids, weights = summary[:, :2], summary[:, 2]
+    _, start = min(_weighted_k_means(centroids, weights, count, random) for _ in range(_RESTARTS))
     return small_table(spark, _refine(points, start, count), _RESULT)
 
 

@@ -27,7 +27,8 @@ def predict_durations(valid: DataFrame, train_until: dt.date) -> DataFrame:
     adding to it, and the prediction is close to the median, which minimises the absolute error.
     """
     minutes = F.col("trip_duration_minutes")
-    scored = _score_later_trips(valid.where(minutes <= LONGEST_MINUTES), F.log(minutes), train_until)
+    plausible = valid.where(minutes <= LONGEST_MINUTES)
+    scored = _score_later_trips(plausible, F.log(minutes), train_until)
     predicted = clamp(F.exp("prediction"), 1 / utc.SECONDS_PER_MINUTE, LONGEST_MINUTES)
     return scored.select(
         "trip_id", minutes.alias("actual_minutes"), predicted.alias("predicted_minutes")

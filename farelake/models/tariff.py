@@ -23,8 +23,8 @@ def monthly_tariff(valid: DataFrame) -> DataFrame:
     One pass takes means and covariances, from which the fit follows in closed form. It is null
     where distance and duration move in lockstep, as their prices cannot then be told apart.
     """
-    variables = {"miles": "trip_distance", "minutes": "trip_duration_minutes", "fare": "fare_amount"}
-    miles, minutes, fare = map(F.col, variables.values())
+    miles, minutes, fare = map(F.col, ("trip_distance", "trip_duration_minutes", "fare_amount"))
+    variables = {"miles": miles, "minutes": minutes, "fare": fare}
     moments = (
         valid.where(F.col("ratecodeid") == METERED_RATE_CODE)
         .where((minutes <= LONGEST_MINUTES) & (miles <= LONGEST_MILES))

@@ -73,6 +73,11 @@ def text_of(name: str) -> Column:
     return F.col(identifier(_TEXT_PREFIX + name))
 
 
+def as_text(columns: Sequence[str], types: Mapping[str, DataType]) -> list[Column | str]:
+    """The columns as they were before :func:`cast_beside_text` gave some of them ``types``."""
+    return [text_of(name).alias(name) if name in types else name for name in columns]
+
+
 def is_unreadable(name: str) -> Column:
     """Whether a column's text could not be read, after :func:`cast_beside_text`."""
     return F.expr(is_unreadable_sql(_TEXT_PREFIX + name, identifier(name)))

@@ -71,7 +71,8 @@ def continuous_median(
     )
     return (
         with_ranks(near_middle, keys, value)
-        .withColumns({"_through": F.col("_through") + F.col("_rows_below"), "_size": F.col("_rows")})
+        .withColumn("_through", F.col("_through") + F.col("_rows_below"))
+        .withColumn("_size", F.col("_rows"))
         .groupBy(*keys, *sums)
         .agg(F.max("_size").alias("count"), quantile(value, 0.5).alias("median"))
     )

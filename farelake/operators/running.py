@@ -2,7 +2,7 @@
 
 A plain window sends all rows of a key to one task. Here a long key is cut into slices of
 consecutive rows. The window runs within each slice, and what the other slices contribute comes from
-a summary with one row per slice. Where the cuts fall affects the balance of tasks, never the result.
+a summary with one row per slice. The cuts affect the balance of tasks, never the result.
 """
 
 from __future__ import annotations
@@ -93,7 +93,9 @@ def with_running(
     )
 
 
-def _over(column: Running, value: Column | str, keys: Sequence[str], order: Sequence[str]) -> Column:
+def _over(
+    column: Running, value: Column | str, keys: Sequence[str], order: Sequence[str]
+) -> Column:
     return column.aggregate(value).over(_frame(keys, order, column.looks_ahead))
 
 

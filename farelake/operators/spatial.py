@@ -70,7 +70,8 @@ def locate(points: DataFrame, longitude: str, latitude: str, zones: DataFrame) -
 
 def _grid_over(zones: DataFrame) -> Grid:
     """A grid over the bulk of the corners, so that one stray corner does not coarsen it."""
-    longitudes, latitudes = finite_corners(zones).approxQuantile(["lon", "lat"], [0.01, 0.99], 0.001)
+    corners = finite_corners(zones)
+    longitudes, latitudes = corners.approxQuantile(["lon", "lat"], [0.01, 0.99], 0.001)
     return Grid(*(longitudes or (0.0, 0.0)), *(latitudes or (0.0, 0.0)), INDEX_CELLS_PER_SIDE)
 
 

@@ -45,8 +45,8 @@ def into_daily_files(trips: DataFrame, rows_per_file: int = ROWS_PER_DAILY_FILE)
     """Arrange enriched trips so that each pickup date gets files of its own, as in daily loads."""
     days = _rows_per_day(trips)
     files = [math.ceil(day.rows / rows_per_file) for day in days]
-    starts = accumulate(files, initial=0)
-    shares = [(day.date, float(start), float(size)) for day, start, size in zip(days, starts, files)]
+    starts = accumulate(files, initial=0.0)
+    shares = [(day.date, start, float(size)) for day, start, size in zip(days, starts, files)]
     return _arrange(trips, shares, sum(files))
 
 
@@ -68,7 +68,7 @@ def _rows_per_day(trips: DataFrame) -> list[Row]:
 
 
 def _arrange(trips: DataFrame, shares: list[tuple], files: int) -> DataFrame:
-    """One partition per file. Each day's rows spread evenly over its stretch of the file numbers."""
+    """One partition per file. A day's rows spread evenly over its stretch of file numbers."""
     plan = small_table(trips.sparkSession, shares, _SHARES)
     steps = 2**16
     within_day = (F.pmod(F.xxhash64(*trips.columns), steps) + 0.5) / steps

@@ -130,6 +130,16 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(table.key_ranges(history, "trip_id"))
 
 
+def serving_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database table restored from the faulty extract, after its wrong trips were repaired."""
+    history = read_table(spark, data_dir, "trip_history")
+    table = new_serving_table(spark)
+    table.overwrite(read_table(spark, data_dir, "serving_extract"))
+    table.create_index("trip_id")
+    serving.repair_copy(history, table)
+    return table.read(table.key_ranges(history, "trip_id"))
+
+
 def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files all the way to the database, and return its validation report."""
     etl = _new_etl(spark, data_dir)
@@ -156,7 +166,7 @@ def silver_incremental_load(
     data_dir: str,
     cut_offs: Sequence[dt.date] = (dt.date(2015, 1, 1), dt.date(2015, 3, 1)),
 ) -> DataFrame:
-    """Silver, loaded in one run per stretch of receipt dates. Each row names the run that added it."""
+    """Silver, loaded in one run per stretch of receipt dates, with the run that added each row."""
     table = _new_silver(spark)
     for number, (since, until) in enumerate(pairwise([None, *cut_offs, None]), start=1):
         silver.add_new_trips(_received(spark, data_dir, since, until), table, load_number=number)
@@ -198,7 +208,8 @@ def silver_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and files of each month, after the small files of daily loads were compacted."""
     table = _new_silver(spark)
-    table.overwrite(compaction.into_daily_files(enrich(read_table(spark, data_dir, "trip_history"))))
+    history = enrich(read_table(spark, data_dir, "trip_history"))
+    table.overwrite(compaction.into_daily_files(history))
 
     def file_counts(name: str) -> DataFrame:
         return table.file_statistics().select(*PERIOD_COLUMNS, F.col("files").alias(name))
@@ -219,7 +230,7 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of every version of each trip, with the time during which it was in force."""
+    """The stored table of every version of each trip, with the time it was in force."""
     history = read_table(spark, data_dir, "trip_history")
     table = ParquetTable(spark, new_folder(spark, "trip-versions"))
     table.overwrite(trip_versions(history, read_table(spark, data_dir, "trip_corrections")))

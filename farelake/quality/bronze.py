@@ -115,15 +115,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         verdict = F.struct(F.lit(name).alias("failed_column"), reason.alias("reason"))
         return F.when(~is_complete([name]), verdict)
 
-    as_delivered = [
-        cleaning.text_of(name).alias(name) if name in CRITICAL_COLUMNS else name
-        for name in raw.columns
-    ]
     return (
         cleaning.cast_beside_text(raw, CRITICAL_TYPES)
         .where(~is_complete())
         .withColumn("_failure", F.coalesce(*map(failure, CRITICAL_COLUMNS)))
-        .select(*as_delivered, "_failure.*")
+        .select(*cleaning.as_text(raw.columns, CRITICAL_TYPES), "_failure.*")
     )
 
 

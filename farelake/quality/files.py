@@ -79,14 +79,14 @@ def redelivery_diff(deliveries: DataFrame) -> DataFrame:
     ).frame
 
     def role(text_id: str, is_new: bool) -> DataFrame:
-        return pairs.select("file_id", F.col(text_id).alias("text_id"), F.lit(is_new).alias("is_new"))
+        return pairs.select("file_id", text_id, F.lit(is_new)).toDF("file_id", "text_id", "is_new")
 
     texts = deliveries.select(F.col("file_id").alias("text_id"), "file_text")
     now, before = F.col("now"), F.col("before")
     kept = F.least(now, before)
     changes = (
         texts.join(role("file_id", True).unionByName(role("previous_file_id", False)), "text_id")
-        .select("file_id", "is_new", F.explode(csv_text.all_lines(F.col("file_text"))).alias("line"))
+        .withColumn("line", F.explode(csv_text.all_lines(F.col("file_text"))))
         .where(F.col("line") != "")
         .groupBy("file_id", "line")
         .agg(F.count_if("is_new").alias("now"), F.count_if(~F.col("is_new")).alias("before"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.quality import bronze, files, related_trips, trips, zones
+from farelake.quality import bronze, files, related_trips, repairs, trips, zones
 from farelake.sources.parquet import ParquetTable
-from farelake.sources.scratch import new_folder
+from farelake.sources.scratch import materialize, new_folder
 from farelake.sources.silver import SilverTable
 from farelake.sources.tables import read_table, read_valid_trips
 
@@ -42,6 +42,12 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected rows that become complete trips once well-known misspellings are repaired."""
+    rejected = bronze.rejected_rows(read_table(spark, data_dir, "bronze_trips"))
+    return repairs.recovered_rows(materialize(rejected, "quarantine").frame)
+
+
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip records that were delivered more than once."""
     return bronze.duplicate_rows(read_table(spark, data_dir, "bronze_trips"))
@@ -78,6 +84,11 @@ def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.vendor_feed_gaps(read_table(spark, data_dir, "trip_history"))
 
 
+def vendor_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a vendor reported far less than its usual share: some files were lost."""
+    return trips.vendor_shortfalls(read_table(spark, data_dir, "trip_history"))
+
+
 def monthly_duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the distribution of durations moves from month to month."""
     return trips.monthly_duration_drift(read_valid_trips(spark, data_dir))

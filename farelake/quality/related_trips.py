@@ -50,8 +50,8 @@ def overlapping_trips(valid: DataFrame) -> DataFrame:
     """
     timed = valid.where(F.col("cab_id").isNotNull()).select("trip_id", "cab_id", *_whole_seconds())
     # The bitwise complement reverses the order of ids, so that ties go to the smallest.
-    by_dropoff = F.struct("dropoff", F.bitwise_not("trip_id").alias("reversed_id"))
-    sequenced = with_running(timed, ["cab_id"], ["pickup", "trip_id"], latest=max_before(by_dropoff))
+    latest = max_before(F.struct("dropoff", F.bitwise_not("trip_id").alias("reversed_id")))
+    sequenced = with_running(timed, ["cab_id"], ["pickup", "trip_id"], latest=latest)
     return sequenced.where(F.col("latest.dropoff") > F.col("pickup")).select(
         "trip_id",
         "cab_id",
@@ -61,7 +61,7 @@ def overlapping_trips(valid: DataFrame) -> DataFrame:
 
 
 def near_duplicate_clusters(trips: DataFrame, drift: int = RETRY_DRIFT_SECONDS) -> DataFrame:
-    """Chains of trips with one cab and total whose pickups and drop-offs lie within ``drift`` seconds.
+    """Chains of trips of one cab and total whose two times each lie within ``drift`` seconds.
 
     Trips fall into square cells of pickup and drop-off time, so small that all trips in a cell are
     linked. Only touching cells can be linked to each other, and a cell holds a bounded number of

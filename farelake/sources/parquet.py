@@ -79,6 +79,7 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with Spark's own overwrite. A stop can leave it empty."""
+        self._refuse_foreign_content()
         self._write(rows, self.folder, "overwrite")
         (self.folder / _SCHEMA_FILE).create_json(rows.schema.toNullable().jsonValue())
 
@@ -90,6 +91,7 @@ class ParquetTable:
         """Replace the whole table. ``rows`` may be computed from it."""
         depth = max(len(self.partition_by), 1)
         self.recover()
+        self._refuse_foreign_content()
         self._change(rows, depth, outgoing=self.folder.entries(depth))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
@@ -130,6 +132,13 @@ class ParquetTable:
         self.recover()
         staged.file_system.delete(staged.hadoop_path, True)
 
+    def _refuse_foreign_content(self) -> None:
+        """A mistyped path, such as that of the whole lake, must not cost the data in it."""
+        own = f"{self.partition_by[0]}=" if self.partition_by else "part-"
+        for name in self.folder.entries():
+            if not name.startswith(own):
+                raise FileExistsError(f"{self.path} holds {name}, which is no part of this table")
+
     def _write(self, rows: DataFrame, target: Location, mode: str) -> None:
         with _timestamp_statistics(rows.sparkSession):
             writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")

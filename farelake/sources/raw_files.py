@@ -138,7 +138,7 @@ def file_digests(folder: Location) -> DataFrame:
 
 
 def first_lines(files: DataFrame, folder: Location) -> DataFrame:
-    """Each ``file_path`` with its first non-blank ``line``: null if it has none or is not ``wanted``."""
+    """Each ``file_path`` with its first non-blank ``line``, if it has one and is ``wanted``."""
 
     def first(tree: _Tree, path: str, wanted: bool) -> Iterator[Record]:
         yield path, next(tree.lines(path), None) if wanted else None

@@ -1,4 +1,4 @@
-"""Working folders and intermediate tables in the shared folder named by ``spark.checkpoint.dir``."""
+"""Working folders and intermediate tables in the shared folder ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 

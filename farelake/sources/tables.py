@@ -54,5 +54,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid trips of ``trip_history`` with their derived columns, which most reports start from."""
+    """The valid trips of ``trip_history`` with their derived columns, as reports use them."""
     return valid_trips(enrich(read_table(spark, data_dir, "trip_history")))

@@ -9,7 +9,15 @@ from __future__ import annotations
 from math import inf, nan
 from random import Random
 
-from farelake.schema import CAST_TYPES, CRITICAL_COLUMNS, DOUBLE, INT, PICKUP, TIMESTAMP, TRIP_COLUMNS
+from farelake.schema import (
+    CAST_TYPES,
+    CRITICAL_COLUMNS,
+    DOUBLE,
+    INT,
+    PICKUP,
+    TIMESTAMP,
+    TRIP_COLUMNS,
+)
 from tests.builders import (
     HEADER,
     Record,
@@ -36,7 +44,7 @@ STARTS = [
     "2015-04-20 17:59:55",
 ]
 RECEIPTS = ["2014-12-31 23:59:59", "2015-01-01", "2015-02-01", "2015-02-28 23:59:59", "2015-03-01"]
-NOTES = ["", " ", " a, b ", 'say "hi"', '"', "a\nb", "a\r\nb", "a\r", "back\\", "#1", "﻿é🚕"]
+NOTES = ["", " ", " a, b ", 'say "hi"', '"', "a\nb", "a\r\nb", "a\r", "back\\", "#1", "\ufeffé🚕"]
 SPELLINGS = {
     INT: ["+2", "007", " 1\t", "-1", "0", "1.0", "2147483647", "2147483648", "２", "1\x01", "-"],
     DOUBLE: [".5", "0.50", "5e-1", "2.", "-0.0", "0", " NaN", "Infinity", "-Infinity", "1,5", "1e"],
@@ -181,12 +189,13 @@ def _deliveries() -> list[Record]:
     first, second = csv_line(), csv_line("2015-02-01 00:00", driver_note='" a, b "')
     ragged = f"1,2\n{first},more,fields\n,,,\n{HEADER}\n#{first}\n{first}x\ry\\\n"
     critical = ",".join(reversed(CRITICAL_COLUMNS))
+    quoted_header = ",".join(f'"{name}"' for name in TRIP_COLUMNS)
     texts = {
         "plain.csv": f"{HEADER}\n{first}\n{first}\n{second}",
-        "Plain.CSV": f"﻿{HEADER.upper()}\r\n{first}\r\n{second}\r\n1\r\n1,\r\n",
+        "Plain.CSV": f"\ufeff{HEADER.upper()}\r\n{first}\r\n{second}\r\n1\r\n1,\r\n",
         "2015/01/deep/er/blank first.csv": f"\n \t\r\n{HEADER}\n\n  \n{ragged}",
-        "year=2015/a+b %20 100% ç.csv": '"' + HEADER.replace(",", '","') + f'"\n"1",""\n{second}\n',
-        "_hidden.csv": f"﻿{HEADER}\r\n{second}\r\n\n{ragged}",
+        "year=2015/a+b %20 100% ç.csv": f'{quoted_header}\n"1",""\n{second}\n',
+        "_hidden.csv": f"\ufeff{HEADER}\r\n{second}\r\n\n{ragged}",
         ".dot/inner.csv": f"{HEADER}\n{csv_line(cab_id='8')}\n",
         "at 10:30.csv": f"{HEADER}\n{csv_line(cab_id='9')}\n",
         "10:30/[a]{b}*?.csv": f"{HEADER}\n{csv_line(cab_id='10')}\n",
@@ -197,7 +206,7 @@ def _deliveries() -> list[Record]:
         "headless.csv": f"{first}\n{second}\n",
         "header only.csv": HEADER,
         "empty.csv": "",
-        "blank.csv": "﻿ \r\n\n",
+        "blank.csv": "\ufeff \r\n\n",
         "folder.csv/memo.txt": f"{HEADER}\n{first}\n",
         "not zipped.csv.gz": "plain text",
         "_SUCCESS": "",
@@ -205,7 +214,7 @@ def _deliveries() -> list[Record]:
     deliveries = [delivery(100 + place, *file) for place, file in enumerate(texts.items())]
     return deliveries + [
         delivery(1, "plain.csv", f"{HEADER}\n{first}\n", "2015-01-16"),
-        delivery(300, "plain.csv", f"﻿{HEADER}\r\n\r\n \n{second}\n", "2015-01-10"),
+        delivery(300, "plain.csv", f"\ufeff{HEADER}\r\n\r\n \n{second}\n", "2015-01-10"),
         delivery(2, "emptied.csv", f"{HEADER}\n{first}\n", "2015-01-10"),
         delivery(301, "emptied.csv", "", "2015-01-11"),
         delivery(3, "overtaken.csv", "", "2015-01-12"),

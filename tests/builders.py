@@ -52,7 +52,10 @@ def at(text: str, plus_seconds: float = 0) -> dt.datetime:
 
 
 def trip(
-    trip_id: int, start: str | dt.datetime = "2015-01-15 10:00", seconds: float = 630, **changes: Any
+    trip_id: int,
+    start: str | dt.datetime = "2015-01-15 10:00",
+    seconds: float = 630,
+    **changes: Any,
 ) -> Record:
     """A valid typed trip, unless ``changes`` make it otherwise."""
     pickup = at(start) if isinstance(start, str) else start
@@ -106,6 +109,14 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Record]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(table, rows), SCHEMAS[table])
 
 
+def bronze_frame(spark: SparkSession, *rows: Record) -> DataFrame:
+    return frame(spark, "bronze_trips", rows)
+
+
+def trip_frame(spark: SparkSession, *trips: Record) -> DataFrame:
+    return frame(spark, "trip_history", trips)
+
+
 def valid_frame(spark: SparkSession, trips: Iterable[Record]) -> DataFrame:
     """The valid ones among some typed trips, with their derived columns."""
     return valid_trips(enrich(frame(spark, "trip_history", trips)))

@@ -9,6 +9,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,6 +27,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows that the SQL of a query, or of a shared piece, gives."""
+    with connect(data_dir) as connection:
+        return connection.sql(spec(name)).to_arrow_table().to_pandas()
+
+
+def as_pandas(result: DataFrame, key: list[str]) -> pd.DataFrame:
+    """A result indexed and sorted by its key, which must not repeat."""
+    return result.toArrow().to_pandas().set_index(key, verify_integrity=True).sort_index()
+
+
 def assert_matches_spec(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows that the query's SQL gives."""
     with connect(data_dir) as connection:

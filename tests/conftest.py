@@ -2,11 +2,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from farelake.session import create_session
+from farelake.sources.jdbc import JdbcTable
+from farelake.sources.parquet import ParquetTable
+from farelake.sources.serving_database import new_serving_table
+from farelake.sources.silver import SilverTable
 from tests.awkward_tables import awkward_tables
 from tests.builders import write_tables
 
@@ -16,11 +21,14 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
+    # The jobs are too short to gain from the JVM's slower, optimising compiler.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+    java_options.append(f"-Dderby.stream.error.file={folder}/derby.log")
     session = create_session(
         "local[4]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -48,6 +56,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def silver(spark: SparkSession, tmp_path: Path) -> SilverTable:
+    return SilverTable(spark, str(tmp_path / "silver"))
+
+
+@pytest.fixture
+def gold(spark: SparkSession, tmp_path: Path) -> ParquetTable:
+    return ParquetTable(spark, str(tmp_path / "gold"))
+
+
+@pytest.fixture
+def serving(spark: SparkSession) -> JdbcTable:
+    """A table in the database engine that is embedded in Spark's own process."""
+    return new_serving_table(spark)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
