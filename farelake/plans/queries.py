@@ -130,16 +130,6 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(table.key_ranges(history, "trip_id"))
 
 
-def serving_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A database table restored from the faulty extract, after its wrong trips were repaired."""
-    history = read_table(spark, data_dir, "trip_history")
-    table = new_serving_table(spark)
-    table.overwrite(read_table(spark, data_dir, "serving_extract"))
-    table.create_index("trip_id")
-    serving.repair_copy(history, table)
-    return table.read(table.key_ranges(history, "trip_id"))
-
-
 def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files all the way to the database, and return its validation report."""
     etl = _new_etl(spark, data_dir)

@@ -67,13 +67,12 @@ class ParquetTable:
 
     def file_statistics(self) -> DataFrame:
         """``files`` and ``size_bytes`` of each partition, from the folder listing alone."""
-        keys = "".join(f", {name} int" for name in self.partition_by)
-        listing = (
-            self.spark.read.format("binaryFile")
-            .schema(f"path string, modificationTime timestamp, length long, content binary{keys}")
-            .load(self.path)
-        )
-        return listing.groupBy(*self.partition_by).agg(
+        listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        keys = [
+            F.regexp_extract("path", rf".*/{name}=([^/]*)/", 1).cast("int").alias(name)
+            for name in self.partition_by
+        ]
+        return listing.groupBy(*keys).agg(
             F.count("*").alias("files"), F.sum("length").alias("size_bytes")
         )
 

@@ -44,7 +44,7 @@ STARTS = [
     "2015-04-20 17:59:55",
 ]
 RECEIPTS = ["2014-12-31 23:59:59", "2015-01-01", "2015-02-01", "2015-02-28 23:59:59", "2015-03-01"]
-NOTES = ["", " ", " a, b ", 'say "hi"', '"', "a\nb", "a\r\nb", "a\r", "back\\", "#1", "\ufeffé🚕"]
+NOTES = ["", " ", " a, b ", 'say "hi"', '"', "a\nb", "a\r\nb", "a\r", "a\\", "#1", "\ufeffé🚕"]
 SPELLINGS = {
     INT: ["+2", "007", " 1\t", "-1", "0", "1.0", "2147483647", "2147483648", "２", "1\x01", "-"],
     DOUBLE: [".5", "0.50", "5e-1", "2.", "-0.0", "0", " NaN", "Infinity", "-Infinity", "1,5", "1e"],

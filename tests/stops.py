@@ -15,7 +15,7 @@ class Stopped(RuntimeError):
 
 @contextmanager
 def stopping(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
-    """Let a function work ``after_calls`` times and then fail. The block must report the failure."""
+    """Let a function work ``after_calls`` times, then fail. The block must report the failure."""
     original, calls = getattr(owner, name), count()
 
     def failing(*arguments, **options):

@@ -86,7 +86,8 @@ def test_spreading_the_lines_of_long_texts_changes_no_row(spark, awkward_dir):
 
 def test_text_rows_survive_a_round_trip_through_csv(spark, tmp_path):
     noted = [raw_trip(driver_note=note, vendorid=note) for note in [*NOTES, None] if note != ""]
-    rows = bronze_frame(spark, *noted, raw_trip(**dict.fromkeys(TRIP_COLUMNS))).select(*TRIP_COLUMNS)
+    all_null = raw_trip(**dict.fromkeys(TRIP_COLUMNS))
+    rows = bronze_frame(spark, *noted, all_null).select(*TRIP_COLUMNS)
     bronze.write_csv(rows, str(tmp_path / "csv"))
     assert_same_table(bronze.read_csv(spark, str(tmp_path / "csv")), rows)
     with pytest.raises(Exception, match="FAILED_READ_FILE|header"):

@@ -62,10 +62,10 @@ def test_tip_probabilities_rank_well_and_are_calibrated(spark, data_dir):
 def test_predictions_stay_in_range_on_awkward_trips(spark, awkward_dir):
     minutes = as_pandas(queries.duration_prediction(spark, awkward_dir), ["trip_id"])
     tips = as_pandas(queries.tip_prediction(spark, awkward_dir), ["trip_id"])
-    demand = queries.zone_demand_forecast(spark, awkward_dir).toArrow()["forecast_trips"].to_pandas()
+    demand = queries.zone_demand_forecast(spark, awkward_dir).toArrow().to_pandas()
     assert len(minutes) and minutes.predicted_minutes.between(0, np.inf, "neither").all()
     assert len(tips) and tips.tip_probability.between(0, 1).all()
-    assert len(demand) and demand.between(0, np.inf, "left").all()
+    assert len(demand) and demand.forecast_trips.between(0, np.inf, "left").all()
 
 
 @pytest.mark.parametrize("predict", [predict_durations, predict_tips])
@@ -74,7 +74,7 @@ def test_the_outcomes_of_scored_trips_influence_no_prediction(spark, awkward_dir
     is_later = F.col(PICKUP) >= utc.midnight(queries.TRAIN_UNTIL)
     changes = {
         DROPOFF: F.col(PICKUP),
-        "trip_duration_minutes": F.least(F.col("trip_duration_minutes") + 1, F.lit(999)),
+        "trip_duration_minutes": F.col("trip_duration_minutes") + 1,
         "tip_amount": 1.5 - F.col("tip_amount"),
         "total_amount": F.lit(99.0),
         "payment_type": F.lit(2),

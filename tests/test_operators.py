@@ -72,9 +72,10 @@ def test_quantiles_from_counts_equal_those_of_the_values(spark):
     counts = numbers(spark, rows, key=BIGINT, value=BIGINT).groupBy("key", "value").count()
     quantiles = [quantile("value", share) for share in shares]
     result = with_ranks(counts, ["key"], "value").groupBy("key").agg(*quantiles)
-    assert {key: found for key, *found in result.collect()} == {
-        key: pytest.approx(list(np.quantile(values, shares))) for key, values in grouped(rows).items()
-    }
+    found = {key: values for key, *values in result.collect()}
+    for key, values in grouped(rows).items():
+        assert found.pop(key) == pytest.approx(np.quantile(values, shares))
+    assert not found
 
 
 def test_the_median_of_continuous_values_is_exact(spark):

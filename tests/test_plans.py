@@ -38,7 +38,7 @@ def test_cleaning_scans_once_and_shuffles_once_after_merging_copies(spark, sampl
     assert not re.search(r"Filter .*RLIKE", explained(silver))
 
 
-def test_cleaning_compiles_to_methods_that_the_jvm_optimises(spark, configure, sample_dir, tmp_path):
+def test_cleaning_compiles_to_short_methods(spark, configure, sample_dir, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
     deliveries = read_table(spark, sample_dir, "source_files")
     bronze.land_files(current_deliveries(deliveries), str(tmp_path))
