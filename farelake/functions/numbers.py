@@ -23,11 +23,6 @@ def finite_sum(name: str) -> Column:
     return F.coalesce(F.sum(finite_or_null(name)), F.lit(0.0))
 
 
-def is_positive(name: str) -> Column:
-    """Strictly above 0. Infinity passes; NaN does not, although Spark orders it above 0."""
-    return (F.col(name) > 0) & ~F.isnan(name)
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value moved into ``[low, high]``. Null becomes ``low`` and NaN becomes ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

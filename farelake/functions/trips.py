@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelake.functions import utc
-from farelake.functions.numbers import is_positive
+from farelake.functions.parsing import identifier, literal
 from farelake.schema import CAST_TYPES, CRITICAL_COLUMNS, DOUBLE, DROPOFF, PICKUP
 
-# First and last pickup hour of each part of the day; the remaining hours are late at night.
-DAY_PART_HOURS = {"morning": (6, 11), "afternoon": (12, 17), "evening": (18, 22)}
+# The pickup hours of each part of the day; the remaining hours are late at night.
+DAY_PART_HOURS = {"morning": range(6, 12), "afternoon": range(12, 18), "evening": range(18, 23)}
 LATE_NIGHT = "late_night"
 
+# What a trustworthy trip passes. There are no upper bounds, and Spark orders NaN above all numbers.
+VALIDITY_RULES = {
+    "duration": f"unix_seconds({DROPOFF}) > unix_seconds({PICKUP})",
+    "passengers": "passenger_count > 0",
+    "distance": "trip_distance > 0 AND NOT isnan(trip_distance)",
+    "total": "total_amount > 0 AND NOT isnan(total_amount)",
+}
+
 
 def duration_seconds(start: Column | str = PICKUP, end: Column | str = DROPOFF) -> Column:
     """Seconds from start to end, each cut to whole seconds first. May be 0 or negative."""
@@ -30,28 +36,19 @@ def trip_duration(start: Column | str = PICKUP, end: Column | str = DROPOFF) ->
 
 def day_part(instant: Column | str = PICKUP) -> Column:
     """``morning``, ``afternoon``, ``evening`` or ``late_night``, by the UTC hour."""
-    hour = utc.hour(instant)
-    parts = [F.when(hour.between(*hours), part) for part, hours in DAY_PART_HOURS.items()]
-    return F.coalesce(*parts, F.lit(LATE_NIGHT))
-
-
-def validity_rules() -> dict[str, Column]:
-    """The rules that a trustworthy trip passes, by name. None of them has an upper bound."""
-    return {
-        "duration": duration_seconds() > 0,
-        "passengers": F.col("passenger_count") > 0,
-        "distance": is_positive("trip_distance"),
-        "total": is_positive("total_amount"),
-    }
+    part_of = {hour: part for part, hours in DAY_PART_HOURS.items() for hour in hours}
+    parts = ", ".join(literal(part_of.get(hour, LATE_NIGHT)) for hour in range(24))
+    return F.coalesce(F.get(F.expr(f"array({parts})"), utc.hour(instant)), F.lit(LATE_NIGHT))
 
 
 def is_valid() -> Column:
-    """True for a trip that passes all :func:`validity_rules`."""
-    return reduce(operator.and_, validity_rules().values())
+    """True for a trip that passes all :data:`VALIDITY_RULES`."""
+    return F.expr(" AND ".join(f"({rule})" for rule in VALIDITY_RULES.values()))
 
 
 def is_complete(critical: Sequence[str] = CRITICAL_COLUMNS) -> Column:
     """True for a typed record in which no critical value is null or NaN. Never null."""
-    present = [F.col(name).isNotNull() for name in critical]
-    numbers = [~F.isnan(name) for name in critical if CAST_TYPES.get(name) == DOUBLE]
-    return reduce(operator.and_, present + numbers)
+    doubles = [name for name in critical if CAST_TYPES.get(name) == DOUBLE]
+    present = [f"{identifier(name)} IS NOT NULL" for name in critical]
+    numbers = [f"NOT isnan({identifier(name)})" for name in doubles]
+    return F.expr(" AND ".join(present + numbers))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelake.functions.parsing import identifier
+
 SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
@@ -18,16 +21,17 @@ def midnight(day: dt.date) -> Column:
     return F.timestamp_seconds(F.lit(calendar.timegm(day.timetuple())))
 
 
-def end_of(day: dt.date) -> Column:
-    """The first instant after a UTC date."""
-    return F.timestamp_seconds(F.lit(calendar.timegm(day.timetuple()) + SECONDS_PER_DAY))
-
-
 def date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def is_one_of(name: str, days: Collection[dt.date]) -> Column:
+    """Whether a date column holds one of the days. ``isin`` would call the JVM for each day."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{identifier(name)} IN ({listed})") if days else F.lit(False)
+
+
 def year(instant: Column | str) -> Column:
     """The UTC year of an instant."""
     return F.year(date(instant))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.analytics.demand import DAYS_PER_WEEK, daily_zone_trips
@@ -16,6 +16,8 @@ MEMORY_DAYS = 364
 
 # A zone needs about this many trips on a weekday before its own pattern outweighs the city's.
 _PRIOR_TRIPS = 100.0
+# A day with over this many times the trips of the zone's busy days (90th percentile) is a spike.
+_SPIKE_FACTOR = 4
 _ZONE = "pickup_zone_id"
 
 
@@ -24,7 +26,8 @@ def forecast_zone_demand(valid: DataFrame, start: dt.date, days: int = HORIZON_D
 
     The forecast for a weekday is the zone's average on that weekday, with recent weeks weighing
     more. In a quiet zone that average is mostly noise, so it is shrunk towards the zone's share of
-    the city's demand. ``baseline_trips`` simply repeats the last week, for comparison.
+    the city's demand. A spike, such as a burst of copies of one trip, counts as a busy day.
+    ``baseline_trips`` simply repeats the last week, for comparison.
     """
     age = F.datediff(F.lit(start), "trip_date")
     is_remembered = age.between(1, MEMORY_DAYS)
@@ -33,9 +36,12 @@ def forecast_zone_demand(valid: DataFrame, start: dt.date, days: int = HORIZON_D
     )
     daily = counts.frame.withColumn("weekday", F.weekday("trip_date"))
 
-    weighted = F.when(is_remembered, F.col("trips") * F.pow(0.5, age / HALF_LIFE_DAYS))
+    trips, busy_day = F.when(is_remembered, F.col("trips")), F.col("busy_day")
+    levelled = F.when(trips > busy_day * _SPIKE_FACTOR, busy_day).otherwise(trips)
+    weighted = levelled * F.pow(0.5, age / HALF_LIFE_DAYS)
     past = (
         daily.where(age >= 1)
+        .withColumn("busy_day", F.percentile_approx(trips, 0.9).over(Window.partitionBy(_ZONE)))
         .groupBy(_ZONE, "weekday")
         .agg(
             F.zeroifnull(F.sum(weighted)).alias("seen"),

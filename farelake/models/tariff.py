@@ -21,7 +21,8 @@ def monthly_tariff(valid: DataFrame) -> DataFrame:
     """Each month's least-squares base fare, price per mile and price per minute.
 
     One pass takes means and covariances, from which the fit follows in closed form. It is null
-    where distance and duration move in lockstep, as their prices cannot then be told apart.
+    where distance or duration is constant or both move in lockstep, as the prices cannot then be
+    told apart.
     """
     miles, minutes, fare = map(F.col, ("trip_distance", "trip_duration_minutes", "fare_amount"))
     variables = {"miles": miles, "minutes": minutes, "fare": fare}
@@ -37,6 +38,8 @@ def monthly_tariff(valid: DataFrame) -> DataFrame:
             F.covar_pop(miles, minutes).alias("miles_minutes"),
             F.covar_pop(miles, fare).alias("miles_fare"),
             F.covar_pop(minutes, fare).alias("minutes_fare"),
+            # Rounding can leave a constant with a variance just above 0.
+            ((F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))).alias("both_vary"),
         )
         .where(F.col("trips") >= MIN_TRIPS_PER_MONTH)
     )
@@ -44,7 +47,7 @@ def monthly_tariff(valid: DataFrame) -> DataFrame:
     m = moments
     variances = m.var_miles * m.var_minutes
     determinant = variances - m.miles_minutes**2
-    divisor = F.when(determinant > variances * _COLLINEAR, determinant)
+    divisor = F.when(m.both_vary & (determinant > variances * _COLLINEAR), determinant)
     per_mile = (m.var_minutes * m.miles_fare - m.miles_minutes * m.minutes_fare) / divisor
     per_minute = (m.var_miles * m.minutes_fare - m.miles_minutes * m.miles_fare) / divisor
     unexplained = m.var_fare - per_mile * m.miles_fare - per_minute * m.minutes_fare

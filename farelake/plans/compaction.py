@@ -77,6 +77,6 @@ def _arrange(trips: DataFrame, shares: list[tuple], files: int) -> DataFrame:
         trips.withColumn("_day", utc.date(PICKUP))
         .join(broadcast_if_small(plan, len(shares)), "_day", "left")
         .repartitionById(max(files, 1), file_number)
-        .select(*trips.columns)
+        .drop(*_SHARES.names)
         .sortWithinPartitions(*PERIOD_COLUMNS, PICKUP)
     )

@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions import utc
 from farelake.operators import summaries
 from farelake.sources.parquet import ParquetTable
 from farelake.sources.silver import SilverTable
@@ -37,7 +38,7 @@ def refresh_daily_summary(
     gold.recover()
     recomputed = summaries.daily_trip_summary(silver.read_days(days))
     before = gold.read().select(*recomputed.columns) if gold.exists() else recomputed.limit(0)
-    after = before.where(~F.col("trip_date").isin(list(days))).unionByName(recomputed)
+    after = before.where(~utc.is_one_of("trip_date", days)).unionByName(recomputed)
 
     earlier = F.col("trips_before")
     outcome = (

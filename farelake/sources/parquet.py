@@ -10,7 +10,7 @@ at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,14 +84,13 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving every existing file as it is."""
-        self._change(rows, depth=len(self.partition_by) + 1, outgoing=[])
+        self._change(rows, self._additions, outgoing=[])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` may be computed from it."""
-        depth = max(len(self.partition_by), 1)
         self.recover()
         self._refuse_foreign_content()
-        self._change(rows, depth, outgoing=self.folder.entries(depth))
+        self._change(rows, self._parts, outgoing=self._parts(self.folder))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Replace the listed partitions and any that ``rows`` fill, and leave the rest untouched.
@@ -99,7 +98,7 @@ class ParquetTable:
         A listed partition that gets no rows disappears. ``rows`` may be computed from the table.
         """
         outgoing = [self._partition_folder(partition) for partition in partitions]
-        self._change(rows, len(self.partition_by), outgoing)
+        self._change(rows, self._parts, outgoing)
 
     def recover(self) -> None:
         """Finish a change that was stopped. Writers call this before they read the table."""
@@ -112,13 +111,15 @@ class ParquetTable:
                 (self.folder / source).move_to(self.folder / target)
         pending.move_to(self.folder / f"_replaced/{change['id']}/_moves.json")
 
-    def _change(self, rows: DataFrame, depth: int, outgoing: Sequence[str]) -> None:
-        """Stage ``rows``, then swap their files or folders at ``depth`` for ``outgoing``."""
+    def _change(
+        self, rows: DataFrame, choose: Callable[[Location], list[str]], outgoing: Sequence[str]
+    ) -> None:
+        """Stage ``rows``, then swap the paths that ``choose`` finds there for ``outgoing``."""
         self.recover()
         change_id = uuid.uuid4().hex
         staged = self.folder / f"_staged/{change_id}"
         self._write(rows, staged, "errorifexists")
-        incoming = staged.entries(depth)
+        incoming = choose(staged)
         schema = rows.schema.toNullable()
         if schema != self._recorded_schema():
             (staged / _SCHEMA_FILE).create_json(schema.jsonValue())
@@ -131,6 +132,20 @@ class ParquetTable:
         self.recover()
         staged.file_system.delete(staged.hadoop_path, True)
 
+    def _parts(self, folder: Location) -> list[str]:
+        """The partition folders, or the files of a table without partitions."""
+        return folder.entries(max(len(self.partition_by), 1))
+
+    def _additions(self, staged: Location) -> list[str]:
+        """New partitions as a whole, which takes one rename each, and the files of the others."""
+        paths = []
+        for part in self._parts(staged):
+            if (self.folder / part).exists():
+                paths += [f"{part}/{name}" for name in (staged / part).entries()]
+            else:
+                paths.append(part)
+        return paths
+
     def _refuse_foreign_content(self) -> None:
         """A mistyped path, such as that of the whole lake, must not cost the data in it."""
         own = f"{self.partition_by[0]}=" if self.partition_by else "part-"

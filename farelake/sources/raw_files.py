@@ -36,6 +36,7 @@ _BLANK_CHARACTERS = "".join(map(chr, range(ord(" ") + 1)))
 _LISTING = schema_of({"file_path": TEXT, "size_bytes": BIGINT})
 _DIGESTS = schema_of({"file_path": TEXT, "size_bytes": BIGINT, "sha256": TEXT})
 _LINES = schema_of({"file_path": TEXT, "line": TEXT})
+_OPENINGS = schema_of({"file_path": TEXT, "line": TEXT, "next_line": TEXT})
 
 Record = tuple[Any, ...]
 
@@ -138,12 +139,13 @@ def file_digests(folder: Location) -> DataFrame:
 
 
 def first_lines(files: DataFrame, folder: Location) -> DataFrame:
-    """Each ``file_path`` with its first non-blank ``line``, if it has one and is ``wanted``."""
+    """Each ``file_path`` with its first non-blank ``line`` and ``next_line``, if ``wanted``."""
 
     def first(tree: _Tree, path: str, wanted: bool) -> Iterator[Record]:
-        yield path, next(tree.lines(path), None) if wanted else None
+        lines = tree.lines(path) if wanted else iter(())
+        yield path, next(lines, None), next(lines, None)
 
-    return _for_each(files.select("file_path", "wanted"), folder, _LINES, first)
+    return _for_each(files.select("file_path", "wanted"), folder, _OPENINGS, first)
 
 
 def further_lines(files: DataFrame, folder: Location) -> DataFrame:

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-import operator
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import utc
@@ -36,7 +34,12 @@ class SilverTable(ParquetTable):
         months = self.read_partitions({(day.year, day.month) for day in days})
         if not days:
             return months
-        return months.where(_within_ranges_around(days) & utc.date(PICKUP).isin(list(days)))
+        return (
+            months.where(_within_ranges_around(days))
+            .withColumn("_pickup_date", utc.date(PICKUP))
+            .where(utc.is_one_of("_pickup_date", days))
+            .drop("_pickup_date")
+        )
 
 
 class VersionedSilver:
@@ -83,17 +86,16 @@ def cluster_by_pickup(trips: DataFrame) -> DataFrame:
     )
 
 
-def _within_ranges_around(days: Collection[dt.date]) -> Column:
-    """A few pickup ranges that cover the days and leave out the widest gaps between them."""
+def _within_ranges_around(days: Collection[dt.date]) -> str:
+    """SQL for a few pickup ranges that cover the days, but not the widest gaps between them."""
     one_day = dt.timedelta(days=1)
     ordered = sorted(days)
     gaps = [(last, first) for last, first in pairwise(ordered) if first - last > one_day]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
     firsts = sorted([ordered[0], *(first for _, first in widest)])
     lasts = sorted([ordered[-1], *(last for last, _ in widest)])
-    pickup = F.col(PICKUP)
-    ranges = [
-        (pickup >= utc.midnight(first)) & (pickup < utc.end_of(last))
+    return " OR ".join(
+        f"{PICKUP} >= TIMESTAMP '{first} 00:00:00Z'"
+        f" AND {PICKUP} <= TIMESTAMP '{last} 23:59:59.999999Z'"
         for first, last in zip(firsts, lasts)
-    ]
-    return reduce(operator.or_, ranges)
+    )

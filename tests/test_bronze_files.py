@@ -1,8 +1,12 @@
 """Landing raw files and reading them. The files, damaged ones included, are made up."""
 
+from collections import Counter
+from random import Random
+
 import pytest
 
 from farelake.operators.deliveries import current_deliveries, delivered_rows
+from farelake.quality.files import source_file_audit
 from farelake.schema import TRIP_COLUMNS
 from farelake.sources import bronze
 from farelake.sources.tables import read_table
@@ -69,6 +73,36 @@ def test_scans_report_the_files_they_leave_out(spark, tmp_path):
     assert tuples(by_name.rows, "cab_id", "other_fields") == [("7", None), ("7", "colour=red")]
 
 
+def test_random_files_give_back_the_fields_they_were_made_of(spark, tmp_path):
+    random, width = Random(6), len(TRIP_COLUMNS)
+    pieces = [*"a7 \t,\\#'é🚕\ufeff\u2028\0\r", '"']
+
+    def spelt(field):
+        is_quoted = "," in field or '"' in field or random.random() < 0.2
+        return '"' + field.replace('"', '""') + '"' if is_quoted else field
+
+    texts, expected, short = {}, Counter(), Counter()
+    for path in (f"{number}.csv" for number in range(12)):
+        lines = [HEADER]
+        for size in random.choices([2, width - 1, width, width, width + 3], k=50):
+            fields = ["".join(random.choices(pieces, k=random.randrange(4))) for _ in range(size)]
+            fields[0] = random.choice(["", "\ufeff"]) + fields[0]
+            # A CR at the very end of a line would belong to its line break.
+            fields[-1] = fields[-1].rstrip("\r")
+            lines.append(",".join(map(spelt, fields)))
+            expected[path, *(field or None for field in (fields + [""] * width)[:width])] += 1
+            short[path] += size < width
+        texts[path] = random.choice(["\n", "\r\n", "\n \r\n"]).join(lines)
+
+    land(spark, tmp_path, texts)
+    assert Counter(tuples(bronze.scan_bronze(spark, str(tmp_path)).rows)) == expected
+
+    delivered = [delivery(number, *file) for number, file in enumerate(texts.items())]
+    deliveries = frame(spark, "source_files", delivered)
+    assert Counter(tuples(delivered_rows(deliveries).drop("file_id"))) == expected
+    assert dict(tuples(source_file_audit(deliveries), "file_path", "short_lines")) == short
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 4_096)
     lines = [csv_line(cab_id=str(cab)) for cab in range(300)]

@@ -18,7 +18,7 @@ from farelake.operators.spatial import finite_corners
 from farelake.schema import DOUBLE, DROPOFF, INT, PICKUP, schema_of
 from farelake.sources.scratch import small_table
 from farelake.sources.tables import read_table, read_valid_trips
-from tests.builders import frame, square, trip, valid_frame, zone
+from tests.builders import at, frame, square, trip, valid_frame, zone
 from tests.comparing import as_pandas, assert_same_table, exact, tuples
 
 
@@ -112,6 +112,20 @@ def test_the_forecast_does_not_look_ahead(spark, sample_dir):
     assert_same_table(one.drop("actual_trips"), other.drop("actual_trips"))
 
 
+def test_a_burst_of_copies_does_not_raise_the_forecast(spark):
+    steady = [trip(0, at("2015-02-06", day * 86_400)) for day in range(70) for _ in range(5)]
+    valid = valid_frame(spark, steady + [trip(0, "2015-04-01 10:00")] * 3_000)
+    forecast = tuples(forecast_zone_demand(valid, queries.FORECAST_FROM), "forecast_trips")
+    assert [trips for (trips,) in forecast] == pytest.approx([5] * 14, abs=1)
+
+
+def test_a_constant_distance_gives_no_tariff_however_the_rows_are_split(spark):
+    trips = [trip(0, seconds=step, trip_distance=0.7, fare_amount=step) for step in range(1, 99)]
+    for partitions in (3, 7, 11):
+        tariff = monthly_tariff(valid_frame(spark, trips).repartition(partitions))
+        assert tuples(tariff) == [(2015, 1, 98, None, None, None, None)]
+
+
 def test_a_tariff_is_recovered_unless_distance_and_time_move_in_lockstep(spark):
     def metered(start, miles, minutes):
         fare = 2.5 + 2 * miles + 0.4 * minutes

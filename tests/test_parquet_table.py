@@ -33,6 +33,13 @@ def test_listed_partitions_are_replaced_or_vanish_and_the_others_stay(spark, tab
     assert data_files(f"{table.path}/part=3") == untouched
 
 
+def test_appended_rows_join_existing_and_new_partitions(spark, table):
+    before = data_files(table.path)
+    table.append(rows(spark, (11, 1), (40, 4)))
+    assert tuples(table.read()) == sorted([*STORED, (11, 1), (40, 4)])
+    assert data_files(table.path).items() > before.items()
+
+
 def test_a_table_can_be_replaced_from_itself_until_it_is_empty(table):
     table.replace(table.read().where("part > 2"))
     assert tuples(table.read()) == [(30, 3)]
