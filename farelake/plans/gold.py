@@ -50,7 +50,7 @@ def refresh_daily_summary(
     merged = after.join(counts, "trip_date", "left").withColumns(
         {"trips_before": F.zeroifnull(earlier), "refresh": outcome}
     )
-    gold.replace(merged.hint("rebalance"))
+    gold.overwrite(merged.hint("rebalance"))
 
 
 def refresh_monthly_validation(
@@ -64,4 +64,4 @@ def refresh_monthly_validation(
     if report.exists():
         month = F.make_date("trip_year", "trip_month", F.lit(1))
         counts = counts.unionByName(report.read().where(~month.isin(list(months))))
-    report.replace(counts.hint("rebalance"))
+    report.overwrite(counts.hint("rebalance"))

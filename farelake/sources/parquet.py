@@ -77,21 +77,19 @@ class ParquetTable:
         )
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with Spark's own overwrite. A stop can leave it empty."""
-        self._refuse_foreign_content()
-        self._write(rows, self.folder, "overwrite")
-        (self.folder / _SCHEMA_FILE).create_json(rows.schema.toNullable().jsonValue())
+        """Replace the whole table, or create it. ``rows`` may be computed from it."""
+        if self.folder.exists():
+            self.recover()
+            self._refuse_foreign_content()
+            self._change(rows, self._parts, outgoing=self._parts(self.folder))
+        else:
+            self._write(rows, self.folder)
+            (self.folder / _SCHEMA_FILE).create_json(rows.schema.toNullable().jsonValue())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving every existing file as it is."""
         self._change(rows, self._additions, outgoing=[])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. ``rows`` may be computed from it."""
-        self.recover()
-        self._refuse_foreign_content()
-        self._change(rows, self._parts, outgoing=self._parts(self.folder))
-
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
         """Replace the listed partitions and any that ``rows`` fill, and leave the rest untouched.
 
@@ -118,7 +116,7 @@ class ParquetTable:
         self.recover()
         change_id = uuid.uuid4().hex
         staged = self.folder / f"_staged/{change_id}"
-        self._write(rows, staged, "errorifexists")
+        self._write(rows, staged)
         incoming = choose(staged)
         schema = rows.schema.toNullable()
         if schema != self._recorded_schema():
@@ -147,16 +145,15 @@ class ParquetTable:
         return paths
 
     def _refuse_foreign_content(self) -> None:
-        """A mistyped path, such as that of the whole lake, must not cost the data in it."""
+        """A mistyped path, such as that of the whole lake, must not displace its data."""
         own = f"{self.partition_by[0]}=" if self.partition_by else "part-"
         for name in self.folder.entries():
             if not name.startswith(own):
                 raise FileExistsError(f"{self.path} holds {name}, which is no part of this table")
 
-    def _write(self, rows: DataFrame, target: Location, mode: str) -> None:
+    def _write(self, rows: DataFrame, new_folder: Location) -> None:
         with _timestamp_statistics(rows.sparkSession):
-            writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-            writer.parquet(target.path, partitionBy=list(self.partition_by))
+            rows.write.parquet(new_folder.path, partitionBy=list(self.partition_by))
 
     def _recorded_schema(self) -> StructType | None:
         record = self.folder / _SCHEMA_FILE

@@ -52,6 +52,14 @@ def test_a_build_replaces_stale_months_and_accounts_for_every_row(spark, silver)
     assert silver.read_period(2015, 1).count() == 0
 
 
+def test_a_failed_strict_build_keeps_the_earlier_silver(spark, silver):
+    build_silver(bronze_frame(spark, raw_trip(JANUARY)), silver)
+    # The unreadable amount is made up.
+    with pytest.raises(Exception, match="unreadable extra"):
+        build_silver(bronze_frame(spark, raw_trip(MARCH, extra="N/A")), silver, strict=True)
+    assert tuples(silver.read(), "month") == [(1,)]
+
+
 def test_a_build_of_no_rows_reports_zeros(spark, silver):
     assert build_silver(bronze_frame(spark), silver) == CleaningReport(0, 0, 0, 0, 0)
 

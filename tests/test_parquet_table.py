@@ -41,9 +41,9 @@ def test_appended_rows_join_existing_and_new_partitions(spark, table):
 
 
 def test_a_table_can_be_replaced_from_itself_until_it_is_empty(table):
-    table.replace(table.read().where("part > 2"))
+    table.overwrite(table.read().where("part > 2"))
     assert tuples(table.read()) == [(30, 3)]
-    table.replace(table.read().where("part > 3"))
+    table.overwrite(table.read().where("part > 3"))
     assert table.exists()
     assert (table.read().columns, table.read().count()) == (["value", "part"], 0)
 
@@ -51,7 +51,7 @@ def test_a_table_can_be_replaced_from_itself_until_it_is_empty(table):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = rows(spark, (11, 1)).repartition(2).where(F.assert_true(F.rand() < 0).isNull())
     with pytest.raises(Exception, match="is not true"):
-        table.replace(failing)
+        table.overwrite(failing)
     assert tuples(table.read()) == STORED
 
 
