@@ -17,7 +17,7 @@ from farelake.session import create_session
 from farelake.settings import Settings, load_settings
 from farelake.sources.catalog import register_table
 from farelake.sources.parquet import ParquetTable
-from farelake.sources.silver import SilverTable
+from farelake.sources.silver import open_silver
 
 Job = Callable[[SparkSession, Settings, argparse.Namespace], object]
 
@@ -54,7 +54,7 @@ def _validate(spark: SparkSession, settings: Settings, options: argparse.Namespa
 def _summarize(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> object:
     """Rebuild the Gold daily summary from Silver."""
     summary = ParquetTable(spark, settings.folders.gold)
-    gold.build_daily_summary(SilverTable(spark, settings.folders.silver), summary)
+    gold.build_daily_summary(open_silver(spark, settings.folders.silver), summary)
     return {"days": summary.read().count()}
 
 
@@ -62,7 +62,7 @@ def _register(spark: SparkSession, settings: Settings, options: argparse.Namespa
     """Make Silver and Gold known by name in the session's catalog."""
     names = settings.catalog
     tables = {
-        names.silver_table: SilverTable(spark, settings.folders.silver),
+        names.silver_table: open_silver(spark, settings.folders.silver),
         names.gold_table: ParquetTable(spark, settings.folders.gold),
     }
     return [register_table(table, names.database, name) for name, table in tables.items()]
@@ -70,14 +70,14 @@ def _register(spark: SparkSession, settings: Settings, options: argparse.Namespa
 
 def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> object:
     """Rebuild one month of Silver from Bronze, leaving the other months as they are."""
-    trips = SilverTable(spark, settings.folders.silver)
+    trips = open_silver(spark, settings.folders.silver)
     silver.backfill_month(_etl(spark, settings).scan().rows, trips, options.year, options.month)
     return {"rows": trips.read_period(options.year, options.month).count()}
 
 
 def _compact(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> object:
     """Merge the small files of Silver into large ones."""
-    return {"months": compaction.compact(SilverTable(spark, settings.folders.silver))}
+    return {"months": compaction.compact(open_silver(spark, settings.folders.silver))}
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,6 +101,7 @@ def _etl(spark: SparkSession, settings: Settings, run_name: str | None = None) -
         columns=files.columns,
         match_by_name=files.match_by_name,
         strict=files.strict,
+        versioned=folders.versioned_silver,
     )
 
 

@@ -28,6 +28,7 @@ class Folders:
     silver: str
     gold: str
     runs: str
+    versioned_silver: bool = False
 
 
 @dataclass(frozen=True)

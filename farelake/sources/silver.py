@@ -53,6 +53,10 @@ class VersionedSilver:
         self.folder = Location(spark, path)
         self._published = RecordLog(self.folder / "_published")
 
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self._published.latest() is not None
+
     def current(self) -> SilverTable:
         """The version that readers should use."""
         record = self._published.latest()
@@ -73,6 +77,12 @@ class VersionedSilver:
         return SilverTable(self.folder.spark, (self.folder / f"_versions/{name}").path)
 
 
+def open_silver(spark: SparkSession, path: str) -> SilverTable:
+    """The Silver that readers of a folder should use, whether or not it is kept in versions."""
+    versions = VersionedSilver(spark, path)
+    return versions.current() if versions.exists() else SilverTable(spark, path)
+
+
 def cluster_by_pickup(trips: DataFrame) -> DataFrame:
     """Arrange trips for writing: few files, each holding whole days in pickup order.
 

@@ -13,6 +13,7 @@ from farelake.registry import QUERIES
 from farelake.schema import TRIP_COLUMNS
 from farelake.settings import SettingsError, load_settings
 from farelake.sources.jdbc import JdbcTable
+from farelake.sources.silver import open_silver
 from tests.builders import HEADER, csv_line, data_files
 from tests.comparing import assert_matches_spec, tuples
 from tests.stops import stopping
@@ -61,6 +62,15 @@ def test_the_first_failed_stage_stops_the_run(etl):
         etl.serving.read()
 
 
+def test_a_versioned_run_leaves_the_earlier_silver_to_its_readers(spark, etl, source):
+    versioned = replace(etl, progress_path=None, versioned=True)
+    versioned.run()
+    earlier = open_silver(spark, etl.silver_path).read()
+    (source / "late.csv").write_text(f"{HEADER}\n{csv_line(cab_id='8')}\n")
+    assert versioned.run()["serving"] == {"rows_loaded": 4}
+    assert (earlier.count(), open_silver(spark, etl.silver_path).read().count()) == (3, 4)
+
+
 def test_other_headers_can_be_declared_or_matched_by_name(etl):
     untracked = replace(etl, progress_path=None)
     assert replace(untracked, columns=TRIP_COLUMNS[:-4]).run()["serving"] == {"rows_loaded": 1}
