@@ -1,8 +1,9 @@
-"""A Spark session for the command line. Library functions work on any session."""
+"""Spark sessions and their settings. Library functions work on any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,14 @@ def create_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one SQL setting of the session until the block ends."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -10,13 +10,13 @@ at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.session import temporary_setting
 from farelake.sources.locations import Location
 
 Partition = tuple[int, ...]
@@ -152,7 +152,8 @@ class ParquetTable:
                 raise FileExistsError(f"{self.path} holds {name}, which is no part of this table")
 
     def _write(self, rows: DataFrame, new_folder: Location) -> None:
-        with _timestamp_statistics(rows.sparkSession):
+        # In Spark's default format for timestamps, INT96, no filter can skip row groups.
+        with temporary_setting(rows.sparkSession, _TIMESTAMP_FORMAT_SETTING, "TIMESTAMP_MICROS"):
             rows.write.parquet(new_folder.path, partitionBy=list(self.partition_by))
 
     def _recorded_schema(self) -> StructType | None:
@@ -166,14 +167,3 @@ class ParquetTable:
     def _partition_folder_column(self) -> Column:
         template = "/".join(f"{name}=%s" for name in self.partition_by)
         return F.format_string(template, *self.partition_by)
-
-
-@contextmanager
-def _timestamp_statistics(spark: SparkSession) -> Iterator[None]:
-    """Write timestamps as microseconds: in Spark's default INT96 no filter can skip row groups."""
-    before = spark.conf.get(_TIMESTAMP_FORMAT_SETTING)
-    spark.conf.set(_TIMESTAMP_FORMAT_SETTING, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(_TIMESTAMP_FORMAT_SETTING, before)

@@ -55,6 +55,24 @@ def test_bronze_holds_the_latest_delivery_of_each_path(spark, feed, tmp_path):
     assert tuples(bronze.read(), "file_id") == [(2,), (4,)]
 
 
+def test_a_running_job_takes_in_files_as_they_arrive(spark, silver, tmp_path):
+    def arrive(name, *rows):
+        frame(spark, "bronze_trips", rows).write.parquet(str(tmp_path / "feed" / name))
+
+    arrive("first", raw_trip())
+    stream = read_feed(spark, str(tmp_path / "feed"), SCHEMAS["bronze_trips"], 1)
+    settings = StreamSettings(str(tmp_path / "state"), interval="1 second")
+    job = jobs.keep_silver_current(stream, settings, silver)
+    try:
+        job.processAllAvailable()
+        assert tuples(silver.read(), "cab_id") == [("7",)]
+        arrive("second", raw_trip(), raw_trip(cab_id="8"))
+        job.processAllAvailable()
+        assert tuples(silver.read(), "cab_id") == [("7",), ("8",)]
+    finally:
+        job.stop()
+
+
 def test_a_batch_stopped_between_silver_and_gold_still_reaches_gold(feed, silver, gold):
     send = partial(feed, "bronze_trips", jobs.keep_daily_summary_current, silver=silver, gold=gold)
     send(raw_trip(), raw_trip("2021-01-01 00:00", passenger_count="0"))
