@@ -8,7 +8,6 @@ factor on average, so even one long chain takes a logarithmic number of passes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +70,9 @@ def touching_cells(cells: DataFrame, *grid_keys: str) -> DataFrame:
 
 def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Map each node to the node of least random rank that any one task can connect it to."""
-    ranked = links.repartition(tasks, "a", "b").withColumns(
-        {f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-    )
-    proposals = ranked.mapInArrow(_merge_within_task, "node long, root long, rank long")
+    ranked = links.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    shares = ranked.withColumn("share", F.pmod(F.xxhash64("a", "b"), F.lit(tasks))).groupBy("share")
+    proposals = shares.applyInArrow(_merge_share, "node long, root long, rank long")
     choices = proposals.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
     return materialize(choices, "components").frame
 
@@ -85,21 +83,17 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _merge_within_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = list(batches)
-    if not received:
-        return
-    links = pa.Table.from_batches(received)
+def _merge_share(links: pa.Table) -> pa.Table:
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     end_ranks = np.concatenate([links["rank_a"].to_numpy(), links["rank_b"].to_numpy()])
     nodes, first_seen, end_numbers = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(end_ranks[first_seen])
     nodes, ranks = nodes[by_rank], end_ranks[first_seen][by_rank]
-    roots = _least_connected(*np.split(np.argsort(by_rank)[end_numbers], 2), len(nodes))
-    yield pa.record_batch({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
+    roots = least_connected(*np.split(np.argsort(by_rank)[end_numbers], 2), len(nodes))
+    return pa.table({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For the nodes 0 to ``size - 1``, the least node that the links connect each to."""
     parent = np.arange(size)
     while (parent[left] != parent[right]).any():

@@ -11,6 +11,8 @@ from farelake.sources.scratch import Materialized, materialize
 
 # A hash table of this many rows of a few numbers takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+_MAX_HOT_KEYS = 100_000
+_MIN_HOT_USES = 100
 
 
 def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
@@ -27,8 +29,42 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def lookup(
+    rows: DataFrame, per_key: DataFrame, key: str, *, salt: str, uses: str | None = None
+) -> DataFrame:
+    """Left-join rows to a table with one narrow row per ``key``, however skewed the keys are.
+
+    The column ``uses`` of ``per_key`` says how many rows have the key; without it they are counted.
+    A key is hot if it has more than a 100,000th of all uses, so there are fewer than 100,000 hot
+    keys and they are broadcast. Their rows pass the shuffle for the others spread out by ``salt``.
+    """
+    if uses is None:
+        counted = per_key.join(rows.groupBy(key).agg(F.count("*").alias("_uses")), key)
+        return lookup(rows, counted, key, salt=salt, uses="_uses").drop("_uses")
+
+    table = materialize(per_key, "lookup", uses=F.zeroifnull(F.sum(uses)), most=F.max(uses))
+    most_when_cold = max(table.measures["uses"] // _MAX_HOT_KEYS, _MIN_HOT_USES)
+    if (table.measures["most"] or 0) <= most_when_cold:
+        return rows.join(table.frame, key, "left")
+
+    is_hot = F.col(uses) > most_when_cold
+    values = [name for name in per_key.columns if name != key]
+    hot = table.frame.where(is_hot).select(key, F.struct(*values).alias("_hot"))
+    cold = table.frame.where(~is_hot).select(
+        F.col(key).alias("_cold_key"),
+        F.xxhash64(key).alias("_route"),
+        F.struct(*values).alias("_cold"),
+    )
+    route = F.when(F.col("_hot").isNull(), F.xxhash64(key)).otherwise(F.xxhash64(key, salt))
+    joined = rows.join(F.broadcast(hot), key, "left").join(
+        cold, (route == F.col("_route")) & (F.col(key) == F.col("_cold_key")), "left"
+    )
+    found = F.coalesce("_hot", "_cold")
+    return joined.select(*rows.columns, *(found[name].alias(name) for name in values))
+
+
 def having_key_in(rows: DataFrame, wanted: Materialized, key: str) -> DataFrame:
-    """The rows whose numeric ``key`` occurs in a stored table."""
+    """The rows whose narrow ``key`` occurs in a stored table."""
     return rows.join(broadcast_if_small(wanted.frame.select(key), wanted.rows), key, "left_semi")
 
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.operators.keyed import broadcast_if_small, join_null_safe
-from farelake.sources.scratch import Materialized, materialize
+from farelake.schema import BIGINT, INT, schema_of
+from farelake.sources.scratch import Materialized, materialize, small_table
 
 MIN_SLICE_ROWS = 50_000
 _MAX_SLICES = 100_000
@@ -93,6 +95,30 @@ def with_running(
     )
 
 
+def with_total_before(
+    rows: DataFrame, order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of a whole-number ``value`` over all rows that come earlier in ``order``.
+
+    The rows are sorted into ranges, each range is summed by one task, and only one total per range
+    is collected and broadcast. Rows that tie in ``order`` follow each other in any order.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    earlier = (
+        Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    summed = ranged.withColumn(name, F.zeroifnull(F.sum(value).over(earlier)))
+    stored = materialize(summed, "ranges").frame
+    totals = dict(sorted(stored.groupBy("_range").agg(F.zeroifnull(F.sum(value))).collect()))
+    carried = small_table(
+        rows.sparkSession,
+        zip(totals, accumulate(totals.values(), initial=0)),
+        schema_of({"_range": INT, "_carried": BIGINT}),
+    )
+    joined = stored.join(F.broadcast(carried), "_range")
+    return joined.select(*rows.columns, (F.col(name) + F.col("_carried")).alias(name))
+
+
 def _over(
     column: Running, value: Column | str, keys: Sequence[str], order: Sequence[str]
 ) -> Column:

@@ -46,6 +46,25 @@ class Location:
         uri = self.file_system.makeQualified(self.hadoop_path).toUri()
         return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
+    def resolve(self) -> tuple[str, str, str]:
+        """Scheme, authority and path of the real place, behind defaults and mount tables."""
+        uri = self.hadoop_path.toUri()
+        if uri.getScheme() is None:
+            return Location(self.spark, self.absolute_path).resolve()
+        if uri.getScheme() != "viewfs":
+            return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+        if self.exists():
+            mounted = self.file_system.resolvePath(self.hadoop_path)
+            return Location(self.spark, mounted.toString()).resolve()
+        parent, _, name = self.path.rpartition("/")
+        scheme, authority, path = Location(self.spark, parent).resolve()
+        return scheme, authority, f"{path}/{name}"
+
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The session's Hadoop settings that start with ``prefix``, by the rest of their names."""
+        configuration = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return dict(configuration.getPropsWithPrefix(prefix))
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self.file_system.exists(self.hadoop_path)

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,8 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelake.sources.locations import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has made inside the innermost ``short_lived_tables`` block.
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
+
 
 @dataclass(frozen=True)
 class Materialized:
@@ -41,16 +47,36 @@ def materialize(frame: DataFrame, purpose: str, **measures: Column) -> Materiali
     ``measures`` are aggregates over all rows, taken in the same pass. Spark knows the stored size
     of the result, so in a join it broadcasts the table only if it is small.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, purpose)
+    path = new_folder(frame.sparkSession, purpose)
+    stored = store(frame, path, **measures)
+    if (made := _short_lived.get()) is not None:
+        made.append(Location(frame.sparkSession, path))
+    return stored
+
+
+def store(frame: DataFrame, path: str, **measures: Column) -> Materialized:
+    """Like :func:`materialize`, but to a new folder of the caller's choice, which is kept."""
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     frame.observe(observation, F.count("*").alias("rows"), *aggregates).write.parquet(path)
     figures = dict(observation.get)
-    stored = spark.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return Materialized(path, stored, figures.pop("rows"), figures)
 
 
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` makes inside the block when it ends."""
+    made: list[Location] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folder.file_system.delete(folder.hadoop_path, True)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a DataFrame that needs no Python worker, and whose size Spark knows."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
