@@ -26,7 +26,7 @@ class ProductQuantizer:
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, subspace_width: int) -> ProductQuantizer:
         """Train on unit vectors whose length is a multiple of ``subspace_width``."""
-        centroids = _kmeans(sample, lists)
+        centroids = np.unique(_kmeans(sample, lists), axis=0)
         residuals = sample - centroids[_nearest(sample, centroids)]
         parts = np.split(residuals, sample.shape[1] // subspace_width, axis=1)
         return cls(centroids, np.stack([_kmeans(part, _CODEWORDS) for part in parts]))
@@ -82,7 +82,7 @@ class ProductQuantizer:
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` centres. One that loses all its points stays where it is."""
-    centres = np.unique(np.random.default_rng(0).permutation(points)[:count], axis=0)
+    centres = np.random.default_rng(0).permutation(points)[:count].copy()
     for _ in range(_KMEANS_PASSES):
         nearest = _nearest(points, centres)
         sizes = np.bincount(nearest, minlength=len(centres))
