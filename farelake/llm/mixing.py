@@ -149,7 +149,7 @@ def _round_fractions(units: DataFrame, seed: int, fan_in: int) -> DataFrame:
     )
     winners = []
     for level in count():
-        entry = F.struct("words", uniform("lot", F.lit(level)).alias("draw"), "lot", "unit", "mass")
+        entry = F.struct("words", "lot", uniform("lot", F.lit(level)).alias("draw"), "unit", "mass")
         nodes = materialize(
             contenders.withColumn("nodes", F.ceil(F.col("nodes") / fan_in))
             .groupBy("origin", "nodes", F.pmod(F.xxhash64(F.lit(level), "lot"), "nodes"))
