@@ -26,8 +26,8 @@ class Training:
     steps: int = 600
     batch_size: int = 512
     learning_rate: float = 0.1
-    weight_penalty: float = 0.5
-    factor_penalty: float = 1.5
+    weight_penalty: float = 0.7
+    factor_penalty: float = 2.0
     seed: int = 0
 
 
@@ -87,8 +87,10 @@ def fit(
         return machine
 
     starts = bounds_of(sizes)
-    # Chance correlations with the label grow with the root of a feature's count; so do penalties.
-    noise = np.sqrt(np.bincount(features, minlength=width) * base_rate * (1 - base_rate)) / examples
+    # A feature's penalty grows with the root of its count under label 0, as its chance correlation
+    # with the label does. Weight thus goes to the features that hardly occur there.
+    harmless = np.bincount(features[np.repeat(labels == 0, sizes)], minlength=width)
+    noise = np.sqrt((harmless + 1) * base_rate) / examples
     optimisers = (
         _ShrinkingAdam(machine.bias, 0),
         _ShrinkingAdam(machine.weights, training.weight_penalty * noise),
