@@ -3,6 +3,8 @@
 With one indicator per level of each category, the normal equations consist of counts and sums per
 pair of categories. Spark computes those in a single pass without building a feature vector per
 row, and their number is bounded by the levels. The fitted model is a plain column expression.
+
+Columns with any number of levels, such as ids, get their effects afterwards, as DataFrames.
 """
 
 from __future__ import annotations
@@ -14,11 +16,15 @@ from itertools import accumulate, combinations, combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.keyed import broadcast_if_small
+from farelake.sources.scratch import materialize
+
 # Keeps the equations solvable when a number is constant, without noticeably shrinking it.
 _NUMBER_PENALTY = 1e-3
+_BACKFITTING_PASSES = 3
 
 
 def fit_additive(
@@ -58,6 +64,32 @@ def fit_additive(
     return reduce(operator.add, slopes + effects)
 
 
+def fit_id_effects(
+    examples: DataFrame, residual: Column, ids: Sequence[str], prior_rows: float
+) -> dict[str, DataFrame]:
+    """For each id column, the ``<name>_effect`` of every id, null included, on ``residual``.
+
+    The rows are summed once per combination of ids. The columns then take turns explaining what
+    the others leave of those sums. Effects are shrunk as in :func:`fit_additive`.
+    """
+    effects = {name: f"{name}_effect" for name in ids}
+    cells = (
+        examples.groupBy(*ids)
+        .agg(F.count("*").alias("rows"), F.sum(residual).alias("total"))
+        .withColumns(dict.fromkeys(effects.values(), F.lit(0.0)))
+    )
+    for name in [*ids] * _BACKFITTING_PASSES:
+        others = sum(F.col(effects[other]) for other in ids if other != name)
+        same_id = Window.partitionBy(name)
+        left = F.sum(F.col("total") - F.col("rows") * others).over(same_id)
+        cells = cells.withColumn(effects[name], left / (F.sum("rows").over(same_id) + prior_rows))
+    fitted = materialize(cells, "id-effects")
+    return {
+        name: broadcast_if_small(fitted.frame.select(name, effect).distinct(), fitted.rows)
+        for name, effect in effects.items()
+    }
+
+
 def _sums_per_pair(
     examples: DataFrame, variables: Sequence[Column], categories: Sequence[str]
 ) -> pd.DataFrame:

@@ -15,17 +15,10 @@ LONGEST_MILES = 100.0
 # Streets are about a third longer than the straight line.
 TYPICAL_DETOUR = 1.3
 
-# Zone ids share this many slots, which bounds the model however many ids there are.
-_ZONE_SLOTS = 300
 _LARGEST_PARTY = 6
 
 NUMBERS = ("log_miles", "log_miles_squared", "miles_unknown")
-CATEGORIES = {
-    "hour_by_day_type": 2 * 24,
-    "party_size": _LARGEST_PARTY + 1,
-    "pickup_slot": _ZONE_SLOTS + 1,
-    "dropoff_slot": _ZONE_SLOTS + 1,
-}
+CATEGORIES = {"hour_by_day_type": 2 * 24, "party_size": _LARGEST_PARTY + 1}
 
 
 def straight_line_miles() -> Column:
@@ -62,12 +55,6 @@ def with_features(trips: DataFrame) -> DataFrame:
                 "miles_unknown": miles.isNull().cast("double"),
                 "hour_by_day_type": is_weekend * 24 + utc.hour(PICKUP),
                 "party_size": clamp(F.col("passenger_count"), 0, _LARGEST_PARTY),
-                "pickup_slot": _zone_slot("pickup_zone_id"),
-                "dropoff_slot": _zone_slot("dropoff_zone_id"),
             }
         )
     )
-
-
-def _zone_slot(name: str) -> Column:
-    return F.coalesce(F.pmod(F.col(name), _ZONE_SLOTS).cast("int"), F.lit(_ZONE_SLOTS))

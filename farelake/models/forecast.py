@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.analytics.demand import DAYS_PER_WEEK, daily_zone_trips
@@ -12,17 +12,18 @@ from farelake.sources.scratch import materialize
 
 HORIZON_DAYS = 14
 HALF_LIFE_DAYS = 56
-MEMORY_DAYS = 364
 
 # A zone needs about this many trips on a weekday before its own pattern outweighs the city's.
 _PRIOR_TRIPS = 100.0
 # A day with over this many times the trips of the zone's busy days (90th percentile) is a spike.
 _SPIKE_FACTOR = 4
+# When the whole city reports nothing for longer than this, the feed is silent, not the demand.
+_QUIET_DAYS = 28
 _ZONE = "pickup_zone_id"
 
 
 def forecast_zone_demand(valid: DataFrame, start: dt.date, days: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast each zone's daily trips from ``start`` on, using only earlier trips.
+    """Forecast each zone's daily trips from ``start`` on, using all earlier trips.
 
     The forecast for a weekday is the zone's average on that weekday, with recent weeks weighing
     more. In a quiet zone that average is mostly noise, so it is shrunk towards the zone's share of
@@ -30,21 +31,18 @@ def forecast_zone_demand(valid: DataFrame, start: dt.date, days: int = HORIZON_D
     ``baseline_trips`` simply repeats the last week, for comparison.
     """
     age = F.datediff(F.lit(start), "trip_date")
-    is_remembered = age.between(1, MEMORY_DAYS)
-    counts = materialize(
-        daily_zone_trips(valid), "daily-trips", oldest=F.max(F.when(is_remembered, age))
-    )
+    recency = F.pow(0.5, age / HALF_LIFE_DAYS)
+    counts = materialize(daily_zone_trips(valid), "daily-trips")
     daily = counts.frame.withColumn("weekday", F.weekday("trip_date"))
 
-    trips, busy_day = F.when(is_remembered, F.col("trips")), F.col("busy_day")
+    trips, busy_day = F.col("trips"), F.col("busy_day")
     levelled = F.when(trips > busy_day * _SPIKE_FACTOR, busy_day).otherwise(trips)
-    weighted = levelled * F.pow(0.5, age / HALF_LIFE_DAYS)
     past = (
         daily.where(age >= 1)
         .withColumn("busy_day", F.percentile_approx(trips, 0.9).over(Window.partitionBy(_ZONE)))
         .groupBy(_ZONE, "weekday")
         .agg(
-            F.zeroifnull(F.sum(weighted)).alias("seen"),
+            F.sum(levelled * recency).alias("seen"),
             F.sum(F.when(age <= DAYS_PER_WEEK, F.col("trips"))).alias("baseline_trips"),
         )
     )
@@ -56,13 +54,19 @@ def forecast_zone_demand(valid: DataFrame, start: dt.date, days: int = HORIZON_D
 
     expected = F.col("zone_seen") * F.col("share")
     own_pattern = (F.zeroifnull("seen") + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
-    weight = _weight_of_weekday(start, counts.measures["oldest"])
-    forecast = F.try_divide(expected * own_pattern, weight)
+    weights = (
+        _dates_on_record(counts.frame)
+        .where(age >= 1)
+        .groupBy(F.weekday("trip_date").alias("weekday"))
+        .agg(F.sum(recency).alias("weight"))
+    )
+    forecast = F.try_divide(expected * own_pattern, "weight")
     dates = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days=days - 1)))
     return (
         zones.withColumn("trip_date", F.explode(dates))
         .withColumn("weekday", F.weekday("trip_date"))
         .join(pattern, "weekday", "left")
+        .join(weights, "weekday", "left")
         .join(past, [_ZONE, "weekday"], "left")
         .join(counts.frame.where(age < 1), [_ZONE, "trip_date"], "left")
         .select(
@@ -75,9 +79,11 @@ def forecast_zone_demand(valid: DataFrame, start: dt.date, days: int = HORIZON_D
     )
 
 
-def _weight_of_weekday(start: dt.date, oldest_age: int | None) -> Column:
-    """The summed weight of the remembered dates on a ``weekday``, with or without trips."""
-    weights = [0.0] * DAYS_PER_WEEK
-    for age in range(1, (oldest_age or 0) + 1):
-        weights[(start - dt.timedelta(days=age)).weekday()] += 0.5 ** (age / HALF_LIFE_DAYS)
-    return F.get(F.lit(weights), "weekday")
+def _dates_on_record(daily: DataFrame) -> DataFrame:
+    """Each ``trip_date`` on which the feed ran, with or without trips.
+
+    One clock that is wrong by years therefore does not add years of empty days to the averages.
+    """
+    following = F.sequence("trip_date", F.date_add("trip_date", _QUIET_DAYS))
+    with_trips = daily.select("trip_date").distinct()
+    return with_trips.select(F.explode(following).alias("trip_date")).distinct()

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions import utc
 from farelake.functions.numbers import clamp, is_finite
-from farelake.models.additive import fit_additive
+from farelake.models.additive import fit_additive, fit_id_effects
 from farelake.models.features import CATEGORIES, NUMBERS, with_features
-from farelake.schema import PICKUP
+from farelake.operators.keyed import join_null_safe
+from farelake.schema import PICKUP, ROUTE_COLUMNS
 
 LONGEST_MINUTES = 180.0
 
@@ -50,7 +51,14 @@ def _score_later_trips(trips: DataFrame, label: Column, train_until: dt.date) ->
     """The later trips with a ``prediction``; none if there are no earlier trips to learn from."""
     is_earlier = F.col(PICKUP) < utc.midnight(train_until)
     described = with_features(trips).withColumn("label", label.cast("double"))
-    model = fit_additive(described.where(is_earlier), "label", NUMBERS, CATEGORIES, _PRIOR_TRIPS)
+    earlier = described.where(is_earlier)
+    model = fit_additive(earlier, "label", NUMBERS, CATEGORIES, _PRIOR_TRIPS)
     if model is None:
         return described.withColumn("prediction", F.lit(0.0)).limit(0)
-    return described.where(~is_earlier).withColumn("prediction", model)
+
+    scored = described.where(~is_earlier)
+    by_zone = fit_id_effects(earlier, F.col("label") - model, ROUTE_COLUMNS, _PRIOR_TRIPS)
+    for end, effects in by_zone.items():
+        scored = join_null_safe(scored, effects, [end], "left")
+        model += F.zeroifnull(f"{end}_effect")
+    return scored.withColumn("prediction", model)

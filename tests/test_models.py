@@ -119,6 +119,30 @@ def test_a_burst_of_copies_does_not_raise_the_forecast(spark):
     assert [trips for (trips,) in forecast] == pytest.approx([5] * 14, abs=1)
 
 
+def test_old_history_counts_and_a_wrong_clock_dilutes_nothing(spark):
+    def forecast(*trips):
+        result = forecast_zone_demand(valid_frame(spark, trips), queries.FORECAST_FROM)
+        return [trips for (trips,) in tuples(result, "forecast_trips")]
+
+    def steady(since, days):
+        return [trip(0, at(since, day * 86_400)) for day in range(days) for _ in range(5)]
+
+    assert min(forecast(*steady("2014-01-01", 100))) > 2
+    stray = trip(0, "2009-01-01 00:00")
+    assert forecast(stray, *steady("2015-03-20", 28)) == pytest.approx([5] * 14)
+
+
+def test_every_zone_id_has_its_own_effect(spark):
+    minutes = {1: 5, 301: 50, 2**40 + 1: 20, None: 10}
+    trips = [
+        trip(0, start, 60 * length, pickup_zone_id=zone_id)
+        for zone_id, length in minutes.items()
+        for start in ["2015-01-15 10:00"] * 500 + ["2015-04-16 10:00"]
+    ]
+    scored = tuples(predict_durations(valid_frame(spark, trips), queries.TRAIN_UNTIL))
+    assert [row[2] for row in scored] == pytest.approx([5, 10, 20, 50], rel=0.1)
+
+
 def test_a_constant_distance_gives_no_tariff_however_the_rows_are_split(spark):
     trips = [trip(0, seconds=step, trip_distance=0.7, fare_amount=step) for step in range(1, 99)]
     for partitions in (3, 7, 11):
