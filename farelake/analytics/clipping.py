@@ -13,20 +13,15 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake.functions.trips import duration_seconds
 from farelake.functions.utc import SECONDS_PER_MINUTE
-from farelake.operators.keyed import join_null_safe
 from farelake.schema import BIGINT, DOUBLE, INT, schema_of
-from farelake.sources.scratch import materialize, small_table
 
 DEVIATIONS = 3
-DURATIONS_PER_TASK = 1_000_000
 
 _ZONE = "pickup_zone_id"
-_RANGES = schema_of({_ZONE: BIGINT, "low": BIGINT, "high": BIGINT})
 _RESULT = schema_of(
     {
         _ZONE: BIGINT,
@@ -65,26 +60,16 @@ class _Durations(NamedTuple):
         return self.normal_range() == (self.shortest, self.longest)
 
 
-def clip_durations(valid: DataFrame, durations_per_task: int = DURATIONS_PER_TASK) -> DataFrame:
+def clip_durations(valid: DataFrame) -> DataFrame:
     """Per pickup zone, what is left once no duration lies over three deviations from the mean.
 
-    One task clips a zone that has at most ``durations_per_task`` different durations. Any zone with
-    more is clipped by the whole cluster, with one aggregation per clipping.
+    A task gets a zone's histogram, which has one row per different second however busy the zone is.
     """
-    counts = materialize(
-        valid.groupBy(_ZONE, duration_seconds().alias("seconds")).count(), "duration-counts"
-    )
-    if counts.rows <= durations_per_task:
-        return counts.frame.groupBy(_ZONE).applyInArrow(_clip_in_task, _RESULT)
-
-    is_wide = F.col("is_wide")
-    widths = counts.frame.groupBy(_ZONE).agg((F.count("*") > durations_per_task).alias("is_wide"))
-    marked = join_null_safe(counts.frame, materialize(widths, "zone-widths").frame, [_ZONE])
-    narrow = marked.where(~is_wide).groupBy(_ZONE).applyInArrow(_clip_in_task, _RESULT)
-    return narrow.unionByName(_clip_across_tasks(marked.where(is_wide)))
+    histograms = valid.groupBy(_ZONE, duration_seconds().alias("seconds")).count()
+    return histograms.groupBy(_ZONE).applyInArrow(_clip_histogram, _RESULT)
 
 
-def _clip_in_task(zone_counts: pa.Table) -> pa.Table:
+def _clip_histogram(zone_counts: pa.Table) -> pa.Table:
     ordered = zone_counts.sort_by("seconds")
     seconds, counts = ordered["seconds"].to_pylist(), ordered["count"].to_pylist()
     running = [
@@ -104,33 +89,6 @@ def _clip_in_task(zone_counts: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([outcome], to_arrow_schema(_RESULT))
 
 
-def _clip_across_tasks(counts: DataFrame) -> DataFrame:
-    spark = counts.sparkSession
-    history = {zone: [durations] for zone, durations in _summarize(counts).items()}
-    while ranges := [
-        (zone, *steps[-1].normal_range())
-        for zone, steps in history.items()
-        if not steps[-1].is_settled()
-    ]:
-        limited = join_null_safe(counts, small_table(spark, ranges, _RANGES), [_ZONE])
-        kept = limited.where(F.col("seconds").between(F.col("low"), F.col("high")))
-        for zone, durations in _summarize(kept).items():
-            history[zone].append(durations)
-    return small_table(spark, [_outcome(*item) for item in history.items()], _RESULT)
-
-
-def _summarize(counts: DataFrame) -> dict[int | None, _Durations]:
-    seconds = F.col("seconds").cast("decimal(38,0)")
-    summaries = counts.groupBy(_ZONE).agg(
-        F.sum("count"),
-        F.sum(seconds * F.col("count")),
-        F.sum(seconds * seconds * F.col("count")),
-        F.min("seconds"),
-        F.max("seconds"),
-    )
-    return {zone: _Durations(*map(int, sums)) for zone, *sums in summaries.collect()}
-
-
 def _outcome(zone: int | None, history: list[_Durations]) -> tuple:
     kept = history[-1]
     divisor = kept.trips * SECONDS_PER_MINUTE

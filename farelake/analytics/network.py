@@ -1,34 +1,27 @@
 """The city as a graph whose nodes are zones and whose edges are the routes that trips take.
 
-Spark reduces the trips to one edge per route. How the graph is then solved depends on its counted
-size: up to ``MAX_SHARED_EDGES`` it is held in arrays, and beyond that it is iterated with joins.
+The trips are reduced to one edge per route, and the graph is then iterated with joins.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.analytics.routes import on_a_route, route_statistics
+from farelake.operators.keyed import broadcast_if_small, join_null_safe
 from farelake.schema import ROUTE_COLUMNS
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import Materialized, materialize
 
-MAX_SHARED_EDGES = 500_000
 MIN_TRIPS_PER_LEG = 3
 FOLLOW_PROBABILITY = 0.85
-SCORE_TOLERANCE = 1e-13
+SCORE_TOLERANCE = 1e-11
 
+_STEPS_PER_TABLE = 8
 _PAIR = ["from_zone_id", "to_zone_id"]
 
 
-def fastest_paths(
-    valid: DataFrame, zones: DataFrame, max_shared_edges: int = MAX_SHARED_EDGES
-) -> DataFrame:
+def fastest_paths(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """The least time between any two connected zones, beside the time of their direct leg.
 
     A leg is a route between two mapped zones with at least three trips, timed by their median.
@@ -43,13 +36,10 @@ def fastest_paths(
         .toDF(*_PAIR, "direct_minutes"),
         "legs",
     )
-    solve = _paths_per_origin if legs.rows <= max_shared_edges else _paths_by_joins
-    return solve(legs.frame).join(legs.frame, _PAIR, "left")
+    return _shortest_paths(legs).join(legs.frame, _PAIR, "left")
 
 
-def flow_rank(
-    valid: DataFrame, max_shared_edges: int = MAX_SHARED_EDGES, tolerance: float = SCORE_TOLERANCE
-) -> DataFrame:
+def flow_rank(valid: DataFrame, tolerance: float = SCORE_TOLERANCE) -> DataFrame:
     """Each zone's long-run share of the visits of a cab that follows the trips (PageRank)."""
     flows = materialize(
         on_a_route(valid).groupBy(*ROUTE_COLUMNS).count().toDF(*_PAIR, "trips"), "flows"
@@ -63,44 +53,16 @@ def flow_rank(
             F.sum(F.when(leaves, 0).otherwise(F.col("trips"))).alias("arrivals"),
         )
     )
-    if flows.rows <= max_shared_edges:
-        return traffic.join(_scores_in_arrays(flows.frame, tolerance), "zone_id")
-    return traffic.join(_scores_by_joins(flows.frame, traffic, tolerance), "zone_id")
-
-
-def _as_arrays(edges: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The zone ids, then each edge's origin and target as places among them, and its weight."""
-    origins, targets, weights = (column.to_numpy() for column in edges.toArrow().columns)
-    zone_ids, places = np.unique(np.concatenate([origins, targets]), return_inverse=True)
-    return zone_ids, places[: len(origins)], places[len(origins) :], weights
-
-
-def _paths_per_origin(legs: DataFrame) -> DataFrame:
-    """Every task gets all legs and relaxes them for its share of the origins (Bellman-Ford)."""
-    spark = legs.sparkSession
-    graph = spark.sparkContext.broadcast(_as_arrays(legs))
-
-    def explore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zone_ids, origins, targets, minutes = graph.value
-        for start in (place for batch in batches for place in batch["id"].to_pylist()):
-            best = np.full(len(zone_ids), np.inf)
-            best[start] = 0.0
-            while (shortcuts := best[origins] + minutes < best[targets]).any():
-                arrivals = best[origins[shortcuts]] + minutes[shortcuts]
-                np.minimum.at(best, targets[shortcuts], arrivals)
-            reached = np.isfinite(best) & (zone_ids != zone_ids[start])
-            columns = [np.full(reached.sum(), zone_ids[start]), zone_ids[reached], best[reached]]
-            yield pa.record_batch(columns, names=[*_PAIR, "fastest_minutes"])
-
-    schema = "from_zone_id bigint, to_zone_id bigint, fastest_minutes double"
-    return spark.range(len(graph.value[0])).mapInArrow(explore, schema)
+    zones = materialize(traffic, "traffic")
+    moves = materialize(_moves(flows.frame, zones), "moves").frame
+    return zones.frame.join(_long_run_shares(moves, zones, tolerance), "zone_id")
 
 
-def _paths_by_joins(legs: DataFrame) -> DataFrame:
+def _shortest_paths(legs: Materialized) -> DataFrame:
     """Extend the paths that have just improved by one leg, until none improves."""
     minutes, improved = F.col("fastest_minutes"), F.col("improved")
-    onward = legs.toDF("via", "to_zone_id", "leg_minutes")
-    paths = legs.toDF(*_PAIR, "fastest_minutes").withColumn("improved", F.lit(True))
+    onward = broadcast_if_small(legs.frame.toDF("via", "to_zone_id", "leg_minutes"), legs.rows)
+    paths = legs.frame.toDF(*_PAIR, "fastest_minutes").withColumn("improved", F.lit(True))
     while True:
         extended = (
             paths.where(improved)
@@ -124,47 +86,44 @@ def _paths_by_joins(legs: DataFrame) -> DataFrame:
             return paths.drop("improved")
 
 
-def _scores_in_arrays(flows: DataFrame, tolerance: float) -> DataFrame:
-    zone_ids, origins, targets, trips = _as_arrays(flows)
-    size = len(zone_ids)
-    chances = FOLLOW_PROBABILITY * trips / np.bincount(origins, trips, size)[origins]
-    uniform = np.ones(size) / size
-    scores = uniform
-    for _ in range(_steps_to_reach(tolerance)):
-        followed = np.bincount(targets, scores[origins] * chances, size)
-        scores = followed + (1 - followed.sum()) * uniform
-    return flows.sparkSession.createDataFrame(pa.table({"zone_id": zone_ids, "score": scores}))
+def _moves(flows: DataFrame, zones: Materialized) -> DataFrame:
+    """The ``chance`` of each move of the cab.
 
-
-def _scores_by_joins(flows: DataFrame, traffic: DataFrame, tolerance: float) -> DataFrame:
-    """Count the expected visits between two jumps, of a cab that starts once in every zone.
-
-    Every jump starts such a walk from a uniformly chosen zone, so scores are shares of the visits.
+    Jumps go through one further place, whose id is null, and so need no edge between every two
+    zones. The cab lingers there half of the time, or it could swing to and fro for ever.
     """
-    departures = traffic.select(F.col("zone_id").alias("from_zone_id"), "departures")
-    chance = FOLLOW_PROBABILITY * F.col("trips") / F.col("departures")
-    moves = materialize(
-        flows.join(departures, "from_zone_id").select(*_PAIR, chance.alias("chance")), "moves"
-    ).frame
-    starts = materialize(traffic.select("zone_id", F.lit(1.0).alias("visits")), "starts")
-
-    visits, total = starts.frame, float(starts.rows)
-    for _ in range(_steps_to_reach(tolerance)):
-        summed = (
-            moves.join(visits, F.col("from_zone_id") == F.col("zone_id"))
-            .select("to_zone_id", F.col("visits") * F.col("chance"))
-            .toDF("zone_id", "visits")
-            .unionByName(starts.frame)
-            .groupBy("zone_id")
-            .agg(F.sum("visits").alias("visits"))
-        )
-        step = materialize(summed, "visits", total=F.sum("visits"))
-        visits, gain, total = step.frame, step.measures["total"] - total, step.measures["total"]
-        if gain <= tolerance * total:
-            break
-    return visits.select("zone_id", (F.col("visits") / total).alias("score"))
+    zone, aloft = F.col("zone_id"), F.lit(None)
+    departures = zones.frame.select(zone.alias("from_zone_id"), "departures")
+    follow = FOLLOW_PROBABILITY * F.col("trips") / F.col("departures")
+    jump = F.when(F.col("departures") > 0, 1 - FOLLOW_PROBABILITY).otherwise(1.0)
+    return (
+        flows.join(broadcast_if_small(departures, zones.rows), "from_zone_id")
+        .select(*_PAIR, follow.alias("chance"))
+        .union(zones.frame.select(zone, aloft, jump))
+        .union(zones.frame.select(aloft, zone, F.lit(0.5 / max(zones.rows, 1))))
+        .union(flows.sparkSession.range(1, numPartitions=1).select(aloft, aloft, F.lit(0.5)))
+    )
 
 
-def _steps_to_reach(tolerance: float) -> int:
-    """Each step shrinks the remaining error by at least the probability of following a trip."""
-    return math.ceil(math.log(tolerance, FOLLOW_PROBABILITY))
+def _long_run_shares(moves: DataFrame, zones: Materialized, tolerance: float) -> DataFrame:
+    """Let the cab move until the chances of finding it in each place have settled."""
+    share = F.col("share")
+    shares = zones.frame.select("zone_id", F.lit(1 / max(zones.rows, 1)).alias("share"))
+    while True:
+        before = shares.toDF("zone_id", "before")
+        for _ in range(_STEPS_PER_TABLE):
+            leaving = broadcast_if_small(shares.toDF("from_zone_id", "share"), zones.rows + 1)
+            shares = (
+                join_null_safe(moves, leaving, ["from_zone_id"])
+                .groupBy(F.col("to_zone_id").alias("zone_id"))
+                .agg(F.sum(share * F.col("chance")).alias("share"))
+            )
+        step = materialize(
+            join_null_safe(shares, before, ["zone_id"], "left"),
+            "shares",
+            change=F.zeroifnull(F.sum(F.abs(share - F.zeroifnull("before")))),
+            in_zones=F.sum(F.when(F.col("zone_id").isNotNull(), share)),
+        )
+        shares = step.frame.drop("before")
+        if step.measures["change"] <= tolerance:
+            return shares.select("zone_id", (share / step.measures["in_zones"]).alias("score"))

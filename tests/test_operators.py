@@ -2,7 +2,7 @@
 
 import statistics
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import inf
 from random import Random
 
@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 from farelake.analytics.clipping import clip_durations
 from farelake.analytics.network import FOLLOW_PROBABILITY, fastest_paths, flow_rank
 from farelake.operators.components import connected_components
+from farelake.operators.keyed import lookup
 from farelake.operators.quantiles import continuous_median, quantile, with_ranks
-from farelake.operators.running import count_before, max_before, min_after, with_running
+from farelake.operators.running import (
+    count_before,
+    max_before,
+    min_after,
+    with_running,
+    with_total_before,
+)
 from farelake.quality.related_trips import match_refunds, near_duplicate_clusters
 from farelake.quality.trips import vendor_shortfalls
 from farelake.schema import BIGINT, DOUBLE, ROUTE_COLUMNS, schema_of
 from farelake.sources.scratch import small_table
-from farelake.sources.tables import read_table, read_valid_trips
-from tests.builders import at, trip, trip_frame, valid_frame
-from tests.comparing import assert_matches_spec, tuples
+from farelake.sources.tables import read_valid_trips
+from tests.builders import at, frame, square, trip, trip_frame, valid_frame, zone
+from tests.comparing import tuples
 
 
 def numbers(spark, rows, **types):
@@ -65,6 +72,27 @@ def test_running_aggregates_do_not_depend_on_the_slicing(spark, configure, min_s
     assert (len(tasks_of_hot_key) > 1) == (min_slice_rows == 20)
 
 
+def test_a_running_total_crosses_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = Random(1).choices(range(-5, 9), k=500)
+    rows = numbers(spark, enumerate(values), place=BIGINT, value=BIGINT)
+    totals = with_total_before(rows, ["place"], F.col("value"), "before")
+    assert tuples(totals) == list(zip(range(500), values, accumulate(values, initial=0)))
+
+
+def test_a_lookup_spreads_the_rows_of_a_hot_key(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = [1] * 600 + [2, 2, 3, None]
+    rows = numbers(spark, enumerate(keys), row=BIGINT, key=BIGINT)
+    values = {1: 10, 2: 20, 4: 40}
+    per_key = numbers(spark, values.items(), key=BIGINT, value=BIGINT)
+    joined = lookup(rows, per_key, "key", salt="row").withColumn("task", F.spark_partition_id())
+    found = tuples(joined, "row", "value", "task")
+    assert [value for _, value, _ in found] == [values.get(key) for key in keys]
+    assert max(Counter(task for *_, task in found).values()) < 200
+
+
 def test_quantiles_from_counts_equal_those_of_the_values(spark):
     random = Random(2)
     rows = [(random.choice([1, 1, 2, None]), random.randrange(40)) for _ in range(500)] + [(3, 7)]
@@ -117,20 +145,17 @@ def test_a_trip_repeated_many_times_forms_no_pairs(spark):
     assert tuples(distances) == [(copies // 2, copies // 2)]
 
 
-def test_zones_too_large_for_one_task_are_clipped_alike(spark, awkward_dir):
-    result = clip_durations(read_valid_trips(spark, awkward_dir), durations_per_task=6)
-    assert_matches_spec(result, "duration_sigma_clipping", awkward_dir)
-
-
 def test_a_duration_exactly_three_deviations_away_stays(spark):
     trips = [trip(number, seconds=61) for number in range(9)] + [trip(9, seconds=977)]
     assert tuples(clip_durations(valid_frame(spark, trips)), "kept_trips") == [(10,)]
 
 
-def test_paths_by_joins_equal_paths_in_tasks(spark, awkward_dir):
-    zones = read_table(spark, awkward_dir, "zones")
-    result = fastest_paths(read_valid_trips(spark, awkward_dir), zones, max_shared_edges=0)
-    assert_matches_spec(result, "zone_fastest_paths", awkward_dir)
+def test_a_chain_of_legs_beats_a_slow_direct_one(spark):
+    legs = [(1, 2, 60), (2, 3, 120), (3, 4, 60), (1, 4, 600)] * 3
+    trips = [trip(0, seconds=time, pickup_zone_id=a, dropoff_zone_id=b) for a, b, time in legs]
+    zones = frame(spark, "zones", [zone(number, square(number, 0)) for number in range(1, 5)])
+    paths = fastest_paths(valid_frame(spark, trips), zones).where("from_zone_id = 1")
+    assert tuples(paths) == [(1, 2, 1, 1), (1, 3, 3, None), (1, 4, 4, 10)]
 
 
 def long_run_shares(routes):
@@ -151,10 +176,10 @@ def test_flow_rank_is_the_long_run_share_of_visits(spark, awkward_dir):
     np.testing.assert_allclose(tuples(flow_rank(valid)), expected, rtol=1e-9)
 
 
-def test_flow_rank_by_joins_handles_loops_and_dead_ends(spark):
+def test_flow_rank_handles_loops_and_dead_ends(spark):
     routes = [(1, 1), (1, 2), (2, 1), (4, 1), *[(1, 3), (2, 3)] * 12]
     trips = [trip(0, pickup_zone_id=origin, dropoff_zone_id=target) for origin, target in routes]
-    result = flow_rank(valid_frame(spark, trips), max_shared_edges=0, tolerance=1e-10)
+    result = flow_rank(valid_frame(spark, trips))
     np.testing.assert_allclose(tuples(result), long_run_shares(routes), rtol=1e-9)
 
 
