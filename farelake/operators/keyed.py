@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.sources.scratch import Materialized, materialize
@@ -65,14 +65,9 @@ def lookup(
 
 def having_key_in(rows: DataFrame, wanted: Materialized, key: str) -> DataFrame:
     """The rows whose narrow ``key`` occurs in a stored table."""
-    return rows.join(broadcast_if_small(wanted.frame.select(key), wanted.rows), key, "left_semi")
-
-
-def with_shared_key(rows: DataFrame, key: Column) -> DataFrame:
-    """The rows whose numeric ``key`` comes more than once."""
-    keyed = rows.withColumn("_key", key)
-    repeated = keyed.groupBy("_key").count().where(F.col("count") > 1).select("_key")
-    return having_key_in(keyed, materialize(repeated, "shared-keys"), "_key").drop("_key")
+    keys = wanted.frame.select(key)
+    is_small = wanted.rows <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(keys) if is_small else keys.distinct(), key, "left_semi")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

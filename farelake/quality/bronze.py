@@ -8,11 +8,10 @@ from pyspark.sql.types import DataType
 
 from farelake.functions import utc
 from farelake.functions.numbers import finite_or_null
-from farelake.functions.parsing import empty_as_null, is_missing, parse
+from farelake.functions.parsing import is_missing, parse
 from farelake.functions.trips import is_complete
 from farelake.operators import cleaning
 from farelake.operators.enrichment import partition_keys
-from farelake.operators.keyed import with_shared_key
 from farelake.plans.silver import build_silver
 from farelake.schema import (
     CAST_TYPES,
@@ -124,9 +123,12 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Each typed record that came more than once: how often, in how many files, and when."""
+    """Each typed record that came more than once: how often, in how many files, and when.
+
+    Copies merge in each task before any shuffle, so a much-repeated record is no hot spot.
+    """
     return (
-        cleaning.cast_columns(_sharing_cab_and_pickup(raw))
+        cleaning.cast_columns(raw)
         .groupBy(*TRIP_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
@@ -141,8 +143,8 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
 def conflicting_resends(raw: DataFrame) -> DataFrame:
     """Trips of one cab and pickup time that stay in Silver in several versions."""
     keys = ["cab_id", PICKUP]
-    suspects = _sharing_cab_and_pickup(raw.where(~is_missing("cab_id")))
-    versions = cleaning.dedup_rows(cleaning.drop_incomplete(cleaning.typed_records(suspects)))
+    with_cab = raw.where(~is_missing("cab_id"))
+    versions = cleaning.dedup_rows(cleaning.drop_incomplete(cleaning.typed_records(with_cab)))
 
     def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
@@ -181,12 +183,3 @@ def late_arrivals(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Dat
             F.max(delay).alias("max_delay_days"),
         )
     )
-
-
-def _sharing_cab_and_pickup(raw: DataFrame) -> DataFrame:
-    """Drop the great majority of rows, whose cab and pickup time no other row has.
-
-    Finding them reads two columns and shuffles one number per row, so only the few others have to
-    be typed and compared in full.
-    """
-    return with_shared_key(raw, F.xxhash64(empty_as_null("cab_id"), parse(PICKUP, TIMESTAMP)))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import is_finite
 from farelake.operators.components import touching_cells, with_component
-from farelake.operators.keyed import broadcast_if_small, with_shared_key
+from farelake.operators.keyed import broadcast_if_small, lookup
 from farelake.operators.running import count_before, max_before, with_running
 from farelake.schema import DROPOFF, PICKUP
 from farelake.sources.scratch import materialize
 
 RETRY_DRIFT_SECONDS = 5
-_DRIFTS_PER_SLOT = 100
+_CELLS_PER_SLOT = 100
 
 
 def match_refunds(trips: DataFrame) -> DataFrame:
@@ -72,15 +72,14 @@ def near_duplicate_clusters(trips: DataFrame, drift: int = RETRY_DRIFT_SECONDS)
     timed = trips.where(F.col("cab_id").isNotNull() & is_finite("total_amount")).select(
         "trip_id", *grid, *_whole_seconds()
     )
-    placed = _with_company(timed, drift).withColumns(
+    placed = timed.withColumns(
         {
             "cell_x": F.floor(F.col("pickup") / (drift + 1)),
             "cell_y": F.floor(F.col("dropoff") / (drift + 1)),
         }
     )
-    candidates = materialize(placed, "retry-candidates").frame
     cells = materialize(
-        candidates.groupBy(*cell).agg(
+        placed.groupBy(*cell).agg(
             F.min("trip_id").alias("node"),
             F.count("*").alias("trips"),
             F.collect_set(F.struct("pickup", "dropoff")).alias("times"),
@@ -92,33 +91,39 @@ def near_duplicate_clusters(trips: DataFrame, drift: int = RETRY_DRIFT_SECONDS)
         apart = [F.abs(one[end] - other[end]) for end in ("pickup", "dropoff")]
         return F.greatest(*apart) <= drift
 
+    suspects = materialize(_with_company(cells), "retry-suspects").frame
     links = (
-        touching_cells(cells, *grid)
+        touching_cells(suspects, *grid)
         .where(F.exists("one.times", lambda a: F.exists("other.times", lambda b: are_close(a, b))))
         .select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
     )
-    labelled = with_component(cells.drop("times"), links)
-    clusters = (
-        labelled.groupBy("component")
-        .agg(F.min("node").alias("cluster_id"), F.sum("trips").alias("cluster_size"))
+    labelled = with_component(suspects.drop("times"), links)
+    clusters = labelled.groupBy("component").agg(
+        F.min("node").alias("cluster_id"),
+        F.sum("trips").alias("cluster_size"),
+        F.count("*").alias("cells"),
+    )
+    key = F.struct(*cell).alias("cell")
+    clustered = (
+        lookup(labelled, clusters, "component", salt="node", uses="cells")
         .where(F.col("cluster_size") > 1)
+        .select(key, "trips", "cluster_id", "cluster_size")
     )
-    clustered = candidates.join(labelled.join(clusters, "component"), cell)
-    return clustered.select("trip_id", "cluster_id", "cluster_size")
+    members = lookup(placed.select("trip_id", key), clustered, "cell", salt="trip_id", uses="trips")
+    return members.select("trip_id", "cluster_id", "cluster_size").dropna(subset="cluster_id")
 
 
-def _with_company(timed: DataFrame, drift: int) -> DataFrame:
-    """Drop the great majority of trips, which share a pickup slot with none of equal cab and total.
+def _with_company(cells: DataFrame) -> DataFrame:
+    """Drop the great majority of cells: those whose one trip is alone in its slot of pickup time.
 
-    A trip near the end of its slot is counted in the next one too, so no linked trip is dropped.
+    Cells at either end of a slot stay too, as they may touch one of the next.
     """
-
-    def slot_after(seconds: int) -> Column:
-        slot = F.floor((F.col("pickup") + seconds) / ((drift + 1) * _DRIFTS_PER_SLOT))
-        return F.xxhash64("cab_id", "total_amount", slot)
-
-    slots = F.array_distinct(F.array(slot_after(0), slot_after(drift)))
-    return with_shared_key(timed, F.explode(slots)).distinct()
+    slot = F.xxhash64("cab_id", "total_amount", F.floor(F.col("cell_x") / _CELLS_PER_SLOT))
+    slotted = cells.withColumn("slot", slot)
+    shared = slotted.groupBy("slot").agg((F.sum("trips") > 1).alias("is_shared")).where("is_shared")
+    is_at_an_end = F.pmod(F.col("cell_x") + 1, F.lit(_CELLS_PER_SLOT)) < 2
+    marked = slotted.join(shared, "slot", "left")
+    return marked.where(F.col("is_shared") | is_at_an_end).select(*cells.columns)
 
 
 def _whole_seconds() -> list[Column]:
