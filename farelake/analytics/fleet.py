@@ -9,7 +9,7 @@ from farelake.functions import utc
 from farelake.functions.numbers import finite_sum
 from farelake.functions.trips import day_part, duration_seconds
 from farelake.operators.quantiles import quantile, with_ranks
-from farelake.operators.running import min_after, with_running
+from farelake.operators.running import max_before, with_running
 from farelake.schema import DROPOFF, PICKUP
 
 SHIFT_BREAK_SECONDS = 4 * utc.SECONDS_PER_HOUR
@@ -53,19 +53,23 @@ def cab_shifts(valid: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> Da
 def zone_idle_times(valid: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> DataFrame:
     """How long cabs wait for their next rider after a drop-off, by zone and part of the day.
 
-    A wait lasts from a drop-off to the pickup of the cab's next trip. Overlapping trips and breaks
-    between shifts are no waits. ``same_zone_share`` is how often the next rider is in that zone.
+    A wait lasts from the latest of a cab's earlier drop-offs to its next pickup, so there is none
+    while any trip is still under way. Breaks between shifts are no waits either.
+    ``same_zone_share`` is how often the next rider is in the zone of that drop-off.
     """
     timed = valid.where(F.col("cab_id").isNotNull()).withColumn("pickup", F.unix_seconds(PICKUP))
-    order = ["pickup", "trip_id"]
-    following = min_after(F.struct(*order, "pickup_zone_id"))
-    stayed = F.col("following.pickup_zone_id") == F.col("dropoff_zone_id")
+    ending = F.struct(F.unix_seconds(DROPOFF).alias("at"), "trip_id", "dropoff_zone_id")
+    stayed = F.col("pickup_zone_id") == F.col("dropoff_zone_id")
     keys = ["dropoff_zone_id", "day_part"]
     waits = (
-        with_running(timed, ["cab_id"], order, following=following)
-        .withColumn("seconds", F.col("following.pickup") - F.unix_seconds(DROPOFF))
+        with_running(timed, ["cab_id"], ["pickup", "trip_id"], freed=max_before(ending))
+        .select(
+            "pickup_zone_id",
+            "freed.dropoff_zone_id",
+            day_part(F.timestamp_seconds("freed.at")).alias("day_part"),
+            (F.col("pickup") - F.col("freed.at")).alias("seconds"),
+        )
         .where(F.col("seconds").between(0, break_seconds) & F.col("dropoff_zone_id").isNotNull())
-        .withColumn("day_part", day_part(DROPOFF))
         .groupBy(*keys, "seconds")
         .agg(F.count("*").alias("count"), F.count_if(stayed).alias("stayed"))
     )

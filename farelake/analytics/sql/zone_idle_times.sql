@@ -1,10 +1,16 @@
-WITH waits AS (
-    SELECT dropoff_zone_id, hour(dropoff) AS dropoff_hour,
-        date_diff('second', dropoff, lead(pickup) OVER in_order) / 60 AS minutes,
-        lead(pickup_zone_id) OVER in_order AS next_zone_id
+WITH pickups AS (
+    SELECT pickup, pickup_zone_id,
+        max({'dropoff': dropoff, 'trip_id': trip_id, 'zone_id': dropoff_zone_id}) OVER (
+            PARTITION BY cab_id ORDER BY pickup, trip_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS freed
     FROM (${valid_history})
     WHERE cab_id IS NOT NULL
-    WINDOW in_order AS (PARTITION BY cab_id ORDER BY pickup, trip_id)
+), waits AS (
+    SELECT freed.zone_id AS dropoff_zone_id, hour(freed.dropoff) AS dropoff_hour,
+        date_diff('second', freed.dropoff, pickup) / 60 AS minutes,
+        pickup_zone_id AS next_zone_id
+    FROM pickups
 )
 SELECT dropoff_zone_id,
     CASE
