@@ -26,6 +26,12 @@ def date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def to_text(name: str) -> Column:
+    """A timestamp column as ``yyyy-MM-dd HH:mm:ss`` in UTC, with any fraction of a second."""
+    since_epoch = f"INTERVAL '0.000001' SECOND * unix_micros({identifier(name)})"
+    return F.expr(f"string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch})")
+
+
 def is_one_of(name: str, days: Collection[dt.date]) -> Column:
     """Whether a date column holds one of the days. ``isin`` would call the JVM for each day."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))

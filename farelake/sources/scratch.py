@@ -41,24 +41,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/farelake-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str, **measures: Column) -> Materialized:
+def materialize(
+    frame: DataFrame, purpose: str, *, rows_per_file: int = 0, **measures: Column
+) -> Materialized:
     """Compute a DataFrame once and cut its lineage, in a way that survives lost executors.
 
     ``measures`` are aggregates over all rows, taken in the same pass. Spark knows the stored size
-    of the result, so in a join it broadcasts the table only if it is small.
+    of the result, so in a join it broadcasts the table only if it is small. A positive
+    ``rows_per_file`` limits the files' length.
     """
     path = new_folder(frame.sparkSession, purpose)
-    stored = store(frame, path, **measures)
+    stored = store(frame, path, rows_per_file=rows_per_file, **measures)
     if (made := _short_lived.get()) is not None:
         made.append(Location(frame.sparkSession, path))
     return stored
 
 
-def store(frame: DataFrame, path: str, **measures: Column) -> Materialized:
+def store(
+    frame: DataFrame, path: str, *, rows_per_file: int = 0, **measures: Column
+) -> Materialized:
     """Like :func:`materialize`, but to a new folder of the caller's choice, which is kept."""
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    frame.observe(observation, F.count("*").alias("rows"), *aggregates).write.parquet(path)
+    observed = frame.observe(observation, F.count("*").alias("rows"), *aggregates)
+    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     figures = dict(observation.get)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return Materialized(path, stored, figures.pop("rows"), figures)
@@ -83,16 +89,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame on the executors for a few actions. Lost blocks are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
