@@ -33,8 +33,7 @@ def apply_decisions(decisions: Materialized, silver: SilverTable) -> list[Partit
     silver.recover()
     stored = silver.read()
     corrected_ids = broadcast_if_small(decisions.frame.select("trip_id"), decisions.rows)
-    upserts = decisions.frame.where(rules.is_upsert()).select(*rules.corrected_record())
-    arriving = enrich(upserts).select(*stored.columns)
+    arriving = upserted_trips(decisions.frame).select(*stored.columns)
     leaving = stored.join(corrected_ids, "trip_id", "left_semi")
 
     months = silver.partitions_of(leaving.unionByName(arriving))
@@ -43,3 +42,8 @@ def apply_decisions(decisions: Materialized, silver: SilverTable) -> list[Partit
         rewritten = arriving.unionByName(staying)
         silver.replace_partitions(cluster_by_pickup(rewritten), months)
     return months
+
+
+def upserted_trips(decisions: DataFrame) -> DataFrame:
+    """The trips that some deciding corrections leave, with their derived columns."""
+    return enrich(decisions.where(rules.is_upsert()).select(*rules.corrected_record()))

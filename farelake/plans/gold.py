@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import utc
 from farelake.operators import summaries
+from farelake.schema import PICKUP
 from farelake.sources.parquet import ParquetTable
 from farelake.sources.silver import SilverTable
 
@@ -54,14 +55,18 @@ def refresh_daily_summary(
 
 
 def refresh_monthly_validation(
-    silver: SilverTable, report: ParquetTable, days: Collection[dt.date]
+    silver: SilverTable, daily: ParquetTable, report: ParquetTable, days: Collection[dt.date]
 ) -> None:
-    """Recount the months of some days in Silver and merge them into the stored report."""
-    report.recover()
-    months = {day.replace(day=1) for day in days}
-    periods = [(month.year, month.month) for month in months]
-    counts = summaries.monthly_counts(silver.read_partitions(periods))
-    if report.exists():
-        month = F.make_date("trip_year", "trip_month", F.lit(1))
-        counts = counts.unionByName(report.read().where(~month.isin(list(months))))
-    report.overwrite(counts.hint("rebalance"))
+    """Recount some days of Silver in the ``daily`` counts, and add those up to the ``report``.
+
+    Where there are no daily counts yet, all days are counted.
+    """
+    daily.recover()
+    trips = silver.read_days(days) if daily.exists() else silver.read()
+    counts = trips.groupBy(utc.date(PICKUP).alias("trip_date"), "is_valid").count()
+    if daily.exists():
+        counts = counts.unionByName(daily.read().where(~utc.is_one_of("trip_date", days)))
+    daily.overwrite(counts.hint("rebalance"))
+    months = F.year("trip_date").alias("trip_year"), F.month("trip_date").alias("trip_month")
+    totals = daily.read().groupBy(*months, "is_valid").agg(F.sum("count").alias("total_trips"))
+    report.overwrite(totals)

@@ -69,6 +69,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self.file_system.exists(self.hadoop_path)
 
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         if not self.file_system.mkdirs(self.hadoop_path):

@@ -7,61 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.keyed import last_per_key
-from farelake.sources.parquet import ParquetTable
+from farelake.operators.keyed import having_key_in, last_per_key
 from farelake.sources.scratch import Materialized, materialize
+from farelake.streaming.tables import BatchTable
 
 
-class BatchTable(ParquetTable):
-    """A table with one partition per ``batch`` of a stream."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, ["batch"])
-
-    def put(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch in place of whatever an earlier attempt at it stored."""
-        self.replace_partitions(rows.withColumn("batch", F.lit(batch)), [(batch,)])
-
-
-class Ledger:
-    """The key and version of every update that a stream has accepted.
+class Ledger(BatchTable):
+    """The latest version of every key that a stream has accepted.
 
     It is kept apart from the data because an update may leave no rows behind, as a delete does,
     and must still outrank an older update that arrives later.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, version: Sequence[str]) -> None:
-        self._table = BatchTable(spark, path)
+        super().__init__(spark, path)
         self._key = key
         self._version = version
 
     def newest(self, updates: DataFrame, batch: int) -> Materialized:
         """Each key's latest update, unless an earlier batch accepted one at least as new.
 
-        ``previous_batch`` names the batch that last accepted the key; it is null for a new key.
-        The measure ``previous_batches`` lists those batches.
+        ``previous`` is the version that it replaces, and null for a new key.
         """
-        latest = last_per_key(updates, [self._key], self._version)
-        return materialize(
-            self._not_outranked(latest, batch),
-            "updates",
-            previous_batches=F.collect_set("previous_batch"),
-        )
+        self.recover()
+        version, previous = F.struct(*self._version), F.col("previous")
+        no_version = F.when(F.lit(False), version)
+        latest = materialize(self.combine(updates).withColumn("previous", no_version), "updates")
+        if not self.exists():
+            return latest
+        earlier = having_key_in(self.read().where(F.col("batch") < batch), latest, self._key)
+        accepted = earlier.groupBy(self._key).agg(F.max(version).alias("previous"))
+        compared = latest.frame.drop("previous").join(accepted, self._key, "left")
+        return materialize(compared.where(previous.isNull() | (version > previous)), "updates")
 
     def accept(self, updates: Materialized, batch: int) -> None:
         """Record the :meth:`newest` updates of a batch, once they have been applied."""
-        self._table.put(updates.frame.select(self._key, *self._version), batch)
+        self.put(updates.frame.select(self._key, *self._version), batch)
 
-    def _not_outranked(self, latest: DataFrame, batch: int) -> DataFrame:
-        self._table.recover()
-        if not self._table.exists():
-            return latest.withColumn("previous_batch", F.lit(None).cast("int"))
-        version = F.struct(*self._version)
-        accepted = (
-            self._table.read()
-            .where(F.col("batch") < batch)
-            .groupBy(self._key)
-            .agg(F.max(version).alias("_accepted"), F.max("batch").alias("previous_batch"))
-        )
-        is_newer = F.col("_accepted").isNull() | (version > F.col("_accepted"))
-        return latest.join(accepted, self._key, "left").where(is_newer).drop("_accepted")
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [self._key], self._version)

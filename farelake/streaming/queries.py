@@ -20,15 +20,15 @@ from farelake.sources.silver import SilverTable, cluster_by_pickup
 from farelake.sources.tables import read_table
 from farelake.streaming import jobs
 from farelake.streaming.feeds import replay
-from farelake.streaming.ledger import BatchTable
+from farelake.streaming.tables import BatchTable, CorrectedTrips, DeliveredLines, WindowCounts
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze table, kept current from a stream of file deliveries."""
-    bronze = BatchTable(spark, new_folder(spark, "bronze"))
+    bronze = DeliveredLines(spark, new_folder(spark, "bronze"))
     job = partial(jobs.keep_bronze_current, bronze=bronze)
     replay(read_table(spark, data_dir, "source_files"), "file_id", job)
-    return bronze.read().drop(*bronze.partition_by)
+    return bronze.current()
 
 
 def stream_build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def stream_publish_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "trip_history")
     serving = new_serving_table(spark)
     replay(history, "trip_id", partial(jobs.publish_new_trips, serving=serving))
-    return serving.read(serving.key_ranges(history, "trip_id")).drop(jobs.LOAD_BATCH)
+    stored = serving.read(serving.key_ranges(history, "trip_id"))
+    return stored.drop(jobs.LOAD_STREAM, jobs.LOAD_BATCH)
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +72,15 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     history = never_corrected(read_table(spark, data_dir, "trip_history"))
     trips.overwrite(cluster_by_pickup(partition_keys(history)))
     set_aside = BatchTable(spark, new_folder(spark, "unusable-corrections"))
-    job = partial(jobs.apply_corrections, trips=trips, set_aside=set_aside)
+    corrected = CorrectedTrips(trips, new_folder(spark, "pending-corrections"))
+    job = partial(jobs.apply_corrections, trips=corrected, set_aside=set_aside)
     replay(read_table(spark, data_dir, "trip_corrections"), "correction_id", job)
-    return trips.read().drop(*PERIOD_COLUMNS)
+    return corrected.current().drop(*PERIOD_COLUMNS)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and riders per pickup zone over the last hour, every quarter hour, from a stream."""
-    demand = ParquetTable(spark, new_folder(spark, "zone-demand"), PERIOD_COLUMNS)
+    demand = WindowCounts(spark, new_folder(spark, "zone-demand"))
     job = partial(jobs.watch_zone_demand, demand=demand)
     replay(read_table(spark, data_dir, "trip_history"), DROPOFF, job)
-    return demand.read().drop(*PERIOD_COLUMNS)
+    return demand.current()

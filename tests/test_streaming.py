@@ -7,16 +7,20 @@ import pytest
 
 from farelake.operators.corrections import never_corrected
 from farelake.operators.enrichment import partition_keys
-from farelake.schema import PERIOD_COLUMNS
+from farelake.plans.silver import add_new_trips
 from farelake.sources.jdbc import JdbcTable
-from farelake.sources.parquet import ParquetTable
+from farelake.sources.locations import Location
+from farelake.sources.scratch import new_folder
 from farelake.sources.tables import SCHEMAS
 from farelake.streaming import jobs
-from farelake.streaming.feeds import StreamSettings, read_feed
-from farelake.streaming.ledger import BatchTable, Ledger
+from farelake.streaming.feeds import StreamSettings, read_feed, replay
+from farelake.streaming.ledger import Ledger
+from farelake.streaming.tables import BatchTable, CorrectedTrips, DeliveredLines, WindowCounts
 from tests.builders import (
     HEADER,
+    bronze_frame,
     csv_line,
+    data_files,
     delete,
     delivery,
     frame,
@@ -43,16 +47,23 @@ def feed(spark, tmp_path):
 
 
 def test_bronze_holds_the_latest_delivery_of_each_path(spark, feed, tmp_path):
-    bronze = BatchTable(spark, str(tmp_path / "bronze"))
+    bronze = DeliveredLines(spark, str(tmp_path / "bronze"))
     send = partial(feed, "source_files", jobs.keep_bronze_current, bronze=bronze)
     text = f"{HEADER}\n{csv_line()}\n"
 
     send(*[delivery(1, "a.csv", text, "2015-01-02")] * 2, delivery(2, "b.csv", text, "2015-01-02"))
-    assert tuples(bronze.read(), "file_id") == [(1,), (2,)]
+    assert tuples(bronze.current(), "file_id") == [(1,), (2,)]
+    first_batch = data_files(bronze.path)
     with stopping(Ledger, "accept"):
         send(delivery(3, "a.csv", "", "2015-01-04"), delivery(4, "c.csv", text))
     send(delivery(5, "a.csv", text, "2015-01-03"), delivery(6, "b.csv", text, "2015-01-01"))
-    assert tuples(bronze.read(), "file_id") == [(2,), (4,)]
+    assert tuples(bronze.current(), "file_id") == [(2,), (4,)]
+    assert data_files(bronze.path).items() > first_batch.items()
+
+    for file_id in (7, 8, 9):
+        send(delivery(file_id, "c.csv", text))
+    assert tuples(bronze.current(), "file_id") == [(2,), (9,)]
+    assert tuples(bronze.read().where("NOT is_withdrawal"), "file_id") == [(2,), (8,), (9,)]
 
 
 def test_a_running_job_takes_in_files_as_they_arrive(spark, silver, tmp_path):
@@ -83,49 +94,85 @@ def test_a_batch_stopped_between_silver_and_gold_still_reaches_gold(feed, silver
     assert (silver.read().count(), tuples(gold.read(), "total_trips")) == (3, [(2,)])
 
 
-def test_monthly_counts_are_readable_after_each_batch(feed, silver, gold):
+def test_monthly_counts_follow_each_batch_without_recounting_months(feed, silver, gold):
     job = jobs.keep_monthly_validation_current
     send = partial(feed, "bronze_trips", job, silver=silver, report=gold)
     send(raw_trip(), raw_trip("2015-02-01 00:00"))
     assert tuples(gold.read()) == [(2015, 1, True, 1), (2015, 2, True, 1)]
+
+    # A row that is slipped into another day of January would show if the month were recounted.
+    add_new_trips(bronze_frame(silver.spark, raw_trip("2015-01-20 10:00")), silver)
     send(raw_trip(), raw_trip(total_amount="0"))
     assert tuples(gold.read()) == [(2015, 1, False, 1), (2015, 1, True, 1), (2015, 2, True, 1)]
 
 
 def test_a_batch_written_again_doubles_no_database_row(feed, serving):
     send = partial(feed, "trip_history", jobs.publish_new_trips, serving=serving)
-    for trip_id in (1, 2):
-        with stopping(JdbcTable, "row_count"):
-            send(trip(trip_id))
-        send()
+    with stopping(JdbcTable, "query"):
+        send(trip(1))
+    send()
+    with stopping(JdbcTable, "execute", after_calls=1):
+        send(trip(2))
+    assert tuples(serving.read(), "trip_id") == [(1,), (2,)]
+    send()
     assert tuples(serving.read(), "trip_id") == [(1,), (2,)]
 
 
-def test_an_older_upsert_does_not_bring_a_deleted_trip_back(spark, feed, silver, tmp_path):
-    silver.overwrite(partition_keys(never_corrected(trip_frame(spark, trip(1), trip(2), trip(3)))))
+def test_a_second_stream_keeps_the_rows_of_the_first(spark, serving):
+    job = partial(jobs.publish_new_trips, serving=serving)
+    for trip_id in (1, 2):
+        replay(trip_frame(spark, trip(trip_id)), "trip_id", job)
+    assert tuples(serving.read(), "trip_id", jobs.LOAD_BATCH) == [(1, 0), (2, 0)]
+
+
+@pytest.mark.parametrize("trips", [3, 40])
+def test_an_older_upsert_does_not_bring_a_deleted_trip_back(spark, feed, silver, tmp_path, trips):
+    silver.overwrite(partition_keys(never_corrected(trip_frame(spark, *map(trip, range(trips))))))
+    before = data_files(silver.path)
+    stored = CorrectedTrips(silver, str(tmp_path / "pending"))
     aside = BatchTable(spark, str(tmp_path / "set-aside"))
-    send = partial(feed, "trip_corrections", jobs.apply_corrections, trips=silver, set_aside=aside)
-    unusable = upsert(12, "2015-06-09", trip(3, total_amount=None))
+    send = partial(feed, "trip_corrections", jobs.apply_corrections, trips=stored, set_aside=aside)
+    unusable = upsert(12, "2015-06-09", trip(0, total_amount=None))
 
     with stopping(Ledger, "accept"):
         send(delete(10, "2015-06-02", 1), delete(11, "2015-06-02", 2), unusable)
     send(upsert(13, "2015-06-01", trip(1)), upsert(14, "2015-06-03", trip(2)))
-    assert tuples(silver.read(), "trip_id", "last_correction_id") == [(2, 14), (3, None)]
-    assert tuples(aside.read(), "correction_id") == [(12,)]
+    found = tuples(stored.current().where("trip_id < 3"), "trip_id", "last_correction_id")
+    assert found == [(0, None), (2, 14)]
+    assert tuples(aside.current(), "correction_id") == [(12,)]
+    # Few corrections wait beside the trips; only many are worth rewriting a month for.
+    assert (data_files(silver.path) == before) == (trips == 40)
 
 
 def test_a_wrong_clock_closes_no_demand_window(spark, feed, tmp_path):
-    demand = ParquetTable(spark, str(tmp_path / "demand"), PERIOD_COLUMNS)
+    demand = WindowCounts(spark, str(tmp_path / "demand"))
     send = partial(feed, "trip_history", jobs.watch_zone_demand, demand=demand)
     send(trip(1, "2015-01-15 10:00"), trip(2, "2021-01-01 10:00"))
-    with stopping(ParquetTable, "replace_partitions"):
+    first_batch = data_files(demand.path)
+    with stopping(BatchTable, "_merge_small_partitions"):
         send(trip(3, "2015-01-15 10:15", passenger_count=2))
     send()
-    windows = tuples(demand.read().where("year = 2015"), "window_start", "trips", "passengers")
-    assert [(f"{start:%H:%M}", *counts) for start, *counts in windows] == [
+    assert data_files(demand.path).items() > first_batch.items()
+    windows = tuples(demand.current(), "window_start", "trips", "passengers")
+    assert [(f"{start:%H:%M}", *counts) for start, *counts in windows if start.year == 2015] == [
         ("09:15", 1, 1),
         ("09:30", 2, 3),
         ("09:45", 2, 3),
         ("10:00", 2, 3),
         ("10:15", 1, 2),
     ]
+
+
+def test_the_ledger_grows_with_its_keys_and_not_with_its_batches(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id", ["version"])
+    for batch in range(12):
+        ledger.put(spark.range(2, numPartitions=1).selectExpr("id", f"{batch} AS version"), batch)
+    assert tuples(ledger.current()) == [(0, 11), (1, 11)]
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 4
+
+
+def test_a_batch_leaves_no_scratch_table_behind(spark, feed, silver):
+    scratch = Location(spark, new_folder(spark, "probe").rpartition("/")[0])
+    before = scratch.entries()
+    feed("bronze_trips", jobs.keep_silver_current, raw_trip(), silver=silver)
+    assert scratch.entries() == before
