@@ -31,12 +31,19 @@ class UnfinishedChangeError(RuntimeError):
 
 
 class ParquetTable:
-    """A Parquet folder, optionally partitioned by whole-number columns."""
+    """A Parquet folder, optionally partitioned by whole-number columns.
+
+    A change in part may bring further columns, or lack some, but it never hides a stored one.
+    """
+
+    # Whether to keep for rollback even what this very object has written and then replaced.
+    keeps_own_history = True
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
         self.partition_by = tuple(partition_by)
+        self._written: set[str] = set()
 
     @property
     def path(self) -> str:
@@ -81,7 +88,7 @@ class ParquetTable:
         if self.folder.exists():
             self.recover()
             self._refuse_foreign_content()
-            self._change(rows, self._parts, outgoing=self._parts(self.folder))
+            self._change(rows, self._parts, self._parts(self.folder), is_whole=True)
         else:
             self._write(rows, self.folder)
             (self.folder / _SCHEMA_FILE).create_json(rows.schema.toNullable().jsonValue())
@@ -110,26 +117,45 @@ class ParquetTable:
         pending.move_to(self.folder / f"_replaced/{change['id']}/_moves.json")
 
     def _change(
-        self, rows: DataFrame, choose: Callable[[Location], list[str]], outgoing: Sequence[str]
+        self,
+        rows: DataFrame,
+        choose: Callable[[Location], list[str]],
+        outgoing: Sequence[str],
+        is_whole: bool = False,
     ) -> None:
-        """Stage ``rows``, then swap the paths that ``choose`` finds there for ``outgoing``."""
+        """Stage ``rows``, then swap the paths that ``choose`` finds there for ``outgoing``.
+
+        Paths are swapped one by one, so even a plain reader misses at most one at any time.
+        """
         self.recover()
+        recorded = self._recorded_schema()
+        schema = rows.schema.toNullable()
+        if not is_whole and self.exists():
+            schema = _widened(recorded or self.read().schema, schema)
         change_id = uuid.uuid4().hex
         staged = self.folder / f"_staged/{change_id}"
         self._write(rows, staged)
         incoming = choose(staged)
-        schema = rows.schema.toNullable()
-        if schema != self._recorded_schema():
+        if schema != recorded:
             (staged / _SCHEMA_FILE).create_json(schema.jsonValue())
             incoming.append(_SCHEMA_FILE)
 
-        replaced = [name for name in {*outgoing, *incoming} if (self.folder / name).exists()]
-        moves = [(name, f"_replaced/{change_id}/{name}") for name in sorted(replaced)]
-        moves += [(f"_staged/{change_id}/{name}", name) for name in incoming]
+        replaced = {name for name in {*outgoing, *incoming} if (self.folder / name).exists()}
+        leaving = {name: (name, f"_replaced/{change_id}/{name}") for name in sorted(replaced)}
+        moves = []
+        for name in incoming:
+            moves += [leaving.pop(name)] if name in leaving else []
+            moves.append((f"_staged/{change_id}/{name}", name))
+        moves += leaving.values()
         (self.folder / _PENDING_FILE).create_json({"id": change_id, "moves": moves})
         self.recover()
         staged.file_system.delete(staged.hadoop_path, True)
 
+        if not self.keeps_own_history and replaced <= self._written:
+            history = self.folder / f"_replaced/{change_id}"
+            history.file_system.delete(history.hadoop_path, True)
+        self._written = self._written - replaced | set(incoming)
+
     def _parts(self, folder: Location) -> list[str]:
         """The partition folders, or the files of a table without partitions."""
         return folder.entries(max(len(self.partition_by), 1))
@@ -167,3 +193,12 @@ class ParquetTable:
     def _partition_folder_column(self) -> Column:
         template = "/".join(f"{name}=%s" for name in self.partition_by)
         return F.format_string(template, *self.partition_by)
+
+
+def _widened(stored: StructType, arriving: StructType) -> StructType:
+    """The stored columns and then the new ones. A column cannot change its type."""
+    types = {field.name.lower(): field.dataType for field in stored}
+    for field in arriving:
+        if (stored_type := types.get(field.name.lower(), field.dataType)) != field.dataType:
+            raise ValueError(f"{field.name} is stored as {stored_type.simpleString()}")
+    return StructType([*stored, *(field for field in arriving if field.name.lower() not in types)])

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import utc
+from farelake.functions.parsing import identifier
 from farelake.schema import PERIOD_COLUMNS, PICKUP
+from farelake.sources.catalog import point_view, register_table
 from farelake.sources.locations import Location, RecordLog
-from farelake.sources.parquet import ParquetTable
+from farelake.sources.parquet import ParquetTable, Partition
 
 _MAX_PUSHED_RANGES = 16
 
@@ -46,7 +49,8 @@ class VersionedSilver:
     """Silver kept as whole versions, of which readers see the one published last.
 
     Publishing creates one small file and moves no data, so it is also safe on object stores.
-    Earlier versions stay in place for readers that are still using them.
+    Earlier versions stay in place for readers that are still using them. Other tools read Silver
+    under the catalog name that :meth:`register` gives it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -58,11 +62,17 @@ class VersionedSilver:
         return self._published.latest() is not None
 
     def current(self) -> SilverTable:
-        """The version that readers should use."""
-        record = self._published.latest()
-        if record is None:
-            raise FileNotFoundError(f"no version of {self.folder.path} has been published")
-        return self._version(record["version"])
+        """The version that readers should use. Changing it publishes a new one."""
+        return _PublishedSilver(self)
+
+    def current_path(self) -> str:
+        """The folder of the version published last."""
+        return self._version(self._record()["version"]).path
+
+    def register(self, database: str, name: str) -> str:
+        """Give Silver a name in the catalog, which from now on follows every published version."""
+        self._publish({**self._record(), "catalog_name": [database, name]})
+        return f"{identifier(database)}.{identifier(name)}"
 
     @contextmanager
     def next_version(self) -> Iterator[SilverTable]:
@@ -71,12 +81,46 @@ class VersionedSilver:
             raise ValueError(f"{self.folder.path} holds data that is not versioned")
         name = uuid.uuid4().hex
         yield self._version(name)
-        self._published.append({"version": name})
+        self._publish({**(self._published.latest() or {}), "version": name})
+
+    def _publish(self, record: dict[str, Any]) -> None:
+        if "catalog_name" in record:
+            (database, name), version = record["catalog_name"], record["version"]
+            table_name = register_table(self._version(version), database, f"{name}_{version}")
+            point_view(self.folder.spark, database, name, table_name)
+        self._published.append(record)
+
+    def _record(self) -> dict[str, Any]:
+        record = self._published.latest()
+        if record is None:
+            raise FileNotFoundError(f"no version of {self.folder.path} has been published")
+        return record
 
     def _version(self, name: str) -> SilverTable:
         return SilverTable(self.folder.spark, (self.folder / f"_versions/{name}").path)
 
 
+class _PublishedSilver(SilverTable):
+    """A published version is never altered, so a change writes all rows to the next one."""
+
+    def __init__(self, versions: VersionedSilver) -> None:
+        super().__init__(versions.folder.spark, versions.current_path())
+        self._versions = versions
+
+    def overwrite(self, rows: DataFrame) -> None:
+        with self._versions.next_version() as following:
+            following.overwrite(rows)
+        self.folder = following.folder
+
+    def append(self, rows: DataFrame) -> None:
+        self.overwrite(self.read().unionByName(rows, allowMissingColumns=True))
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+        outgoing = {*partitions, *self.partitions_of(rows)}
+        staying = self.read_partitions(set(self.partitions_of(self.read())) - outgoing)
+        self.overwrite(staying.unionByName(rows, allowMissingColumns=True))
+
+
 def open_silver(spark: SparkSession, path: str) -> SilverTable:
     """The Silver that readers of a folder should use, whether or not it is kept in versions."""
     versions = VersionedSilver(spark, path)

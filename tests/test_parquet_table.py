@@ -48,6 +48,13 @@ def test_a_table_can_be_replaced_from_itself_until_it_is_empty(table):
     assert (table.read().columns, table.read().count()) == (["value", "part"], 0)
 
 
+def test_a_change_in_part_may_add_a_column_but_not_retype_one(spark, table):
+    table.append(rows(spark, (40, 4)).withColumn("note", F.lit("new")))
+    assert tuples(table.read()) == [*((*row, None) for row in STORED), (40, 4, "new")]
+    with pytest.raises(ValueError, match="value is stored as int"):
+        table.append(rows(spark, (50, 5)).withColumn("value", F.lit("text")))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = rows(spark, (11, 1)).repartition(2).where(F.assert_true(F.rand() < 0).isNull())
     with pytest.raises(Exception, match="is not true"):
@@ -68,6 +75,7 @@ def test_a_change_stopped_after_any_rename_is_finished_by_recovery(spark, table,
         table.replace_partitions(rows(spark, (11, 1), (40, 4)), [(1,), (2,)])
     with pytest.raises(UnfinishedChangeError):
         table.read()
+    assert spark.read.parquet(table.path).count() >= len(STORED) - 1
     table.recover()
     assert tuples(table.read()) == [(11, 1), (30, 3), (40, 4)]
 
