@@ -15,9 +15,9 @@ from farelake.plans.etl import STAGES, Etl
 from farelake.registry import QUERIES
 from farelake.session import create_session
 from farelake.settings import Settings, load_settings
-from farelake.sources.catalog import register_table
+from farelake.sources.catalog import register_table, require_lasting_catalog
 from farelake.sources.parquet import ParquetTable
-from farelake.sources.silver import open_silver
+from farelake.sources.silver import VersionedSilver, open_silver
 
 Job = Callable[[SparkSession, Settings, argparse.Namespace], object]
 
@@ -60,18 +60,25 @@ def _summarize(spark: SparkSession, settings: Settings, options: argparse.Namesp
 
 def _register(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> object:
     """Make Silver and Gold known by name in the session's catalog."""
-    names = settings.catalog
-    tables = {
-        names.silver_table: open_silver(spark, settings.folders.silver),
-        names.gold_table: ParquetTable(spark, settings.folders.gold),
-    }
-    return [register_table(table, names.database, name) for name, table in tables.items()]
+    require_lasting_catalog(spark)
+    names, folders = settings.catalog, settings.folders
+    versions = VersionedSilver(spark, folders.silver)
+    if versions.exists():
+        trips = versions.register(names.database, names.silver_table)
+    else:
+        table = open_silver(spark, folders.silver)
+        trips = register_table(table, names.database, names.silver_table)
+    days = register_table(ParquetTable(spark, folders.gold), names.database, names.gold_table)
+    return [trips, days]
 
 
 def _backfill(spark: SparkSession, settings: Settings, options: argparse.Namespace) -> object:
     """Rebuild one month of Silver from Bronze, leaving the other months as they are."""
     trips = open_silver(spark, settings.folders.silver)
-    silver.backfill_month(_etl(spark, settings).scan().rows, trips, options.year, options.month)
+    scan = _etl(spark, settings).scan()
+    if not settings.files.allow_empty:
+        silver.refuse_to_empty(trips, scan)
+    silver.backfill_month(scan.rows, trips, options.year, options.month)
     return {"rows": trips.read_period(options.year, options.month).count()}
 
 
@@ -100,6 +107,8 @@ def _etl(spark: SparkSession, settings: Settings, run_name: str | None = None) -
         progress_path=f"{folders.runs}/{run_name}" if run_name else None,
         columns=files.columns,
         match_by_name=files.match_by_name,
+        own_columns=files.own_columns,
+        allow_empty=files.allow_empty,
         strict=files.strict,
         versioned=folders.versioned_silver,
     )

@@ -15,8 +15,9 @@ from farelake.functions.parsing import identifier, parse
 from farelake.functions.trips import is_complete, is_valid
 from farelake.operators import cleaning
 from farelake.operators.enrichment import enrich
-from farelake.operators.keyed import MAX_BROADCAST_ROWS
-from farelake.schema import CRITICAL_COLUMNS, CRITICAL_TYPES, PICKUP, TIMESTAMP
+from farelake.operators.keyed import having_key_in
+from farelake.schema import CRITICAL_COLUMNS, CRITICAL_TYPES, PICKUP, TIMESTAMP, stored_name
+from farelake.sources.bronze import BronzeScan
 from farelake.sources.scratch import Materialized, materialize
 from farelake.sources.silver import SilverTable, VersionedSilver, cluster_by_pickup
 
@@ -45,6 +46,18 @@ class TouchedDays:
     valid_trip: frozenset[dt.date]
 
 
+class NoUsableFilesError(RuntimeError):
+    """Bronze holds no file that can be loaded, as happens when a feed changes its header."""
+
+
+def refuse_to_empty(silver: SilverTable, scan: BronzeScan) -> None:
+    """Fail if a build from this scan would replace stored trips with nothing."""
+    if not scan.files_used and silver.exists() and not silver.read().isEmpty():
+        raise NoUsableFilesError(
+            f"none of the {scan.files_left_out} Bronze files is usable; {silver.path} is unchanged"
+        )
+
+
 def build_silver(raw: DataFrame, silver: SilverTable, *, strict: bool = False) -> CleaningReport:
     """Replace all of Silver, stale months included, with the cleaned Bronze rows.
 
@@ -54,7 +67,7 @@ def build_silver(raw: DataFrame, silver: SilverTable, *, strict: bool = False) -
     counted = enrich(cleaning.count_copies(cleaning.typed_records(raw, strict=strict)))
     audit = Observation()
     audited = cluster_by_pickup(counted).observe(audit, *cleaning.audit_measures())
-    silver.overwrite(audited.where(is_complete()).drop("copies"))
+    silver.overwrite(_as_stored(audited.where(is_complete()).drop("copies")))
     report = CleaningReport(**audit.get)
     log.info("built %s: %s", silver.path, report)
     return report
@@ -82,14 +95,11 @@ def backfill_month(raw: DataFrame, silver: SilverTable, year: int, month: int) -
     """Rebuild one pickup month from Bronze, and leave the files of all other months untouched."""
     pickup_month = F.trunc(utc.date(parse(PICKUP, TIMESTAMP)), "month")
     trips = cleaning.clean(raw.where(pickup_month == dt.date(year, month, 1)))
-    silver.replace_partitions(cluster_by_pickup(trips), [(year, month)])
+    silver.replace_partitions(_as_stored(cluster_by_pickup(trips)), [(year, month)])
 
 
 def add_new_trips(
-    raw: DataFrame,
-    silver: SilverTable,
-    load_number: int | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    raw: DataFrame, silver: SilverTable, load_number: int | None = None
 ) -> TouchedDays:
     """Clean some Bronze rows and append the trips that Silver does not hold yet.
 
@@ -102,24 +112,29 @@ def add_new_trips(
     outline = _outline(raw)
     touched = TouchedDays(**{name: frozenset(days) for name, days in outline.measures.items()})
     if silver.exists():
-        stored = silver.read_days(touched.any_trip).selectExpr(*map(identifier, arrived.columns))
-        trips = enrich(_distinct_except(arrived, _lookalikes(stored, outline, max_broadcast_rows)))
+        names = [identifier(stored_name(name)) for name in arrived.columns]
+        stored = silver.read_days(touched.any_trip).selectExpr(*names).toDF(*arrived.columns)
+        trips = enrich(_distinct_except(arrived, _lookalikes(stored, outline)))
     else:
         trips = enrich(cleaning.dedup_rows(arrived))
 
     if load_number is not None:
         trips = trips.withColumn("load_number", F.lit(load_number))
-    silver.append(cluster_by_pickup(trips))
+    silver.append(_as_stored(cluster_by_pickup(trips)))
     return touched
 
 
+def _as_stored(trips: DataFrame) -> DataFrame:
+    return trips.toDF(*map(stored_name, trips.columns))
+
+
 def _outline(raw: DataFrame) -> Materialized:
-    """The ``fingerprint`` of each complete row, and their days. Reads only the critical columns."""
+    """Each complete row's ``_fingerprint``, and their days. Reads only the critical columns."""
     typed = cleaning.cast_columns(raw.select(*CRITICAL_COLUMNS), CRITICAL_TYPES)
     described = cleaning.drop_incomplete(typed).select(
         utc.date(PICKUP).alias("day"),
         is_valid().alias("is_valid"),
-        _fingerprint().alias("fingerprint"),
+        _fingerprint().alias("_fingerprint"),
     )
     return materialize(
         described,
@@ -129,21 +144,10 @@ def _outline(raw: DataFrame) -> Materialized:
     )
 
 
-def _lookalikes(stored: DataFrame, outline: Materialized, max_broadcast_rows: int) -> DataFrame:
-    """Stored rows that could equal a row of the load, so that the others need not be shuffled.
-
-    A load too large to broadcast is first narrowed to the fingerprints that Silver has too, which
-    shuffles one number per row. Only if those are still too many do all stored rows take part.
-    """
-    wanted = outline
-    if wanted.rows > max_broadcast_rows:
-        known = stored.select(_fingerprint().alias("fingerprint")).distinct()
-        shared = known.join(outline.frame.select("fingerprint").distinct(), "fingerprint")
-        wanted = materialize(shared, "resent-trips")
-    if wanted.rows > max_broadcast_rows:
-        return stored
-    resembles = _fingerprint() == F.col("fingerprint")
-    return stored.join(F.broadcast(wanted.frame.select("fingerprint")), resembles, "left_semi")
+def _lookalikes(stored: DataFrame, outline: Materialized) -> DataFrame:
+    """Stored rows that could equal a row of the load, so that the others need not be compared."""
+    marked = stored.withColumn("_fingerprint", _fingerprint())
+    return having_key_in(marked, outline, "_fingerprint").drop("_fingerprint")
 
 
 def _fingerprint() -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql.types import (
@@ -78,6 +79,23 @@ LINEAGE_COLUMNS = ("source_file", "received_at", "file_id", "file_path")
 
 PERIOD_COLUMNS = ("year", "month")
 ROUTE_COLUMNS = ("pickup_zone_id", "dropoff_zone_id")
+DERIVED_COLUMNS = ("trip_duration_minutes", "day_part", "is_valid", *PERIOD_COLUMNS)
+
+# Names that mean something to the cleaning steps, and the mark of a name that stands for another.
+_TAKEN_NAMES = (*LINEAGE_COLUMNS, "copies", "unreadable_values")
+_STAND_IN = "_named_"
+
+
+def working_name(name: str) -> str:
+    """The name under which a feed's column passes the cleaning steps: its own, if that is safe."""
+    is_safe = re.fullmatch("[a-z][a-z0-9_]*", name) and name not in _TAKEN_NAMES
+    return name if is_safe else _STAND_IN + name.encode().hex()
+
+
+def stored_name(name: str) -> str:
+    """The inverse of :func:`working_name`."""
+    spelt = name.removeprefix(_STAND_IN)
+    return name if spelt == name else bytes.fromhex(spelt).decode()
 
 
 def schema_of(types: Mapping[str, DataType]) -> StructType:

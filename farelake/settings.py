@@ -37,6 +37,8 @@ class Files:
 
     columns: Sequence[str] = TRIP_COLUMNS
     match_by_name: bool = False
+    own_columns: bool = False
+    allow_empty: bool = False
     strict: bool = False
 
 

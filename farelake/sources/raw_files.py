@@ -1,7 +1,7 @@
 """Listing, writing and inspecting files byte for byte, under names of the caller's choice.
 
 Spark's file sinks choose their own names, and its sources overlook empty files and names that start
-with ``_`` or ``.``. The tasks here therefore reach storage through Arrow's file systems. Paths in
+with ``_`` or ``.``. The tasks here therefore reach storage through a :class:`FileTree`. Paths in
 the DataFrames are relative to the folder that is passed along with them.
 """
 
@@ -9,26 +9,22 @@ from __future__ import annotations
 
 import hashlib
 import io
+import math
 import shutil
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake.schema import BIGINT, TEXT, schema_of
+from farelake.sources.file_tree import FileTree
 from farelake.sources.locations import Location
 
-# Files are written here first, so that a lost task never leaves half a file under its real name.
-_DRAFTS = "_farelake_drafts"
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CHUNK_BYTES = 8 * 1024 * 1024
 _ROWS_PER_BATCH = 1_000
 _BLANK_CHARACTERS = "".join(map(chr, range(ord(" ") + 1)))
@@ -36,76 +32,33 @@ _BLANK_CHARACTERS = "".join(map(chr, range(ord(" ") + 1)))
 _LISTING = schema_of({"file_path": TEXT, "size_bytes": BIGINT})
 _DIGESTS = schema_of({"file_path": TEXT, "size_bytes": BIGINT, "sha256": TEXT})
 _LINES = schema_of({"file_path": TEXT, "line": TEXT})
-_OPENINGS = schema_of({"file_path": TEXT, "line": TEXT, "next_line": TEXT})
 
 Record = tuple[Any, ...]
 
 
-class _Tree:
-    """A folder as one task sees it."""
-
-    def __init__(self, uri: str) -> None:
-        scheme, rest = uri.split(":", 1)
-        arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
-        self._files, self._root = arrow_fs.FileSystem.from_uri(arrow_uri)
-
-    def children(self, folder: str) -> Iterator[tuple[str, int | None]]:
-        """Path and size of what a subfolder holds. Folders have no size."""
-        selector = arrow_fs.FileSelector(f"{self._root}/{folder}".rstrip("/"))
-        for entry in self._files.get_file_info(selector):
-            path = entry.path[len(self._root) + 1 :]
-            if path != _DRAFTS:
-                yield path, entry.size if entry.is_file else None
-
-    def open(self, path: str) -> pa.NativeFile:
-        """A stream of the file's bytes as they are stored."""
-        return self._files.open_input_stream(f"{self._root}/{path}", compression=None)
-
-    @contextmanager
-    def create(self, path: str) -> Iterator[pa.NativeFile]:
-        """A stream whose bytes replace the file once the block ends normally."""
-        parts = path.split("/")
-        if parts[0] == _DRAFTS or {"", ".", ".."} & set(parts):
-            raise ValueError(f"{path!r} is not a relative path inside the target folder")
-        draft = f"{self._root}/{_DRAFTS}/{uuid.uuid4().hex}"
-        with self._files.open_output_stream(draft, compression=None) as stream:
-            yield stream
-        self._files.create_dir("/".join([self._root, *parts[:-1]]))
-        self._files.move(draft, f"{self._root}/{path}")
-
-    def lines(self, path: str) -> Iterator[str]:
-        """The non-blank lines of a UTF-8 file, without their LF or CRLF."""
-        with io.TextIOWrapper(self.open(path), "utf-8-sig", "replace", newline="\n") as text:
-            for line in text:
-                if line.strip(_BLANK_CHARACTERS):
-                    yield line.removesuffix("\n").removesuffix("\r")
-
-
 def list_files(folder: Location) -> DataFrame:
     """``file_path`` and ``size_bytes`` of every file below a folder, spread over the cluster.
 
-    One task lists the top two levels, and the subfolders it finds there are walked in parallel.
+    The entries of the first two levels are each dealt out anew before tasks look into them.
     """
 
-    def walk(tree: _Tree, path: str, size: int | None, levels: float) -> Iterator[Record]:
+    def walk(tree: FileTree, path: str, size: int | None, levels: float) -> Iterator[Record]:
         if size is not None or levels == 0:
             yield path, size
             return
         for child in tree.children(path):
             yield from walk(tree, *child, levels - 1)
 
-    start = folder.spark.range(1, numPartitions=1)
-    top = _for_each(start, folder, _LISTING, lambda tree, _: walk(tree, "", None, 2))
-    files = _for_each(
-        _spread(top), folder, _LISTING, lambda tree, *entry: walk(tree, *entry, float("inf"))
-    )
-    return _spread(files)
+    entries = folder.spark.range(1, numPartitions=1).selectExpr("''", "bigint(NULL)")
+    for levels in (1, 1, math.inf):
+        entries = _spread(_for_each(entries.select("*", F.lit(levels)), folder, _LISTING, walk))
+    return entries
 
 
 def write_files(files: DataFrame, folder: Location) -> tuple[int, int]:
     """Write each ``content`` to its ``file_path``. Returns the number of files and of bytes."""
 
-    def write(tree: _Tree, path: str, content: bytes) -> Iterator[Record]:
+    def write(tree: FileTree, path: str, content: bytes) -> Iterator[Record]:
         with tree.create(path) as stream:
             stream.write(content)
         yield path, len(content)
@@ -115,9 +68,9 @@ def write_files(files: DataFrame, folder: Location) -> tuple[int, int]:
 
 def copy_files(source: Location, target: Location) -> tuple[int, int]:
     """Copy a tree of files of any size. Returns the number of files and of bytes."""
-    origin = _Tree(source.uri)
+    origin = FileTree(source)
 
-    def copy(tree: _Tree, path: str, size: int) -> Iterator[Record]:
+    def copy(tree: FileTree, path: str, size: int) -> Iterator[Record]:
         with origin.open(path) as incoming, tree.create(path) as outgoing:
             shutil.copyfileobj(incoming, outgoing, _CHUNK_BYTES)
         yield path, size
@@ -128,7 +81,7 @@ def copy_files(source: Location, target: Location) -> tuple[int, int]:
 def file_digests(folder: Location) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``sha256`` of every file below a folder."""
 
-    def digest(tree: _Tree, path: str, size: int) -> Iterator[Record]:
+    def digest(tree: FileTree, path: str, size: int) -> Iterator[Record]:
         sha256 = hashlib.sha256()
         with tree.open(path) as stream:
             while chunk := stream.read(min(size + 1, _CHUNK_BYTES)):
@@ -138,25 +91,37 @@ def file_digests(folder: Location) -> DataFrame:
     return _for_each(list_files(folder), folder, _DIGESTS, digest)
 
 
-def first_lines(files: DataFrame, folder: Location) -> DataFrame:
-    """Each ``file_path`` with its first non-blank ``line`` and ``next_line``, if ``wanted``."""
+def first_lines(files: DataFrame, folder: Location, max_length: int) -> DataFrame:
+    """Each ``file_path`` with its first non-blank ``line``, if ``wanted``.
+
+    A line of ``max_length`` characters or more comes back empty, so a file without line ends is
+    never read into memory.
+    """
 
-    def first(tree: _Tree, path: str, wanted: bool) -> Iterator[Record]:
-        lines = tree.lines(path) if wanted else iter(())
-        yield path, next(lines, None), next(lines, None)
+    def first(tree: FileTree, path: str, wanted: bool) -> Iterator[Record]:
+        line = next(_lines(tree, path, max_length + 1), None) if wanted else None
+        yield path, "" if line and len(line) >= max_length else line
 
-    return _for_each(files.select("file_path", "wanted"), folder, _OPENINGS, first)
+    return _for_each(files.select("file_path", "wanted"), folder, _LINES, first)
 
 
 def further_lines(files: DataFrame, folder: Location) -> DataFrame:
     """Each ``file_path`` with every non-blank ``line`` after its first."""
 
-    def further(tree: _Tree, path: str) -> Iterator[Record]:
-        return ((path, line) for line in islice(tree.lines(path), 1, None))
+    def further(tree: FileTree, path: str) -> Iterator[Record]:
+        return ((path, line) for line in islice(_lines(tree, path), 1, None))
 
     return _for_each(_spread(files.select("file_path")), folder, _LINES, further)
 
 
+def _lines(tree: FileTree, path: str, limit: int = -1) -> Iterator[str]:
+    """The non-blank lines of a UTF-8 file, without their LF or CRLF."""
+    with io.TextIOWrapper(tree.open(path), "utf-8-sig", "replace", newline="\n") as text:
+        while line := text.readline(limit):
+            if line.strip(_BLANK_CHARACTERS):
+                yield line.removesuffix("\n").removesuffix("\r")
+
+
 def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
 
@@ -164,7 +129,7 @@ def _spread(files: DataFrame) -> DataFrame:
 def _store(
     files: DataFrame, folder: Location, store: Callable[..., Iterable[Record]]
 ) -> tuple[int, int]:
-    (folder / _DRAFTS).make_folder()
+    folder.make_folder()
     stored = _for_each(files, folder, _LISTING, store)
     count, size = stored.agg(F.count("*"), F.sum("size_bytes")).first()
     return count, size or 0
@@ -174,11 +139,10 @@ def _for_each(
     rows: DataFrame, folder: Location, schema: StructType, visit: Callable[..., Iterable[Record]]
 ) -> DataFrame:
     """The records that ``visit(tree, *row)`` yields for each row."""
-    uri = folder.uri
+    tree = FileTree(folder)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = _Tree(uri)
         records = (
             record
             for batch in batches

@@ -9,6 +9,9 @@ from farelake.operators.deliveries import current_deliveries, delivered_rows
 from farelake.quality.files import source_file_audit
 from farelake.schema import TRIP_COLUMNS
 from farelake.sources import bronze
+from farelake.sources.csv_lines import read_csv, write_csv
+from farelake.sources.file_tree import FileTree
+from farelake.sources.locations import Location
 from farelake.sources.tables import read_table
 from tests.awkward_tables import NOTES
 from tests.builders import HEADER, bronze_frame, csv_line, data_files, delivery, frame, raw_trip
@@ -103,16 +106,56 @@ def test_random_files_give_back_the_fields_they_were_made_of(spark, tmp_path):
     assert dict(tuples(source_file_audit(deliveries), "file_path", "short_lines")) == short
 
 
-def test_one_large_file_is_read_by_many_tasks(spark, configure, tmp_path):
+@pytest.mark.parametrize("read", [read_csv, lambda *place: bronze.scan_bronze(*place).rows])
+def test_one_large_file_is_read_by_many_tasks_that_lose_no_mark(spark, configure, tmp_path, read):
     configure("spark.sql.files.maxPartitionBytes", 4_096)
-    lines = [csv_line(cab_id=str(cab)) for cab in range(300)]
-    land(spark, tmp_path, {"large.csv": "\r\n".join([HEADER, *lines])})
-    rows = bronze.scan_bronze(spark, str(tmp_path)).rows
-    found = tuples(rows.selectExpr("int(cab_id)", "driver_note", "spark_partition_id()"))
-    assert [row[:2] for row in found] == [(cab, None) for cab in range(300)]
+    lines = [csv_line(vendorid="\ufeff1", cab_id=str(cab)) for cab in range(300)]
+    land(spark, tmp_path, {"large.csv": f"{HEADER}\n" + "\r\n".join(lines)})
+    columns = ["int(cab_id)", "vendorid", "driver_note", "spark_partition_id()"]
+    found = tuples(read(spark, str(tmp_path)).selectExpr(*columns))
+    assert [row[:3] for row in found] == [(cab, "\ufeff1", None) for cab in range(300)]
     assert len({task for *_, task in found}) > 5
 
 
+def test_very_wide_lines_are_cut_and_fail_no_scan(spark, tmp_path):
+    texts = {
+        "wide.csv": f"{HEADER}\n{csv_line()}{',x' * 100_000}\n{csv_line()}" + ',"x"' * 100_000,
+        "bare-cr.csv": "\r".join([HEADER, *[csv_line()] * 1_000]),
+        "one-line.csv": "x," * 3_000_000,
+    }
+    land(spark, tmp_path, texts)
+    deliveries = frame(spark, "source_files", [delivery(0, *file) for file in texts.items()])
+    kinds = bronze.scan_bronze, bronze.scan_bronze_by_header
+    scans = [scan(spark, str(tmp_path)) for scan in kinds]
+    for rows in (*(scan.rows for scan in scans), delivered_rows(deliveries)):
+        assert tuples(rows, "file_path", "cab_id", "driver_note") == [("wide.csv", "7", None)] * 2
+    assert [scan.files_left_out for scan in scans] == [2, 2]
+
+
+def test_a_path_that_is_also_a_folder_fails_the_run(spark, tmp_path):
+    with pytest.raises(Exception, match="(?i)directory|exists"):
+        land(spark, tmp_path, {"a": "text", "a/b.csv": "text"})
+
+
+def test_files_are_reached_through_the_mount_table_of_the_session(spark, tmp_path):
+    link = "fs.viewfs.mounttable.lake.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    land(spark, "viewfs://lake/data/bronze", {"a [1].csv": f"{HEADER}\n{csv_line()}"})
+    rows = bronze.scan_bronze(spark, "viewfs://lake/data/bronze").rows
+    assert tuples(rows, "file_path", "cab_id") == [("a [1].csv", "7")]
+
+
+def test_tasks_get_the_object_store_settings_of_the_session(spark, configure):
+    # The address and the keys are made up.
+    settings = {"access.key": "general", "bucket.lake.access.key": "own", "secret.key": "made-up"}
+    settings |= {"endpoint": "store.example.org", "connection.timeout": "60000"}
+    for name, value in settings.items():
+        configure(f"fs.s3a.{name}", value)
+    options = FileTree(Location(spark, "s3a://lake/bronze")).options
+    assert (options["access_key"], options["secret_key"]) == ("own", "made-up")
+    assert (options["endpoint_override"], options["request_timeout"]) == ("store.example.org", 60)
+
+
 def test_spreading_the_lines_of_long_texts_changes_no_row(spark, awkward_dir):
     current = current_deliveries(read_table(spark, awkward_dir, "source_files"))
     assert_same_table(delivered_rows(current, long_text_bytes=600), delivered_rows(current))
@@ -122,7 +165,7 @@ def test_text_rows_survive_a_round_trip_through_csv(spark, tmp_path):
     noted = [raw_trip(driver_note=note, vendorid=note) for note in [*NOTES, None] if note != ""]
     all_null = raw_trip(**dict.fromkeys(TRIP_COLUMNS))
     rows = bronze_frame(spark, *noted, all_null).select(*TRIP_COLUMNS)
-    bronze.write_csv(rows, str(tmp_path / "csv"))
-    assert_same_table(bronze.read_csv(spark, str(tmp_path / "csv")), rows)
+    write_csv(rows, str(tmp_path / "csv"))
+    assert_same_table(read_csv(spark, str(tmp_path / "csv")), rows)
     with pytest.raises(Exception, match="FAILED_READ_FILE|header"):
-        bronze.read_csv(spark, str(tmp_path / "csv"), TRIP_COLUMNS[::-1]).collect()
+        read_csv(spark, str(tmp_path / "csv"), TRIP_COLUMNS[::-1]).collect()

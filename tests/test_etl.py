@@ -9,6 +9,7 @@ import pytest
 
 from farelake.cli import main
 from farelake.plans.etl import Etl
+from farelake.plans.silver import NoUsableFilesError
 from farelake.registry import QUERIES
 from farelake.schema import TRIP_COLUMNS
 from farelake.settings import SettingsError, load_settings
@@ -39,7 +40,7 @@ def etl(spark, source, serving, tmp_path):
 
 
 def test_a_resumed_run_leaves_finished_stages_untouched(etl):
-    with stopping(JdbcTable, "row_count"):
+    with stopping(JdbcTable, "query"):
         etl.run()
     assert list(etl.finished_stages()) == ["bronze", "silver"]
     stored = data_files(etl.bronze_path), data_files(etl.silver_path)
@@ -77,6 +78,28 @@ def test_other_headers_can_be_declared_or_matched_by_name(etl):
     assert replace(untracked, match_by_name=True).run()["serving"] == {"rows_loaded": 4}
 
 
+def test_a_feed_is_loaded_with_the_columns_of_its_own_headers(spark, etl, source):
+    further = " Wheel.Count ,file_path,copies,year,,copies"
+    (source / "new.csv").write_text(f"{further},{HEADER}\n4,p,c,1999,x,later,{csv_line()},extra\n")
+    assert replace(etl, own_columns=True).run()["serving"] == {"rows_loaded": 5}
+    stored = spark.read.parquet(etl.silver_path)
+    assert stored.columns[:26] == [*TRIP_COLUMNS, "copies", "file_path", "wheel.count"]
+    new = tuples(stored.where("copies IS NOT NULL"), "copies", "file_path", "`wheel.count`", "year")
+    assert new == [("c", "p", "4", 2015)]
+
+
+def test_a_changed_header_fails_and_leaves_silver_and_the_database_alone(etl):
+    untracked = replace(etl, progress_path=None)
+    changed = replace(untracked, columns=TRIP_COLUMNS[::-1])
+    assert changed.run()["serving"] == {"rows_loaded": 0}
+    untracked.run()
+    stored = data_files(etl.silver_path)
+    with pytest.raises(NoUsableFilesError):
+        changed.run()
+    assert (data_files(etl.silver_path), etl.serving.read().count()) == (stored, 3)
+    assert replace(changed, allow_empty=True).run_stage("silver")["rows_out"] == 0
+
+
 @pytest.fixture
 def settings_file(source, tmp_path):
     # The secret is made up for the test.
@@ -96,7 +119,7 @@ def settings_file(source, tmp_path):
     return tmp_path / "settings.toml"
 
 
-def test_every_job_runs_from_the_command_line(spark, settings_file, source, capsys):
+def test_every_job_runs_from_the_command_line(spark, settings_file, source, capsys, monkeypatch):
     def run(command, *options):
         main([command, str(settings_file), *options])
         return json.loads(capsys.readouterr().out)
@@ -111,6 +134,9 @@ def test_every_job_runs_from_the_command_line(spark, settings_file, source, caps
     assert run("backfill", "2015", "1") == {"rows": 3}
     assert run("compact") == {"months": []}
     assert run("summarize") == {"days": 2}
+    with pytest.raises(RuntimeError, match="spark.sql.catalogImplementation"):
+        run("register")
+    monkeypatch.setattr("farelake.cli.require_lasting_catalog", lambda spark: None)
     assert [spark.table(name).count() for name in run("register")] == [4, 2]
 
 

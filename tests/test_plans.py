@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from itertools import pairwise
 
 import pytest
 
@@ -53,6 +54,20 @@ def test_cleaning_compiles_to_short_methods(spark, configure, sample_dir, tmp_pa
         assert max(map(int, sizes)) < JIT_LIMIT_BYTES
 
 
+@pytest.mark.parametrize("name", ["bronze_scan", "bronze_scan_by_header"])
+def test_a_scan_shuffles_no_line_even_without_broadcasts(spark, configure, sample_dir, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert shuffles(QUERIES[name](spark, sample_dir)) == 0
+
+
+@pytest.mark.parametrize("name", ["duplicate_rows_report", "conflicting_resends"])
+def test_duplicate_checks_merge_copies_before_every_shuffle(spark, configure, sample_dir, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    operators = re.findall(r"\+- (\w+)", explained(QUERIES[name](spark, sample_dir)))
+    below_shuffles = [below for above, below in pairwise(operators) if above == "Exchange"]
+    assert below_shuffles and all(operator.endswith("Aggregate") for operator in below_shuffles)
+
+
 def test_reads_of_silver_skip_other_months_and_days(spark, sample_dir, silver):
     build_silver(read_table(spark, sample_dir, "bronze_trips"), silver)
     month = explained(silver.read_period(2015, 1), "formatted")
