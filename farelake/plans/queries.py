@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions import utc
+from farelake.functions.parsing import identifier
+from farelake.functions.trips import is_valid
 from farelake.operators import deliveries, summaries
 from farelake.operators.cleaning import clean
 from farelake.operators.corrections import trip_versions, versions_in_force
 from farelake.operators.enrichment import enrich
 from farelake.plans import compaction, corrections, drills, gold, serving, silver
 from farelake.plans.etl import Etl
-from farelake.schema import PERIOD_COLUMNS, TRIP_COLUMNS
+from farelake.plans.redelivery import RedeliverySync
+from farelake.plans.star import StarSchema
+from farelake.schema import CAST_TYPES, DERIVED_COLUMNS, DROPOFF, PERIOD_COLUMNS, TRIP_COLUMNS
 from farelake.sources import bronze, catalog
+from farelake.sources.csv_lines import read_csv, write_csv
 from farelake.sources.parquet import ParquetTable
 from farelake.sources.scratch import materialize, new_folder
 from farelake.sources.serving_database import new_serving_table
 from farelake.sources.silver import SilverTable, VersionedSilver, cluster_by_pickup
-from farelake.sources.tables import read_table
+from farelake.sources.tables import read_table, read_valid_trips
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +56,38 @@ def bronze_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_silver(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Silver, built from the Bronze rows in CSV files."""
     csv_path = new_folder(spark, "bronze")
-    bronze.write_csv(_received(spark, data_dir).select(*TRIP_COLUMNS), csv_path)
+    write_csv(_received(spark, data_dir).select(*TRIP_COLUMNS), csv_path)
     table = _new_silver(spark)
-    silver.build_silver(bronze.read_csv(spark, csv_path), table, strict=strict)
+    silver.build_silver(read_csv(spark, csv_path), table, strict=strict)
     return table.read()
 
 
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with every column that the files' headers name, its text columns listed in one."""
+    scan = bronze.scan_bronze_with_own_columns(spark, _landed_files(spark, data_dir))
+    table = _new_silver(spark)
+    silver.refuse_to_empty(table, scan)
+    silver.build_silver(scan.rows, table)
+
+    stored, fixed = table.read(), [*CAST_TYPES, *DERIVED_COLUMNS]
+    texts = [
+        F.concat(F.lit(f"{name}="), identifier(name))
+        for name in sorted(set(stored.columns) - set(fixed))
+    ]
+    listed = F.nullif(F.concat_ws(";", *texts), F.lit(""))
+    return stored.select(*fixed, listed.alias("text_columns"))
+
+
+def silver_redelivery_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that redelivered files have kept in Silver, added to it or withdrawn from it."""
+    delivered = read_table(spark, data_dir, "source_files")
+    folder = new_folder(spark, "sync")
+    sync = RedeliverySync(f"{folder}/bronze", _new_silver(spark), f"{folder}/state")
+    sync.run(deliveries.earliest_deliveries(delivered), number=1)
+    sync.run(deliveries.redeliveries(delivered), number=2)
+    return sync.changes_since(run_number=1)
+
+
 def silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trip history in the Silver layout, and count what each month's folder holds."""
     return summaries.period_counts(_stored_history(spark, data_dir).read())
@@ -86,11 +117,18 @@ def zone_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid trips as stored facts, each described through its date, zones and codes."""
+    star = StarSchema(spark, new_folder(spark, "star"))
+    zones, labels = (read_table(spark, data_dir, name) for name in ("zones", "code_labels"))
+    star.build(read_valid_trips(spark, data_dir), zones, labels)
+    return star.described_trips()
+
+
 def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register Silver and Gold in a catalog database, and count their months by table name."""
     trips = _stored_silver(_received(spark, data_dir))
-    database = f"farelake_{uuid.uuid4().hex[:12]}"
-    catalog.create_database(spark, database, new_folder(spark, "catalog"))
+    database = _new_database(spark)
     trips_name = catalog.register_table(trips, database, "silver_trips")
     days_name = catalog.register_table(_stored_gold(trips), database, "daily_trip_summary")
 
@@ -121,6 +159,14 @@ def publish_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(table.key_ranges(stored.read(), "trip_id"))
 
 
+def serving_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the monthly counts of the database copy, taken inside it, depart from Silver's."""
+    extract = read_table(spark, data_dir, "serving_extract")
+    table = new_serving_table(spark)
+    table.overwrite(extract.withColumn("is_valid", is_valid().eqNullSafe(True)))
+    return serving.compare_with_silver(table, _stored_history(spark, data_dir))
+
+
 def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database copy of the trip history, after the corrections were applied in place."""
     history = read_table(spark, data_dir, "trip_history")
@@ -148,7 +194,8 @@ def silver_safe_replace(
     """What readers find in Silver after a rebuild was stopped, and after it was repeated."""
     versions = VersionedSilver(spark, new_folder(spark, "silver"))
     silver.rebuild_safely(_received(spark, data_dir, until=old_until), versions)
-    return drills.stop_and_repeat_rebuild(_received(spark, data_dir), versions)
+    name = versions.register(_new_database(spark), "silver_trips")
+    return drills.stop_and_repeat_rebuild(_received(spark, data_dir), versions, name)
 
 
 def silver_incremental_load(
@@ -230,9 +277,10 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary_as_of(
     spark: SparkSession, data_dir: str, known_on: dt.date = dt.date(2015, 3, 1)
 ) -> DataFrame:
-    """The daily summary with only the corrections made up to a date, to reproduce a past report."""
-    trips = versions_in_force(trip_version_history(spark, data_dir), utc.midnight(known_on))
-    return summaries.daily_trip_summary(enrich(trips))
+    """The daily summary as it stood when a date began, without later trips and corrections."""
+    instant = utc.midnight(known_on)
+    trips = versions_in_force(trip_version_history(spark, data_dir), instant)
+    return summaries.daily_trip_summary(enrich(trips.where(F.col(DROPOFF) <= instant)))
 
 
 def _received(
@@ -254,6 +302,12 @@ def _landed_files(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _new_database(spark: SparkSession) -> str:
+    database = f"farelake_{uuid.uuid4().hex[:12]}"
+    catalog.create_database(spark, database, new_folder(spark, "catalog"))
+    return database
+
+
 def _new_silver(spark: SparkSession) -> SilverTable:
     return SilverTable(spark, new_folder(spark, "silver"))
 

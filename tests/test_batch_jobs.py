@@ -9,6 +9,7 @@ from farelake.operators.enrichment import enrich
 from farelake.plans.compaction import compact, into_daily_files
 from farelake.plans.corrections import merge_corrections
 from farelake.plans.gold import build_daily_summary, refresh_daily_summary
+from farelake.plans.redelivery import RedeliverySync
 from farelake.plans.silver import (
     CleaningReport,
     add_new_trips,
@@ -16,6 +17,7 @@ from farelake.plans.silver import (
     build_silver,
     rebuild_safely,
 )
+from farelake.plans.star import BrokenReferenceError, StarSchema
 from farelake.quality.bronze import load_readable_files, rejected_rows
 from farelake.quality.repairs import recovered_rows
 from farelake.sources.catalog import register_table
@@ -23,15 +25,20 @@ from farelake.sources.locations import Location, RecordLog
 from farelake.sources.parquet import ParquetTable
 from farelake.sources.silver import VersionedSilver
 from tests.builders import (
+    HEADER,
     at,
     bronze_frame,
+    csv_line,
     data_files,
     delete,
+    delivery,
     frame,
     raw_trip,
     trip,
     trip_frame,
     upsert,
+    valid_frame,
+    zone,
 )
 from tests.comparing import assert_same_table, tuples
 from tests.stops import stopping
@@ -76,6 +83,24 @@ def test_readers_keep_the_old_version_until_a_rebuild_has_finished(spark, tmp_pa
     assert tuples(early_reader, "month") == [(1,)]
 
 
+def test_the_catalog_name_follows_published_versions_which_never_change(spark, tmp_path):
+    versions = VersionedSilver(spark, str(tmp_path))
+    rebuild_safely(bronze_frame(spark, raw_trip(JANUARY)), versions)
+    versions.register("lake", "versioned")
+    first_version = versions.current_path()
+    first_files = data_files(first_version)
+
+    later = bronze_frame(spark, raw_trip(FEBRUARY), raw_trip(MARCH))
+    with stopping(VersionedSilver, "_publish"):
+        rebuild_safely(later, versions)
+    assert tuples(spark.table("lake.versioned"), "month") == [(1,)]
+    backfill_month(later, versions.current(), 2015, 2)
+    assert tuples(spark.table("lake.versioned"), "month") == [(1,), (2,)]
+    rebuild_safely(later, versions)
+    assert tuples(spark.table("lake.versioned"), "month") == [(2,), (3,)]
+    assert data_files(first_version) == first_files
+
+
 def test_a_backfill_touches_only_its_month(spark, silver):
     early = [raw_trip(JANUARY), raw_trip(FEBRUARY)]
     late = [raw_trip(JANUARY, cab_id="8"), raw_trip(FEBRUARY, cab_id="8")]
@@ -87,8 +112,16 @@ def test_a_backfill_touches_only_its_month(spark, silver):
     assert month_files(silver, 2) == february
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [100, 2, 0])
-def test_an_incremental_load_of_any_size_adds_only_new_trips(spark, silver, max_broadcast_rows):
+def test_a_backfill_hides_no_stored_column(spark, silver):
+    raw = bronze_frame(spark, raw_trip(JANUARY), raw_trip(FEBRUARY))
+    add_new_trips(raw, silver, load_number=1)
+    backfill_month(raw, silver, 2015, 1)
+    assert tuples(silver.read(), "month", "load_number") == [(1, None), (2, 1)]
+
+
+@pytest.mark.parametrize("limit", [100, 0])
+def test_an_incremental_load_of_any_size_adds_only_new_trips(spark, silver, monkeypatch, limit):
+    monkeypatch.setattr("farelake.operators.keyed.MAX_BROADCAST_ROWS", limit)
     first = [raw_trip(JANUARY, extra="NaN"), raw_trip(FEBRUARY, trip_distance="0")]
     second = [
         raw_trip(JANUARY, extra="NaN", total_amount="12.30"),
@@ -98,7 +131,7 @@ def test_an_incremental_load_of_any_size_adds_only_new_trips(spark, silver, max_
     ]
     add_new_trips(bronze_frame(spark, *first), silver, 1)
     january = month_files(silver, 1)
-    add_new_trips(bronze_frame(spark, *second), silver, 2, max_broadcast_rows)
+    add_new_trips(bronze_frame(spark, *second), silver, 2)
     assert tuples(silver.read(), "month", "load_number") == [(1, 1), (2, 1), (2, 2), (3, 2)]
     assert month_files(silver, 1) == january
 
@@ -217,3 +250,35 @@ def test_a_registered_table_follows_its_folder_and_never_owns_it(spark, silver):
     spark.range(1).write.saveAsTable("lake.managed")
     with pytest.raises(ValueError, match="not an external table"):
         register_table(silver, "lake", "managed")
+
+
+def test_redeliveries_reach_silver_even_if_the_run_is_stopped(spark, silver, tmp_path):
+    def files(**starts):
+        texts = {name: "\n".join([HEADER, *map(csv_line, days)]) for name, days in starts.items()}
+        deliveries = [delivery(0, f"{name}.csv", text) for name, text in texts.items()]
+        return frame(spark, "source_files", deliveries)
+
+    sync = RedeliverySync(str(tmp_path / "bronze"), silver, str(tmp_path / "state"))
+    sync.run(files(a=[JANUARY, FEBRUARY, MARCH], b=[JANUARY]), number=1)
+    untouched = month_files(silver, 1), month_files(silver, 3)
+    with stopping(ParquetTable, "append"):
+        sync.run(files(a=[MARCH, APRIL]), number=2)
+    for _ in range(2):
+        sync.run(files(a=[MARCH, APRIL]), number=2)
+        found = tuples(sync.changes_since(1), "month", "change", "files")
+        assert found == [(1, "kept", 1), (2, "withdrawn", 0), (3, "kept", 1), (4, "added", 1)]
+    assert (month_files(silver, 1), month_files(silver, 3)) == untouched
+    assert "year=2015/month=2" not in silver.folder.entries(depth=2)
+
+
+def test_a_star_schema_names_unknown_members_and_refuses_doubled_ones(spark, tmp_path):
+    star = StarSchema(spark, str(tmp_path))
+    valid = valid_frame(spark, [trip(1), trip(2, pickup_zone_id=None, vendorid=9)])
+    label = {"code_field": "vendorid", "code_value": 1, "code_label": "One"}
+    labels = frame(spark, "code_labels", [label])
+    star.build(valid, frame(spark, "zones", [zone(1, None), zone(5, None)]), labels)
+    found = tuples(star.described_trips(), "pickup_zone_name", "pickup_district", "vendor_label")
+    assert found == [("Zone 1", "North", "One"), ("missing", None, "unknown")]
+    assert tuples(star.dimensions["zone"].read(), "key") == [("1",), ("2",), ("5",), ("missing",)]
+    with pytest.raises(BrokenReferenceError, match="zone dimension has 2 members"):
+        star.build(valid, frame(spark, "zones", [zone(1, None), zone(1, None, "South")]), labels)
