@@ -55,7 +55,7 @@ def test_equal_digests_are_no_match_without_equal_bytes(spark, tmp_path, monkeyp
     with pytest.raises(Exception, match="the same digest"):
         index.add(documents(spark, [(8, "cedar"), (9, "cherry")]))
     index.add(documents(spark, [(3, "apricot"), (4, "berry")]))
-    assert sorted(row[:2] for row in index.decisions().collect()) == [(1, 1), (2, 2), (3, 3), (4, 2)]
+    assert dict(row[:2] for row in index.decisions().collect()) == {1: 1, 2: 2, 3: 3, 4: 2}
 
 
 def test_odd_rows(spark):

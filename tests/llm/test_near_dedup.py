@@ -76,7 +76,8 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     settings = NearDedupSettings(shingles_per_block=15_000)
     found = find_near_copies(documents(spark, enumerate(texts)), settings).collect()
     assert sorted(row[:4] for row in found) == [
-        (number, leader, sizes[leader], leader == number) for number, leader in sorted(leaders.items())
+        (number, leader, sizes[leader], leader == number)
+        for number, leader in sorted(leaders.items())
     ]
 
 

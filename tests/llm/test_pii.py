@@ -9,15 +9,15 @@ from farelake.llm.pii import find_personal_data, redact
 from tests.llm.samples import documents, prose, table
 
 
-def passes_luhn(digits):
+def is_card_number(digits):
     doubled = [sum(divmod(int(digit) * 2, 10)) for digit in digits[-2::-2]]
-    return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
+    return 14 <= len(digits) <= 19 and (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
 PLAIN_FORMS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, digits: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 13 < len(digits) < 20 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda value, digits: is_card_number(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value, digits: 10 <= len(digits) <= 15),
 }
 
@@ -34,7 +34,7 @@ def plain_spans(text):
 
 def test_spans_by_form_equal_those_of_plain_patterns(spark):
     parts = ["a@b.c", "@", ".", "-", " ", "+", "1", "0", "255", "256", "007", "1.2.3.4", "(", ")"]
-    parts += ["4111 1111 1111 1111", "00000000000000", "+1 555 010 9999", "é", "😀", "x_", "\n", "%"]
+    parts += ["4111 1111 1111 1111", "00000000000000", "+1 555 010 9999", "x_", *"é😀\n%"]
     generator = random.Random(1)
     texts = ["".join(generator.choices(parts, k=generator.randrange(30))) for _ in range(1_500)]
     texts += [None, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "4111 1111 1111 1112"]
@@ -84,7 +84,8 @@ def test_patterns_from_seeds_find_identifiers_and_then_further_patterns(spark, c
 def test_seeds_of_a_new_kind_and_redaction(spark):
     texts = [f"{prose(number, 2)} passport no: ZX{number:06d}." for number in range(10)]
     texts += ["mail 10.0.0.1@example.org or 10.0.0.2", "clean", None]
-    seeds = table(spark, [("passport", f"zx{n:06d}") for n in range(9)], "kind string, value string")
+    known = [("passport", f"zx{number:06d}") for number in range(9)]
+    seeds = table(spark, known, "kind string, value string")
     corpus = documents(spark, enumerate(texts))
     redacted = redact(corpus, find_personal_data(corpus, seeds))
     assert redacted.columns == corpus.columns

@@ -23,13 +23,15 @@ def test_only_the_first_of_equal_lines_stays(spark):
         assert result[number].text == "\n".join(new_lines)
         for span in reversed(result[number].removed):
             cut = text[span.start : span.end]
-            assert (span.words, span.source_id) == (len(cut.split()), seen[cut.strip().split("\n")[0]])
+            assert span.words == len(cut.split())
+            assert span.source_id == seen[cut.strip().split("\n")[0]]
             text = text[: span.start] + text[span.end :]
         assert text == result[number].text
 
 
 def test_units_are_normalised_and_offsets_are_those_of_the_original(spark):
-    rows = [(1, "Yes.\nthe ﬁve big Straße signs"), (2, "😀 new\r\n THE five\tBIG strasse signs \nok\nYes.")]
+    rows = [(1, "Yes.\nthe ﬁve big Straße signs")]
+    rows += [(2, "😀 new\r\n THE five\tBIG strasse signs \nok\nYes.")]
     result = cleaned(spark, rows)
     assert result[1].removed == []
     assert result[2].text == "😀 new\r\n ok\nYes."

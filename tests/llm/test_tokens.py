@@ -76,7 +76,8 @@ def test_any_id_is_read_without_decoding_others(widths, count):
 
 def test_small_ids_take_little_room():
     stream = io.BytesIO()
-    write_shard(stream, pa.array([9]), np.array([10_000]), np.r_[[7] * 9_999, 50_000].astype(ID_TYPE))
+    ids = np.array([7] * 9_999 + [50_000], ID_TYPE)
+    write_shard(stream, pa.array([9]), np.array([10_000]), ids)
     assert len(stream.getvalue()) < 1.2 * 10_000
 
 
