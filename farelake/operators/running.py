@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.operators.keyed import broadcast_if_small, join_null_safe
-from farelake.schema import BIGINT, INT, schema_of
-from farelake.sources.scratch import Materialized, materialize, small_table
+from farelake.sources.scratch import Materialized, materialize
 
 MIN_SLICE_ROWS = 50_000
 _MAX_SLICES = 100_000
@@ -101,7 +100,7 @@ def with_total_before(
     """Add the sum of a whole-number ``value`` over all rows that come earlier in ``order``.
 
     The rows are sorted into ranges, each range is summed by one task, and only one total per range
-    is collected and broadcast. Rows that tie in ``order`` follow each other in any order.
+    is collected. Rows that tie in ``order`` follow each other in any order.
     """
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     earlier = (
@@ -109,14 +108,11 @@ def with_total_before(
     )
     summed = ranged.withColumn(name, F.zeroifnull(F.sum(value).over(earlier)))
     stored = materialize(summed, "ranges").frame
-    totals = dict(sorted(stored.groupBy("_range").agg(F.zeroifnull(F.sum(value))).collect()))
-    carried = small_table(
-        rows.sparkSession,
-        zip(totals, accumulate(totals.values(), initial=0)),
-        schema_of({"_range": INT, "_carried": BIGINT}),
-    )
-    joined = stored.join(F.broadcast(carried), "_range")
-    return joined.select(*rows.columns, (F.col(name) + F.col("_carried")).alias(name))
+    totals = dict(stored.groupBy("_range").agg(F.zeroifnull(F.sum(value))).collect())
+    in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=0))
+    carried = F.expr(f"array({starts})[_range]")
+    return stored.select(*rows.columns, (F.col(name) + carried).alias(name))
 
 
 def _over(
