@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import document_key, uniform, unused_name, whole_text
-from farelake.operators.keyed import broadcast_if_small, join_null_safe, lookup
+from farelake.operators.keyed import lookup
 from farelake.operators.running import with_total_before
-from farelake.schema import DOUBLE, TEXT, schema_of
-from farelake.sources.scratch import materialize, small_table
+from farelake.sources.scratch import materialize
 
 FAN_IN = 128
 
@@ -108,14 +107,14 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
         raise ValueError("the mix needs weights, and none may be negative")
+    listed = F.lit([float(value) for value in values])
     named = sources.withColumn("source", F.col("origin.source"))
     if isinstance(weights, Mapping):
-        schema = schema_of({"source": TEXT, "weight": DOUBLE})
-        listed = small_table(sources.sparkSession, weights.items(), schema)
-        joined = join_null_safe(named, broadcast_if_small(listed, len(weights)), ["source"], "left")
-        return joined.fillna(0.0, "weight").drop("source")
+        is_own = F.transform(F.lit(list(weights)), lambda name: name.eqNullSafe(F.col("source")))
+        weight = F.get(listed, F.array_position(is_own, True).cast("int") - 1)
+        return named.select(*sources.columns, F.zeroifnull(weight).alias("weight"))
     ranked = with_total_before(named, [F.asc_nulls_last("source")], F.lit(1), "rank")
-    weight = F.lit([float(value) for value in values])[(F.col("rank") % len(values)).cast("int")]
+    weight = listed[(F.col("rank") % len(values)).cast("int")]
     return ranked.select(*sources.columns, weight.alias("weight"))
 
 
