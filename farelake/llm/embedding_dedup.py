@@ -142,7 +142,7 @@ def _fit_index(
     drawn = bounded_sample(nodes.frame, uniform("fingerprint"), settings.sample_size, nodes.rows)
     sample = _index_view(drawn.select("embedding").toArrow()["embedding"], width)
     lists = settings.lists or min(math.isqrt(largest), len(sample) // _SAMPLED_PER_LIST + 1)
-    quantizer = ProductQuantizer.fit(sample, lists, settings.subspace_width)
+    quantizer = ProductQuantizer.fit(sample, lists, settings.subspace_width, _distance(threshold))
     return quantizer, quantizer.probes_needed(sample, threshold, settings.recall)
 
 
@@ -172,7 +172,7 @@ def _search_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float)
 
     queries = _index_view(tile["embedding"], quantizer.width)[probes]
     looked_up = quantizer.squared_distances(queries, tile["list"][0].as_py(), codes[targets])
-    reach = math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[targets] + _SLACK
+    reach = _distance(threshold) + tile["error"].to_numpy()[targets] + _SLACK
     is_close = (looked_up <= np.square(reach)) & (probes[:, None] != targets)
     rows, columns = is_close.any(axis=1), is_close.any(axis=0)
     probes, targets, is_close = probes[rows], targets[columns], is_close[np.ix_(rows, columns)]
@@ -191,6 +191,11 @@ def _search_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float)
     return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
 
+def _distance(cosine: float) -> float:
+    """How far apart two unit vectors with this cosine are."""
+    return math.sqrt(2 - 2 * cosine)
+
+
 def _unit_values(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The components of all vectors in a row, each vector scaled to length 1, and their sizes."""
     values = pc.list_flatten(vectors).to_numpy().astype(np.float64)

@@ -24,9 +24,15 @@ class ProductQuantizer:
     codebooks: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, subspace_width: int) -> ProductQuantizer:
-        """Train on unit vectors whose length is a multiple of ``subspace_width``."""
-        centroids = np.unique(_kmeans(sample, lists), axis=0)
+    def fit(
+        cls, sample: np.ndarray, lists: int, subspace_width: int, spacing: float
+    ) -> ProductQuantizer:
+        """Train on unit vectors whose length is a multiple of ``subspace_width``.
+
+        Centroids keep over ``spacing`` apart. A crowd of near copies would otherwise draw more of
+        them than a vector probes.
+        """
+        centroids = _thinned(_kmeans(sample, lists), spacing)
         residuals = sample - centroids[_nearest(sample, centroids)]
         parts = np.split(residuals, sample.shape[1] // subspace_width, axis=1)
         return cls(centroids, np.stack([_kmeans(part, _CODEWORDS) for part in parts]))
@@ -91,6 +97,13 @@ def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
+def _thinned(centres: np.ndarray, spacing: float) -> np.ndarray:
+    is_kept = np.zeros(len(centres), bool)
+    for number, centre in enumerate(centres):
+        is_kept[number] = (np.linalg.norm(centres[is_kept] - centre, axis=1) > spacing).all()
+    return centres[is_kept]
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     blocks = np.split(points, range(_ROWS_PER_PRODUCT, len(points), _ROWS_PER_PRODUCT))
     return np.concatenate([_offset_distances(block, centres).argmin(axis=1) for block in blocks])

@@ -40,7 +40,7 @@ def test_a_crowd_of_copies_and_a_chain_are_counted_exactly_across_tiles(spark):
     angles = np.arange(8) * 0.3
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 18)))
     vectors = np.vstack([crowd, np.tile(crowd[0], (150, 1)), chain, unit_vectors(random, 200, 20)])
-    settings = IndexSettings(lists=3, recall=1.0, vectors_per_block=64)
+    settings = IndexSettings(vectors_per_block=64)
     found, is_link = search_and_brute_force(spark, vectors, np.zeros(len(vectors), int), settings)
     leaders = least_reachable(range(len(vectors)), np.argwhere(is_link).tolist())
     assert [row.n_links for row in found] == is_link.sum(axis=1).tolist()
@@ -64,7 +64,7 @@ def test_odd_rows(spark):
 
 def test_looked_up_distances_are_within_the_error_of_each_code():
     vectors = unit_vectors(np.random.default_rng(2), 3_000, 32).astype(np.float32)
-    quantizer = ProductQuantizer.fit(vectors, lists=4, subspace_width=8)
+    quantizer = ProductQuantizer.fit(vectors, lists=4, subspace_width=8, spacing=0.1)
     members = vectors[quantizer.nearest_lists(vectors, 1)[:, 0] == 2]
     codes, errors = quantizer.encode(members, np.full(len(members), 2))
     looked_up = np.sqrt(quantizer.squared_distances(vectors[:50], 2, codes))
