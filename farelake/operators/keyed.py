@@ -55,7 +55,8 @@ def lookup(
         F.xxhash64(key).alias("_route"),
         F.struct(*values).alias("_cold"),
     )
-    route = F.when(F.col("_hot").isNull(), F.xxhash64(key)).otherwise(F.xxhash64(key, salt))
+    needs_match = F.col("_hot").isNull() & F.col(key).isNotNull()
+    route = F.when(needs_match, F.xxhash64(key)).otherwise(F.xxhash64(key, salt))
     joined = rows.join(F.broadcast(hot), key, "left").join(
         cold, (route == F.col("_route")) & (F.col(key) == F.col("_cold_key")), "left"
     )

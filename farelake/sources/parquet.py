@@ -34,15 +34,20 @@ class ParquetTable:
     """A Parquet folder, optionally partitioned by whole-number columns.
 
     A change in part may bring further columns, or lack some, but it never hides a stored one.
+    Without ``keeps_own_history``, what this very object wrote is not kept once it replaces it.
     """
 
-    # Whether to keep for rollback even what this very object has written and then replaced.
-    keeps_own_history = True
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        keeps_own_history: bool = True,
+    ) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
         self.partition_by = tuple(partition_by)
+        self._keeps_own_history = keeps_own_history
         self._written: set[str] = set()
 
     @property
@@ -151,7 +156,7 @@ class ParquetTable:
         self.recover()
         staged.file_system.delete(staged.hadoop_path, True)
 
-        if not self.keeps_own_history and replaced <= self._written:
+        if not self._keeps_own_history and replaced <= self._written:
             history = self.folder / f"_replaced/{change_id}"
             history.file_system.delete(history.hadoop_path, True)
         self._written = self._written - replaced | set(incoming)

@@ -27,10 +27,8 @@ _SHARE_TO_FOLD = 0.25
 class BatchTable(ParquetTable):
     """A table with one partition per ``batch``, or per run of merged batches."""
 
-    keeps_own_history = False
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, ["batch"])
+        super().__init__(spark, path, ["batch"], keeps_own_history=False)
 
     def put(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of a batch in place of whatever an earlier attempt at it stored."""
