@@ -6,9 +6,10 @@ threshold. A class is what the links connect. No bucket is capped, yet pairs are
 1. Texts with identical shingles become one node.
 2. Every node is verified against the first node, the *pivot*, of each of its buckets. That settles
    the usual bucket, whose nodes are all alike, at a cost linear in its size.
-3. In the buckets that still span several classes, nodes outside the largest class are verified
-   against all others, in tiles. A tile skips what is connected already, and returns only the links
-   that connect something new.
+3. Some buckets still span several classes, mostly because different texts share a passage. A node
+   leaves them if too many of its shingles are in no other text for it to resemble any.
+4. The remaining nodes outside a bucket's largest class are verified against all others, in tiles.
+   A tile skips what is connected already, and returns only the links that connect something new.
 """
 
 from __future__ import annotations
@@ -111,7 +112,9 @@ def _links(nodes: DataFrame, texts: DataFrame, settings: NearDedupSettings) -> D
 
     to_pivots = verify(_around_pivots(members))
     others = members.where((F.col("node") != F.col("pivot")) & (F.col("size") > 2))
-    return to_pivots.union(verify(_unsettled(with_component(others, to_pivots))))
+    unsettled = materialize(_unsettled(with_component(others, to_pivots)), "unsettled").frame
+    loners = _loners(evidence.frame.join(unsettled, "node", "left_semi"), settings)
+    return to_pivots.union(verify(unsettled.join(loners, "node", "left_anti")))
 
 
 def _around_pivots(members: DataFrame) -> DataFrame:
@@ -150,6 +153,35 @@ def _unsettled(members: DataFrame) -> DataFrame:
     )
 
 
+def _loners(texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Each ``node`` that can resemble none of these texts.
+
+    A similarity never exceeds the share of either text's weight that lies on common shingles.
+    """
+
+    def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in small_slices(batches, "text"):
+            bags = ShingleBags.of(rows["text"], settings.shingle_words)
+            yield pa.record_batch(
+                {
+                    "shingle": bags.hashes.view(np.int64),
+                    "node": np.repeat(rows["node"].to_numpy(), bags.sizes()),
+                    "share": bags.counts / np.repeat(bags.weights(), bags.sizes()),
+                }
+            )
+
+    return (
+        texts.select("node", "text")
+        .mapInArrow(shares, "shingle long, node long, share double")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("share").alias("own"))
+        .where(F.col("texts") == 1)
+        .groupBy("node")
+        .agg(F.sum("own").alias("own"))
+        .where(1 - F.col("own") < settings.threshold - 2 * _ROUNDING)
+    )
+
+
 def _sign(
     batches: Iterable[pa.RecordBatch], settings: NearDedupSettings
 ) -> Iterator[pa.RecordBatch]:
@@ -162,7 +194,7 @@ def _sign(
             {
                 "document": rows["document"],
                 "fingerprint": bags.fingerprints(),
-                "weight": np.add.reduceat(bags.counts, bags.bounds[:-1]) + _WEIGHT_PER_TEXT,
+                "weight": bags.weights() + _WEIGHT_PER_TEXT,
                 "buckets": list_array(buckets.view(np.int64)),
             }
         )

@@ -59,6 +59,10 @@ class ShingleBags:
         """The number of distinct shingles in each text."""
         return np.diff(self.bounds)
 
+    def weights(self) -> np.ndarray:
+        """The number of shingles in each text, repeats included."""
+        return np.add.reduceat(self.counts, self.bounds[:-1])
+
     def fingerprints(self) -> list[bytes]:
         """128 bits for each text, equal where the shingles and their counts are."""
         weighted = self.hashes + mix(self.counts.astype(np.uint64))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from farelake.llm.corpus import keep_chosen
+from farelake.llm.linking import deal_into_tiles
 from farelake.llm.near_dedup import NearDedupSettings, find_near_copies
 from farelake.llm.shingles import ShingleBags
 from tests.llm.samples import documents, least_reachable, prose
@@ -81,6 +82,21 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     ]
 
 
+def test_texts_that_only_share_a_template_reach_no_tile(spark, monkeypatch):
+    dealt = []
+
+    def recording(entries, block_weight):
+        dealt.append(entries.select("node").distinct().count())
+        return deal_into_tiles(entries, block_weight)
+
+    monkeypatch.setattr("farelake.llm.near_dedup.deal_into_tiles", recording)
+    texts = [f"{prose('template', 75)} {prose(number, 25)}" for number in range(3_000)]
+    texts.append(f"{texts[-1]} more")
+    found = find_near_copies(documents(spark, enumerate(texts))).where("NOT kept").collect()
+    assert [row[:2] for row in found] == [(3_000, 2_999)]
+    assert dealt[0] > 2_500 and dealt[1] <= 2
+
+
 def test_odd_rows(spark):
     opening, long_text = prose("opening", 40_000), prose("long", 100_000)
     staying = [(1, None), (4, "Two words"), (6, "two others"), (7, long_text), (None, "own")]
