@@ -22,7 +22,6 @@ _WHOLE_LINES = {
     "quote": "\u0101",
     "escape": "\u0101",
     "charToEscapeQuoteEscaping": "\u0101",
-    "lineSep": "\n",
     "header": "true",
 }
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -33,16 +32,16 @@ _ROWS_PER_EXPORTED_FILE = 1_000_000
 
 
 def read_lines(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], check_header: bool
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], **options: object
 ) -> DataFrame:
     """Each non-blank ``line`` after a file's first, without LF or CRLF, and its ``file_uri``.
 
-    A first line that is not plainly ``columns`` is logged or, with ``check_header``, fails the job.
+    A first line that is not plainly ``columns`` is logged. ``options`` go to Spark's CSV source.
     """
     literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths]
     reader = spark.read.schema(text_schema([",".join(columns)])).options(**_WHOLE_LINES)
     with temporary_setting(spark, _LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism):
-        raw = reader.csv(literal_paths, enforceSchema=not check_header)
+        raw = reader.options(**options).csv(literal_paths)
     without_cr = "substring(bytes, 1, length(bytes) - int(endswith(bytes, x'0D')))"
     return (
         raw.select("_metadata.file_path", F.encode(raw[0], "ISO-8859-1"))
@@ -77,8 +76,8 @@ def read_csv(
         reader = spark.read.schema(text_schema(columns)).options(**csv_text.CSV_DIALECT)
         return reader.csv(path, header=True, enforceSchema=False, multiLine=True)
     restored = _replacing("line", [(spelt, plain) for plain, spelt in reversed(_ESCAPES.items())])
-    lines = read_lines(spark, [path], columns, check_header=True).selectExpr(f"{restored} AS line")
-    return csv_text.split_fields(lines, columns)
+    lines = read_lines(spark, [path], columns, enforceSchema=False)
+    return csv_text.split_fields(lines.selectExpr(f"{restored} AS line"), columns)
 
 
 def _replacing(text_sql: str, replacements: Iterable[tuple[str, str]]) -> str:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from farelake.schema import BIGINT, TEXT, schema_of
 from farelake.sources.file_tree import FileTree
@@ -32,6 +32,7 @@ _BLANK_CHARACTERS = "".join(map(chr, range(ord(" ") + 1)))
 _LISTING = schema_of({"file_path": TEXT, "size_bytes": BIGINT})
 _DIGESTS = schema_of({"file_path": TEXT, "size_bytes": BIGINT, "sha256": TEXT})
 _LINES = schema_of({"file_path": TEXT, "line": TEXT})
+_OPENINGS = schema_of({"file_path": TEXT, "line": TEXT, "has_more": BooleanType()})
 
 Record = tuple[Any, ...]
 
@@ -92,17 +93,18 @@ def file_digests(folder: Location) -> DataFrame:
 
 
 def first_lines(files: DataFrame, folder: Location, max_length: int) -> DataFrame:
-    """Each ``file_path`` with its first non-blank ``line``, if ``wanted``.
+    """Each ``file_path`` with its first non-blank ``line``, if ``wanted``, and ``has_more``.
 
     A line of ``max_length`` characters or more comes back empty, so a file without line ends is
     never read into memory.
     """
 
     def first(tree: FileTree, path: str, wanted: bool) -> Iterator[Record]:
-        line = next(_lines(tree, path, max_length + 1), None) if wanted else None
-        yield path, "" if line and len(line) >= max_length else line
+        lines = _lines(tree, path, max_length + 1) if wanted else iter(())
+        line = next(lines, None)
+        yield path, "" if line and len(line) >= max_length else line, any(islice(lines, 1))
 
-    return _for_each(files.select("file_path", "wanted"), folder, _LINES, first)
+    return _for_each(files.select("file_path", "wanted"), folder, _OPENINGS, first)
 
 
 def further_lines(files: DataFrame, folder: Location) -> DataFrame:
