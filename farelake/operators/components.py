@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.keyed import lookup
 from farelake.sources.scratch import materialize
 
 LINKS_PER_TASK = 500_000
@@ -77,9 +78,11 @@ def _contract(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     return materialize(choices, "components").frame
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(lookup, column, "left")
+def _relabel(pairs: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in one of two columns by their labels. The hub of a star is a hot key."""
+    (other,) = set(pairs.columns) - {column}
+    by_node = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    joined = lookup(pairs, by_node, column, salt=other)
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
