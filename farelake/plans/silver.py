@@ -18,7 +18,7 @@ from farelake.operators.enrichment import enrich
 from farelake.operators.keyed import having_key_in
 from farelake.schema import CRITICAL_COLUMNS, CRITICAL_TYPES, PICKUP, TIMESTAMP, stored_name
 from farelake.sources.bronze import BronzeScan
-from farelake.sources.scratch import Materialized, materialize
+from farelake.sources.scratch import Materialized, materialize, short_lived_tables
 from farelake.sources.silver import SilverTable, VersionedSilver, cluster_by_pickup
 
 log = logging.getLogger(__name__)
@@ -98,6 +98,7 @@ def backfill_month(raw: DataFrame, silver: SilverTable, year: int, month: int) -
     silver.replace_partitions(_as_stored(cluster_by_pickup(trips)), [(year, month)])
 
 
+@short_lived_tables()
 def add_new_trips(
     raw: DataFrame, silver: SilverTable, load_number: int | None = None
 ) -> TouchedDays:
