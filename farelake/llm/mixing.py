@@ -7,13 +7,15 @@ these until one of them is taken in full or not at all. The other carries the re
 
 Duels change neither a source's total nor a document's expected copies. They run along a reduction
 tree, whose nodes have a bounded number of children however large the source is.
+
+A document that is a large part of its source would outlast the small ones, and be left over. So
+such documents duel first, against a pool of all the others, which then share what the pool holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ from farelake.sources.scratch import materialize
 FAN_IN = 128
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# A source has fewer than twenty documents above this share of its words.
+_LARGE_SHARE = 0.05
+_POOL = -1
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -139,33 +144,52 @@ def _with_targets(sources: DataFrame, total_share: float, max_repeats: float) ->
 
 def _round_fractions(units: DataFrame, seed: int, fan_in: int) -> DataFrame:
     """Each ``unit`` whose fraction of a copy is rounded up."""
-    fraction = F.col("due") - F.floor("due")
-    contenders = units.where(fraction > 0).select(
-        *("origin", "unit", "words"),
-        F.col("units").alias("nodes"),
-        F.xxhash64(F.lit(seed), "identity").alias("lot"),
-        (fraction * F.col("words")).alias("mass"),
+    contenders = units.withColumns(
+        {"fraction": F.col("due") - F.floor("due"), "lot": F.xxhash64(F.lit(seed), "identity")}
+    ).where(F.col("fraction") > 0)
+    is_large = F.col("words") > F.col("source_size") * _LARGE_SHARE
+    small = contenders.where(~is_large)
+    pools = small.groupBy("origin", "fraction").agg(
+        F.sum("words").alias("words"), F.lit(_POOL).alias("unit"), F.bit_xor("lot").alias("lot")
     )
-    winners = []
-    for level in count():
-        entry = F.struct("words", "lot", uniform("lot", F.lit(level)).alias("draw"), "unit", "mass")
-        nodes = materialize(
-            contenders.withColumn("nodes", F.ceil(F.col("nodes") / fan_in))
-            .groupBy("origin", "nodes", F.pmod(F.xxhash64(F.lit(level), "lot"), "nodes"))
-            # Long documents duel first, so that the one left over tends to be short.
-            .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
-            .select("origin", "nodes", _tournament(F.col("entries")).alias("outcome")),
-            "duels",
-            widest=F.zeroifnull(F.max("nodes")),
-        )
-        winners.append(nodes.frame.select(F.explode("outcome.winners").alias("unit")))
-        contenders = nodes.frame.select(
-            *("origin", "nodes", "outcome.mass"),
+    mass = F.col("fraction") * F.col("words")
+    first = contenders.where(is_large).select(*pools.columns).union(pools)
+    opening = _run_level(first.withColumns({"mass": mass, "nodes": F.lit(1)}), level=0).frame
+
+    pooled = F.when(F.col("unit") == _POOL, F.col("mass") / F.col("words")).otherwise(
+        F.array_contains("winners", _POOL).cast("double")
+    )
+    fractions = opening.select("origin", pooled.alias("fraction"))
+    holders = lookup(small.drop("fraction"), fractions, "origin", salt="unit").withColumns(
+        {"mass": mass, "nodes": F.col("units")}
+    )
+    levels = [opening]
+    while True:
+        fewer = F.ceil(F.col("nodes") / fan_in)
+        nodes = _run_level(holders.withColumn("nodes", fewer), len(levels))
+        holders = nodes.frame
+        levels.append(holders)
+        if nodes.measures["widest"] <= 1:
+            break
+    left_over = opening.union(holders).where(2 * F.col("mass") >= F.col("words")).select("unit")
+    winners = reduce(DataFrame.union, levels).select(F.explode("winners"))
+    return left_over.union(winners).where(F.col("unit") != _POOL)
+
+
+def _run_level(contenders: DataFrame, level: int) -> Materialized:
+    """Deal each source's contenders to its ``nodes``. Returns their ``winners`` and holders."""
+    entry = F.struct("words", "lot", uniform("lot", F.lit(level)).alias("draw"), "unit", "mass")
+    outcomes = (
+        contenders.groupBy("origin", "nodes", F.pmod(F.xxhash64(F.lit(level), "lot"), "nodes"))
+        # Long documents duel first, so that the one left over tends to be short.
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
+        .select("origin", "nodes", _tournament(F.col("entries")).alias("outcome"))
+        .select(
+            *("origin", "nodes", "outcome.winners", "outcome.mass"),
             *(f"outcome.holder.{name}" for name in ("unit", "words", "lot")),
         )
-        if nodes.measures["widest"] <= 1:
-            last = contenders.where(2 * F.col("mass") >= F.col("words")).select("unit")
-            return reduce(DataFrame.union, winners, last)
+    )
+    return materialize(outcomes, "duels", widest=F.zeroifnull(F.max("nodes")))
 
 
 def _tournament(entries: Column) -> Column:

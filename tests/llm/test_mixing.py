@@ -40,6 +40,15 @@ def test_short_and_long_documents_are_taken_equally_often(spark):
     assert rates == pytest.approx([0.3] * 3, abs=0.035)
 
 
+def test_a_large_document_gets_its_chance_without_upsetting_the_target(spark):
+    sizes = [300] + [10] * 70
+    pairs = [(size, f"source {number}") for number in range(150) for size in sizes]
+    rows = [(number, "w " * size, source) for number, (size, source) in enumerate(pairs)]
+    plan = plan_mix(table(spark, rows, COLUMNS), [1], total_share=0.4).toPandas()
+    assert set(plan.groupby("source").taken.sum()) == {400}
+    assert plan[plan["size"] == 300].copies.mean() == pytest.approx(0.4, abs=0.12)
+
+
 def test_odd_rows(spark):
     taken = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", None), (2, "w " * 200_000, None)]
     others = [(3, None, "x"), (4, " ", "wordless"), (1, "a b", "unlisted")]
