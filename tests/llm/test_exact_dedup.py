@@ -60,7 +60,7 @@ def test_equal_digests_are_no_match_without_equal_bytes(spark, tmp_path, monkeyp
 
 def test_odd_rows(spark):
     long_text = prose("long", 200_000)
-    staying = [(3, " \v\f"), (4, "a b"), (5, "AB"), (9, "ab"), (7, long_text), (None, "own")]
+    staying = [(3, " \v\f"), (4, "a\u00a0b"), (5, "AB"), (9, "ab"), (7, long_text), (None, "own")]
     staying += [(8, long_text + "x"), (8, "shares its id")]
     going = [(1, None), (2, ""), (None, "ab"), (7, long_text), (None, "own")]
     corpus = documents(spark, staying + going)

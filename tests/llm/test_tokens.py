@@ -16,7 +16,8 @@ from farelake.llm.token_store import TokenStore
 from farelake.llm.tokens import ID_TYPE, Encoder, default_tokenizer_path
 from tests.llm.samples import documents, prose, table, token_ids
 
-TRICKY_PARTS = [*" \n\t\r.,'sa1é×÷ß \u0085 　\x00\x1c中😀", "'ll", "  ", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t\r.,'sa1é×÷ß\u00a0\u0085\u2003\u3000\x00\x1c中😀"]
+TRICKY_PARTS += ["'ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=3), max_size=20).map("".join)
 
 
