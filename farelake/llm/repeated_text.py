@@ -132,7 +132,10 @@ def _units_of(text: str, words: list[str], settings: RepeatSettings) -> np.ndarr
     hashes = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint64, len(words))
     openings = mix(hashes[:-1] << np.uint64(32) | hashes[1:])[: len(words) - run + 1]
     choices = np.lib.stride_tricks.sliding_window_view(openings, settings.passage_words - run + 1)
-    anchors = np.unique(choices.argmin(axis=1) + np.arange(len(choices)))
+    # ``argmin`` copies its overlapping windows, so a very long text is taken in blocks.
+    blocks = (choices[at : at + 2**16] for at in range(0, len(choices), 2**16))
+    chosen = np.concatenate([block.argmin(axis=1) for block in blocks])
+    anchors = np.unique(chosen + np.arange(len(choices)))
     return np.concatenate([units, np.column_stack([anchors, anchors + run])])
 
 
