@@ -11,11 +11,13 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.keyed import broadcast_if_small
+from farelake.session import temporary_setting
 from farelake.sources.scratch import materialize
 
 # The type of :func:`document_key`.
@@ -50,6 +52,11 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), whole_text())
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send texts to Python in small batches, as each is held several times outside the heap."""
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with those of the caller."""
     return f"_{uuid.uuid4().hex}"

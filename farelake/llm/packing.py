@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import binary_array, bounds_of, joined_ranges
-from farelake.llm.corpus import document_id, unused_name, whole_text
+from farelake.llm.corpus import document_id, small_arrow_batches, unused_name, whole_text
 from farelake.llm.tokens import SharedTokenizer
 from farelake.operators.running import with_total_before
 from farelake.sources.scratch import materialize
@@ -76,11 +76,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     item, rank = unused_name(), unused_name()
-    stored = materialize(
-        pieces.withColumns({item: F.monotonically_increasing_id(), rank: F.xxhash64("*")}),
-        "pieces",
-        fitting=F.count_if(F.col("length").between(1, capacity)),
-    )
+    numbered = pieces.withColumns({item: F.monotonically_increasing_id(), rank: F.xxhash64("*")})
+    fitting = F.count_if(F.col("length").between(1, capacity))
+    with small_arrow_batches(pieces.sparkSession):
+        stored = materialize(numbered, "pieces", fitting=fitting)
     if stored.measures["fitting"] != stored.rows:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
 
