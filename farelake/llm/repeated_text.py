@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from farelake.llm.arrays import mix, small_slices
 from farelake.llm.corpus import KEY_TYPE, keyed_texts
 from farelake.operators.keyed import lookup
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import materialize, new_folder, short_lived_tables, store
 
 _UNITS = f"document {KEY_TYPE}, digest binary, first_word int, end_word int"
 _SPAN_FIELDS = ("start", "end", "words", "source_id")
@@ -35,6 +35,8 @@ _CLEANED = (
     "doc_id long, text string, "
     "removed array<struct<start: long, end: long, words: long, source_id: long>>"
 )
+# Among a trillion different units, the chance of any collision is below one in 100,000.
+_DIGEST_BYTES = 12
 _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 # Whether ``str.split`` splits at a code point; it does at none above the ideographic space.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
@@ -70,9 +72,17 @@ def remove_repeated_text(
     count as one document, and are all cleaned alike.
     """
     texts = keyed_texts(documents)
-    units = materialize(
-        texts.mapInArrow(lambda batches: _hash_units(batches, settings), _UNITS), "units"
-    ).frame
+    with short_lived_tables():
+        path = new_folder(documents.sparkSession, "repeats")
+        repeats = store(_repeats(texts, settings), path).frame
+    marked = texts.join(repeats, "document", "left").select("document.doc_id", "text", "repeats")
+    return marked.mapInArrow(lambda batches: _cut_repeats(batches, settings.min_words), _CLEANED)
+
+
+def _repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Each ``document`` with the sorted ``repeats``: those of its units that came before."""
+    hashed = texts.mapInArrow(lambda batches: _hash_units(batches, settings), _UNITS)
+    units = materialize(hashed, "units").frame
     place = F.struct("document", "first_word", "end_word")
     repeated = (
         units.groupBy("digest")
@@ -81,14 +91,12 @@ def remove_repeated_text(
     )
     is_elsewhere = F.col("document") != F.col("source.document")
     repeat = F.struct("first_word", "end_word", F.col("source.document.doc_id").alias("source_id"))
-    repeats = (
+    return (
         lookup(units, repeated, "digest", salt="document", uses="uses")
         .where(is_elsewhere | (F.col("first_word") >= F.col("source.end_word")))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
     )
-    marked = texts.join(repeats, "document", "left").select("document.doc_id", "text", "repeats")
-    return marked.mapInArrow(lambda batches: _cut_repeats(batches, settings.min_words), _CLEANED)
 
 
 def _hash_units(
@@ -113,7 +121,8 @@ def _hash_units(
 
 
 def _digest(words: list[str]) -> bytes:
-    return xxhash.xxh3_128_digest(unicodedata.normalize("NFKC", " ".join(words)).encode())
+    normalised = unicodedata.normalize("NFKC", " ".join(words))
+    return xxhash.xxh3_128_digest(normalised.encode())[:_DIGEST_BYTES]
 
 
 def _units_of(text: str, words: list[str], settings: RepeatSettings) -> np.ndarray:
