@@ -86,14 +86,14 @@ def find_near_copies(
 
 def _links(nodes: DataFrame, texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Verified links that connect whatever all links within buckets would."""
-    entries = nodes.select("node", "weight", F.posexplode("buckets").alias("band", "group"))
+    entries = nodes.select("node", "weight", F.posexplode("buckets").alias("band", "bucket"))
     shared = (
-        entries.groupBy("group")
+        entries.groupBy("bucket")
         .agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
     members = materialize(
-        lookup(entries, shared, "group", salt="node", uses="size").dropna(subset="pivot"),
+        lookup(entries, shared, "bucket", salt="node", uses="size").dropna(subset="pivot"),
         "bucket-members",
     ).frame
     suspects = materialize(
@@ -135,9 +135,9 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """The buckets that span several components. Nodes outside the largest one probe all others."""
     members = materialize(members.drop("pivot", "size"), "labelled-members").frame
     mixed = (
-        members.groupBy("group", "component")
+        members.groupBy("bucket", "component")
         .count()
-        .groupBy("group")
+        .groupBy("bucket")
         .agg(
             F.max_by("component", "count").alias("largest"),
             F.sum("count").alias("size"),
@@ -145,9 +145,10 @@ def _unsettled(members: DataFrame) -> DataFrame:
         )
         .where(F.col("components") > 1)
     )
-    described = lookup(members, mixed, "group", salt="node", uses="size").dropna(subset="largest")
+    described = lookup(members, mixed, "bucket", salt="node", uses="size").dropna(subset="largest")
     return described.select(
-        *members.columns,
+        F.col("bucket").alias("group"),
+        *("node", "weight", "band", "component"),
         (F.col("component") != F.col("largest")).alias("is_probe"),
         F.lit(True).alias("is_target"),
     )
