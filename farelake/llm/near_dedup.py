@@ -47,7 +47,7 @@ class NearDedupSettings:
     shingle_words: int = 5
     bands: int = 32
     registers_per_band: int = 6
-    shingles_per_block: int = 250_000
+    shingles_per_block: int = 125_000
 
 
 def find_near_copies(
