@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import list_array, matrix_of, mix, small_slices
-from farelake.llm.corpus import KEY_TYPE, keyed_texts
+from farelake.llm.corpus import KEY_TYPE, keyed_texts, small_arrow_batches
 from farelake.llm.linking import deal_into_tiles, with_classes
 from farelake.llm.shingles import ShingleBags
 from farelake.operators.components import with_component
@@ -61,7 +61,9 @@ def find_near_copies(
     """
     texts = keyed_texts(documents)
     signed = texts.mapInArrow(lambda batches: _sign(batches, settings), _SIGNED)
-    rows = materialize(signed.withColumn("row", F.monotonically_increasing_id()), "signed").frame
+    numbered = signed.withColumn("row", F.monotonically_increasing_id())
+    with small_arrow_batches(documents.sparkSession):
+        rows = materialize(numbered, "signed").frame
     first = F.min(F.struct("document", F.col("row").alias("node"), "weight", "buckets"))
     nodes = materialize(
         rows.groupBy("fingerprint")
