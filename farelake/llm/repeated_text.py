@@ -2,33 +2,38 @@
 
 Texts are cut into units, which are normalised and hashed. The digests are grouped over the whole
 corpus, the occurrence of least rank stays, and the others are cut out of their documents. Only
-digests and offsets are grouped; texts meet the result once, at the end.
+digests and offsets are grouped, never texts.
 
 A long passage that was pasted into the middle of a line is no whole unit. To catch it as well, runs
 of half its length are hashed like units. They start where the words themselves say (at minimizers:
 Schleimer, Wilkerson and Aiken, 2003), so two copies of a passage share one wherever they stand.
+The outermost shared runs then grow to the passage's ends, by comparing the words beside them with
+those beside the occurrence that stays.
 """
 
 from __future__ import annotations
 
+import operator
 import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Literal
+from itertools import takewhile
+from typing import Any, Literal
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import mix, small_slices
-from farelake.llm.corpus import KEY_TYPE, keyed_texts
-from farelake.operators.keyed import lookup
+from farelake.llm.arrays import bounds_of, mix, small_slices
+from farelake.llm.corpus import KEY_TYPE, keyed_texts, small_arrow_batches
+from farelake.operators.keyed import broadcast_if_small, lookup
 from farelake.sources.scratch import materialize, new_folder, short_lived_tables, store
 
 _UNITS = f"document {KEY_TYPE}, digest binary, first_word int, end_word int"
+_SURROUNDINGS = f"document {KEY_TYPE}, first_word int, end_word int, before string, after string"
 _SPAN_FIELDS = ("start", "end", "words", "source_id")
 _SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in _SPAN_FIELDS]))
 _CLEANED = (
@@ -41,7 +46,7 @@ _LINE_FEEDS_BETWEEN = {"line": 1, "paragraph": 2}
 # Whether ``str.split`` splits at a code point; it does at none above the ideographic space.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 
-Span = dict[str, int]
+Span = dict[str, Any]
 
 
 @dataclass(frozen=True)
@@ -49,14 +54,20 @@ class RepeatSettings:
     """What is hashed and what is cut.
 
     A run of repeated units stays if it has fewer than ``min_words`` in all, as short lines recur by
-    chance. A repeated passage of ``passage_words`` or more loses at least half that many words even
-    if it is no whole unit; None restricts the search to whole units.
+    chance. A repeated passage of ``passage_words`` or more is cut even if it is no whole unit, as
+    far as it agrees with the first text that holds a run of it; one of half that length may be.
+    None restricts the search to whole units.
     """
 
     unit: Literal["line", "paragraph"] = "line"
     min_words: int = 5
     passage_words: int | None = 50
 
+    @property
+    def run_words(self) -> int:
+        """The length of the runs that stand for passages, or 0 if there are none."""
+        return max(self.passage_words // 2, 2) if self.passage_words else 0
+
 
 def remove_repeated_text(
     documents: DataFrame, settings: RepeatSettings = RepeatSettings()
@@ -72,15 +83,22 @@ def remove_repeated_text(
     count as one document, and are all cleaned alike.
     """
     texts = keyed_texts(documents)
-    with short_lived_tables():
+    with short_lived_tables(), small_arrow_batches(documents.sparkSession):
+        found = materialize(_repeats(texts, settings), "repeated-units").frame
+        fringes = _fringes(found.select("document", F.inline("outer_runs")), texts, settings)
         path = new_folder(documents.sparkSession, "repeats")
-        repeats = store(_repeats(texts, settings), path).frame
-    marked = texts.join(repeats, "document", "left").select("document.doc_id", "text", "repeats")
+        repeats = store(found.drop("outer_runs").join(fringes, "document", "left"), path).frame
+    marked = texts.join(repeats, "document", "left").select(
+        "document.doc_id", "text", "repeats", "fringes"
+    )
     return marked.mapInArrow(lambda batches: _cut_repeats(batches, settings.min_words), _CLEANED)
 
 
 def _repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
-    """Each ``document`` with the sorted ``repeats``: those of its units that came before."""
+    """Each ``document`` with the sorted ``repeats``: those of its units that came before.
+
+    Its ``outer_runs`` begin or end a chain of touching runs, and have the place of their ``source``.
+    """
     hashed = texts.mapInArrow(lambda batches: _hash_units(batches, settings), _UNITS)
     units = materialize(hashed, "units").frame
     place = F.struct("document", "first_word", "end_word")
@@ -91,14 +109,70 @@ def _repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     )
     is_elsewhere = F.col("document") != F.col("source.document")
     repeat = F.struct("first_word", "end_word", F.col("source.document.doc_id").alias("source_id"))
+    is_run = F.col("end_word") - F.col("first_word") == settings.run_words
+    runs = F.collect_set(F.when(is_run, F.struct("first_word", "end_word", "source")))
+
+    def is_outer(run: Column, at: Column) -> Column:
+        follows = F.get("runs", at - 1)["end_word"] >= run["first_word"]
+        leads = F.get("runs", at + 1)["first_word"] <= run["end_word"]
+        return ~(follows & leads).eqNullSafe(True)
+
     return (
         lookup(units, repeated, "digest", salt="document", uses="uses")
         .where(is_elsewhere | (F.col("first_word") >= F.col("source.end_word")))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
+        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"), F.sort_array(runs).alias("runs"))
+        .select("document", "repeats", F.filter("runs", is_outer).alias("outer_runs"))
     )
 
 
+def _fringes(runs: DataFrame, texts: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Each ``document`` with its runs, and the words ``before`` and ``after`` their sources."""
+    wanted = materialize(
+        runs.groupBy("source.document").agg(F.collect_set("source.first_word").alias("firsts")),
+        "sources",
+        places=F.zeroifnull(F.sum(F.size("firsts"))),
+    )
+    surroundings = (
+        texts.join(broadcast_if_small(wanted.frame, wanted.measures["places"]), "document")
+        .mapInArrow(lambda batches: _surroundings(batches, settings), _SURROUNDINGS)
+        .select(F.struct("document", "first_word", "end_word").alias("source"), "before", "after")
+        .distinct()
+    )
+    source_id = F.col("source.document.doc_id").alias("source_id")
+    fringe = F.struct("first_word", "end_word", source_id, "before", "after")
+    return (
+        lookup(runs, surroundings, "source", salt="document")
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_list(fringe)).alias("fringes"))
+    )
+
+
+def _surroundings(
+    batches: Iterable[pa.RecordBatch], settings: RepeatSettings
+) -> Iterator[pa.RecordBatch]:
+    # A passage that reached further than this would share one more run.
+    reach = settings.run_words + 1
+    for rows in small_slices(batches, "text"):
+        before, after = [], []
+        for text, firsts in zip(rows["text"].to_pylist(), rows["firsts"].to_pylist()):
+            words = text.casefold().split()
+            for first in firsts:
+                end = first + settings.run_words
+                before.append(" ".join(words[max(first - reach, 0) : first]))
+                after.append(" ".join(words[end : end + reach]))
+        firsts = rows["firsts"].flatten().to_numpy()
+        yield pa.record_batch(
+            {
+                "document": rows["document"].take(rows["firsts"].value_parent_indices()),
+                "first_word": firsts,
+                "end_word": firsts + settings.run_words,
+                "before": before,
+                "after": after,
+            }
+        )
+
+
 def _hash_units(
     batches: Iterable[pa.RecordBatch], settings: RepeatSettings
 ) -> Iterator[pa.RecordBatch]:
@@ -121,8 +195,11 @@ def _hash_units(
 
 
 def _digest(words: list[str]) -> bytes:
-    normalised = unicodedata.normalize("NFKC", " ".join(words))
-    return xxhash.xxh3_128_digest(normalised.encode())[:_DIGEST_BYTES]
+    return xxhash.xxh3_128_digest(_normalised(" ".join(words)).encode())[:_DIGEST_BYTES]
+
+
+def _normalised(text: str) -> str:
+    return unicodedata.normalize("NFKC", text)
 
 
 def _units_of(text: str, words: list[str], settings: RepeatSettings) -> np.ndarray:
@@ -134,10 +211,12 @@ def _units_of(text: str, words: list[str], settings: RepeatSettings) -> np.ndarr
     is_cut[[0, -1]] = True
     cuts = np.flatnonzero(is_cut)
     units = np.column_stack([cuts[:-1], cuts[1:]])
-    if settings.passage_words is None or len(words) < settings.passage_words:
+    run = settings.run_words
+    if not run or len(words) < settings.passage_words:
         return units
 
-    run = max(settings.passage_words // 2, 2)
+    if not unicodedata.is_normalized("NFKC", text):
+        words = list(map(_normalised, words))
     hashes = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint64, len(words))
     openings = mix(hashes[:-1] << np.uint64(32) | hashes[1:])[: len(words) - run + 1]
     choices = np.lib.stride_tricks.sliding_window_view(openings, settings.passage_words - run + 1)
@@ -151,7 +230,9 @@ def _units_of(text: str, words: list[str], settings: RepeatSettings) -> np.ndarr
 def _cut_repeats(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for rows in small_slices(batches, "text"):
         texts, removed = [], []
-        for text, repeats in zip(rows["text"].to_pylist(), rows["repeats"].to_pylist()):
+        for _, text, repeats, fringes in map(dict.values, rows.to_pylist()):
+            if fringes:
+                repeats = [*repeats, *_grown(text, fringes, min_words)]
             spans = list(_spans_to_cut(text, repeats, min_words)) if repeats else []
             edges = [0, *(span[edge] for span in spans for edge in ("start", "end")), len(text)]
             texts.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
@@ -161,8 +242,35 @@ def _cut_repeats(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[
         )
 
 
+def _grown(text: str, fringes: list[Span], min_words: int) -> Iterator[Span]:
+    """Widen runs while their words agree with the source's.
+
+    A run does not enter another line for under ``min_words`` of it, as those may agree by chance.
+    """
+    lines = [line.split() for line in text.casefold().split("\n")]
+    words = [word for line in lines for word in line]
+    breaks = bounds_of(list(map(len, lines)))
+    for first, end, source_id, before, after in map(dict.values, fringes):
+        before, after = before.split(), after.split()
+        start = first - _agreeing(words[max(first - len(before), 0) : first][::-1], before[::-1])
+        stop = end + _agreeing(words[end : end + len(after)], after)
+        next_break = breaks[breaks.searchsorted(start)]
+        last_break = breaks[breaks.searchsorted(stop, "right") - 1]
+        if next_break <= first and next_break - start < min_words:
+            start = next_break
+        if last_break >= end and stop - last_break < min_words:
+            stop = last_break
+        yield {"first_word": start, "end_word": stop, "source_id": source_id}
+
+
+def _agreeing(ours: list[str], theirs: list[str]) -> int:
+    """How many words two lists have in common at their beginning."""
+    return sum(takewhile(bool, map(operator.eq, map(_normalised, ours), map(_normalised, theirs))))
+
+
 def _spans_to_cut(text: str, repeats: list[Span], min_words: int) -> Iterator[Span]:
-    """Merge sorted repeats that touch, and give each run the weaker of the gaps beside it."""
+    """Merge repeats that touch, and give each run the weaker of the gaps beside it."""
+    repeats = sorted(repeats, key=operator.itemgetter("first_word"))
     runs = repeats[:1]
     for repeat in repeats[1:]:
         if repeat["first_word"] > runs[-1]["end_word"]:

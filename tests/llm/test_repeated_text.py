@@ -38,15 +38,51 @@ def test_units_are_normalised_and_offsets_are_those_of_the_original(spark):
     assert [tuple(span) for span in result[2].removed] == [(8, 36, 5, 1)]
 
 
-def test_a_long_passage_is_caught_inside_a_line(spark):
+def test_a_long_passage_inside_a_line_is_cut_whole(spark):
     passage, saying = prose("passage", 50), prose("saying", 20)
     rows = [(n, f"{prose(n, n)} {passage} {prose(-n, 9)}") for n in range(1, 30)]
     rows += [(n, f"{prose(n, 40)} {saying} {prose(-n, 40)}") for n in range(30, 40)]
     result = cleaned(spark, rows)
     for number, text in rows:
         cuts = [text[span.start : span.end].strip() for span in result[number].removed]
-        assert all(cut in passage and len(cut.split()) >= 25 for cut in cuts)
-        assert bool(cuts) == (1 < number < 30)
+        assert cuts == ([passage] if 1 < number < 30 else [])
+
+
+def test_passages_lose_what_a_search_of_every_window_finds(spark):
+    generator = random.Random(5)
+    pool = [prose(f"passage {number}", generator.randrange(50, 160)) for number in range(25)]
+    pool += pool[:1] * 12
+    texts = [
+        " ".join(
+            f"{prose((number, part), generator.randrange(1, 40))} {generator.choice(pool)}"
+            for part in range(generator.randrange(1, 4))
+        )
+        for number in range(300)
+    ]
+    result = cleaned(spark, list(enumerate(texts)))
+
+    seen = set()
+    for number, text in enumerate(texts):
+        words, cut = text.split(), set()
+        for first in range(len(words) - 49):
+            window = tuple(words[first : first + 50])
+            if window in seen:
+                cut.update(range(first, first + 50))
+            seen.add(window)
+        assert result[number].text == " ".join(w for at, w in enumerate(words) if at not in cut)
+
+
+def test_a_passage_is_found_in_other_forms_of_its_letters(spark):
+    passage = prose("passage", 60)
+    full_width = "".join(c if c == " " else chr(ord(c) + 0xFEE0) for c in passage.upper())
+    result = cleaned(spark, [(1, f"one {passage} two"), (2, f"three {full_width} four")])
+    assert result[2].text == "three four"
+
+
+def test_lines_beside_a_repeated_one_keep_words_that_agree_by_chance(spark):
+    notice = prose("notice", 70)
+    rows = [(n, f"{prose(n, 9)} end.\n{notice}\nThe {prose(-n, 9)}") for n in (1, 2)]
+    assert cleaned(spark, rows)[2].text == f"{prose(2, 9)} end.\nThe {prose(-2, 9)}"
 
 
 def test_paragraphs_as_units(spark):
@@ -60,6 +96,6 @@ def test_odd_rows(spark):
     rows = [(None, line), (5, line), (5, line), (1, None), (2, ""), (3, " \n "), (4, long_text)]
     rows += [(6, "again " * 5_000)]
     texts = {number: row.text for number, row in cleaned(spark, rows).items()}
-    # The first run of 25 words stays, and so do the last 25, among which no run starts.
-    assert texts.pop(6).split() == ["again"] * 50
+    # Only the first run stays.
+    assert texts.pop(6).split() == ["again"] * 25
     assert texts == {None: "", 5: line, 1: "", 2: "", 3: " \n ", 4: long_text}
