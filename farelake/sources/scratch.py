@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelake.session import temporary_setting
 from farelake.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Without it, a finished job's shuffle files stay until the JVM happens to collect its plan.
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folders that ``materialize`` has made inside the innermost ``short_lived_tables`` block.
 _short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
@@ -64,7 +67,8 @@ def store(
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     observed = frame.observe(observation, F.count("*").alias("rows"), *aggregates)
-    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    with temporary_setting(frame.sparkSession, _SHUFFLE_CLEANUP_SETTING, True):
+        observed.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     figures = dict(observation.get)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return Materialized(path, stored, figures.pop("rows"), figures)
