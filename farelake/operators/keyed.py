@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.sources.scratch import Materialized, materialize
@@ -13,6 +13,7 @@ from farelake.sources.scratch import Materialized, materialize
 MAX_BROADCAST_ROWS = 1_000_000
 _MAX_HOT_KEYS = 100_000
 _MIN_HOT_USES = 100
+_DRAWS_PER_HOT_KEY = 4
 
 
 def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
@@ -64,6 +65,24 @@ def lookup(
     return joined.select(*rows.columns, *(found[name].alias(name) for name in values))
 
 
+def with_least(rows: Materialized, key: str, value: Column, name: str) -> DataFrame:
+    """Add the least narrow ``value`` of each never-null ``key``, shuffling no row twice.
+
+    The keys that seem hot in the sense of :func:`lookup` are aggregated and broadcast, and a window
+    serves the others. A random draw tells them apart; it affects the balance of tasks, never the
+    result.
+    """
+    most_when_cold = max(rows.rows // _MAX_HOT_KEYS, _MIN_HOT_USES)
+    drawn = rows.frame.select(key).sample(fraction=_DRAWS_PER_HOT_KEY / most_when_cold, seed=0)
+    often = drawn.groupBy(key).count().where(F.col("count") >= _DRAWS_PER_HOT_KEY)
+    hot = materialize(often.select(key), "hot-keys")
+    least = having_key_in(rows.frame, hot, key).groupBy(key).agg(F.min(value).alias(name))
+    of_hot_keys = broadcast_if_small(materialize(least, "least").frame, hot.rows)
+    cold = rows.frame.join(broadcast_if_small(hot.frame, hot.rows), key, "left_anti")
+    windowed = cold.withColumn(name, F.min(value).over(Window.partitionBy(key)))
+    return windowed.unionByName(rows.frame.join(of_hot_keys, key))
+
+
 def having_key_in(rows: DataFrame, wanted: Materialized, key: str) -> DataFrame:
     """The rows whose narrow ``key`` occurs in a stored table."""
     keys = wanted.frame.select(key)

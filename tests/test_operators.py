@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.analytics.clipping import clip_durations
 from farelake.analytics.network import FOLLOW_PROBABILITY, fastest_paths, flow_rank
 from farelake.operators.components import connected_components
-from farelake.operators.keyed import lookup
+from farelake.operators.keyed import lookup, with_least
 from farelake.operators.quantiles import continuous_median, quantile, with_ranks
 from farelake.operators.running import (
     count_before,
@@ -25,7 +25,7 @@ from farelake.operators.running import (
 from farelake.quality.related_trips import match_refunds, near_duplicate_clusters
 from farelake.quality.trips import vendor_shortfalls
 from farelake.schema import BIGINT, DOUBLE, ROUTE_COLUMNS, schema_of
-from farelake.sources.scratch import small_table
+from farelake.sources.scratch import materialize, small_table
 from farelake.sources.tables import read_valid_trips
 from tests.builders import at, frame, square, trip, trip_frame, valid_frame, zone
 from tests.comparing import tuples
@@ -93,6 +93,18 @@ def test_a_lookup_spreads_the_rows_of_a_hot_key(spark, configure):
     assert max(Counter(task for *_, task in found).values()) < 200
 
 
+def test_every_row_gets_the_least_value_of_its_key_whether_hot_or_not(spark):
+    random = Random(4)
+    keys = [1] * 1_000 + [2] * 90 + [random.randrange(3, 900) for _ in range(2_000)]
+    rows = [(key, random.randrange(10**6)) for key in keys]
+    stored = materialize(numbers(spark, rows, key=BIGINT, value=BIGINT).repartition(8), "rows")
+    result = with_least(stored, "key", F.col("value"), "least")
+    found = tuples(result.withColumn("task", F.spark_partition_id()))
+    least = {key: min(values) for key, values in grouped(rows).items()}
+    assert Counter(row[:3] for row in found) == Counter((*row, least[row[0]]) for row in rows)
+    assert max(Counter(task for key, *_, task in found if key == 1).values()) < 1_000
+
+
 def test_quantiles_from_counts_equal_those_of_the_values(spark):
     random = Random(2)
     rows = [(random.choice([1, 1, 2, None]), random.randrange(40)) for _ in range(500)] + [(3, 7)]
