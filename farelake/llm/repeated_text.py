@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.arrays import bounds_of, mix, small_slices
 from farelake.llm.corpus import KEY_TYPE, keyed_texts, small_arrow_batches
-from farelake.operators.keyed import broadcast_if_small, lookup
+from farelake.operators.keyed import broadcast_if_small, lookup, with_least
 from farelake.sources.scratch import materialize, new_folder, short_lived_tables, store
 
 _UNITS = f"document {KEY_TYPE}, digest binary, first_word int, end_word int"
@@ -97,16 +97,11 @@ def remove_repeated_text(
 def _repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Each ``document`` with the sorted ``repeats``: those of its units that came before.
 
-    Its ``outer_runs`` begin or end a chain of touching runs, and have the place of their ``source``.
+    Its ``outer_runs`` begin or end a chain of touching runs, and know their ``source``.
     """
     hashed = texts.mapInArrow(lambda batches: _hash_units(batches, settings), _UNITS)
-    units = materialize(hashed, "units").frame
+    units = materialize(hashed, "units")
     place = F.struct("document", "first_word", "end_word")
-    repeated = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("source"), F.count("*").alias("uses"))
-        .where(F.col("uses") > 1)
-    )
     is_elsewhere = F.col("document") != F.col("source.document")
     repeat = F.struct("first_word", "end_word", F.col("source.document.doc_id").alias("source_id"))
     is_run = F.col("end_word") - F.col("first_word") == settings.run_words
@@ -118,7 +113,7 @@ def _repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
         return ~(follows & leads).eqNullSafe(True)
 
     return (
-        lookup(units, repeated, "digest", salt="document", uses="uses")
+        with_least(units, "digest", place, "source")
         .where(is_elsewhere | (F.col("first_word") >= F.col("source.end_word")))
         .groupBy("document")
         .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"), F.sort_array(runs).alias("runs"))
