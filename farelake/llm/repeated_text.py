@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.arrays import bounds_of, mix, small_slices
 from farelake.llm.corpus import KEY_TYPE, keyed_texts, small_arrow_batches
-from farelake.operators.keyed import broadcast_if_small, lookup, with_least
+from farelake.operators.keyed import lookup, with_least
 from farelake.sources.scratch import materialize, new_folder, short_lived_tables, store
 
 _UNITS = f"document {KEY_TYPE}, digest binary, first_word int, end_word int"
@@ -123,13 +123,9 @@ def _repeats(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
 
 def _fringes(runs: DataFrame, texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     """Each ``document`` with its runs, and the words ``before`` and ``after`` their sources."""
-    wanted = materialize(
-        runs.groupBy("source.document").agg(F.collect_set("source.first_word").alias("firsts")),
-        "sources",
-        places=F.zeroifnull(F.sum(F.size("firsts"))),
-    )
+    wanted = runs.groupBy("source.document").agg(F.collect_set("source.first_word").alias("firsts"))
     surroundings = (
-        texts.join(broadcast_if_small(wanted.frame, wanted.measures["places"]), "document")
+        texts.join(wanted, "document")
         .mapInArrow(lambda batches: _surroundings(batches, settings), _SURROUNDINGS)
         .select(F.struct("document", "first_word", "end_word").alias("source"), "before", "after")
         .distinct()
