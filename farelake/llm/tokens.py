@@ -9,21 +9,23 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from farelake.llm.arrays import binary_array, bounds_of, bytes_of, small_slices
+from farelake.llm.arrays import binary_array, bounds_of, bytes_of, hash_strings, small_slices
 
 # Ids travel between operators as binary values in this layout.
 ID_TYPE = np.dtype("<u4")
 
 _MAX_DEFINITION_BYTES = 256 * 1024 * 1024
-# What a worker remembers takes about 150 bytes a word.
+# What a worker remembers takes about 50 bytes a word.
 _MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_WORD_BYTES = 32
 _WORDS_PER_CALL = 4_096
@@ -66,7 +68,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_separately(self._tokenizer)
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
@@ -81,29 +83,70 @@ class Encoder:
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return ids.view(ID_TYPE), bounds
 
-    def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
-        words = distinct_words.to_numpy(zero_copy_only=False)
-        found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_new(words[places])):
-                found[place] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_new(self, words: np.ndarray) -> np.ndarray:
-        texts = [word.decode("utf-8", "replace") for word in words]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        is_known, known_ids = self._remembered.recall(words)
+        missing = words.filter(~is_known)
+        starts = range(0, len(missing), _WORDS_PER_CALL)
+        parts = [self._encode_new(missing.slice(start, _WORDS_PER_CALL)) for start in starts]
+        ids = pa.concat_arrays([known_ids, *parts])
+        self._remembered.add(missing, ids[len(known_ids) :])
+        places = np.where(is_known, is_known.cumsum(), len(known_ids) + (~is_known).cumsum())
+        return ids.cast(pa.large_binary()).take(places - 1)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode("utf-8", "replace") for word in words.to_numpy(zero_copy_only=False)]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        ids = binary_array(
+        return binary_array(
             lists.values.to_numpy().astype(ID_TYPE), bounds_of(lists.value_lengths().to_numpy())
-        ).to_numpy(zero_copy_only=False)
-        if len(self._remembered) >= _MAX_REMEMBERED_WORDS:
+        )
+
+
+class _WordMemory:
+    """Short words and their ids in flat buffers, found through their sorted hashes."""
+
+    def __init__(self) -> None:
+        # Entry 0 is the empty word. It has the greatest hash, so every search ends on an entry.
+        self._words, self._ids = _BinaryList(), _BinaryList()
+        self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the words it holds, byte for byte, and the ids of those."""
+        entries = self._entries[self._hashes.searchsorted(hash_strings(words))]
+        is_known = pc.equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)
+        return is_known, self._ids.take(entries[is_known])
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        if len(self._entries) >= _MAX_REMEMBERED_WORDS:
             # Frequent words were met first, so the later half is forgotten.
-            for _ in range(_MAX_REMEMBERED_WORDS // 2):
-                self._remembered.popitem()
-        self._remembered.update(pair for pair in zip(words, ids) if len(pair[0]) <= _MAX_WORD_BYTES)
-        return ids
+            stays = self._entries <= _MAX_REMEMBERED_WORDS // 2
+            self._hashes, self._entries = self._hashes[stays], self._entries[stays]
+        is_short = pc.binary_length(words).to_numpy() <= _MAX_WORD_BYTES
+        words, first = words.filter(is_short), len(self._entries)
+        self._words.replace_from(first, words)
+        self._ids.replace_from(first, ids.filter(is_short))
+        hashes = hash_strings(words)
+        order = hashes.argsort()
+        places = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, first + order)
+
+
+class _BinaryList:
+    """Binary values that grow in place. The first is empty."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = bytearray(), array("i", [0, 0])
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._bounds) - 1, buffers).take(places)
+
+    def replace_from(self, place: int, values: pa.Array) -> None:
+        data, bounds = bytes_of(values)
+        start = self._bounds[place]
+        self._data[start:] = data.tobytes()
+        self._bounds[place:] = array("i", (start + bounds).tolist())
 
 
 def _encodes_words_separately(tokenizer: Tokenizer) -> bool:

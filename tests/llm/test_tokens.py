@@ -43,6 +43,13 @@ def test_forgetting_words_changes_no_id(encoder, monkeypatch):
         assert encoded(encoder, [prose(seed, 300)]) == [token_ids(prose(seed, 300))]
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "hash_strings", lambda words: np.zeros(len(words), np.uint64))
+    encoder = Encoder(Path(default_tokenizer_path()).read_text("utf-8"))
+    for text in (prose(1, 30), prose(2, 30), prose(1, 30), ""):
+        assert encoder.encode(pa.array([text]))[0].tolist() == token_ids(text)
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
     texts = ["Some  Words, here.", ""]
