@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Vectorised text code needs some tens of bytes of memory per byte of text.
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -18,7 +18,7 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def small_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in slices with about two megabytes in ``column``, or one larger row."""
+    """The rows in slices with about a megabyte in ``column``, or one larger row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         slice_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
