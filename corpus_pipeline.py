@@ -3,6 +3,7 @@
 Toxic documents go, then exact and near copies; the sources are mixed to their target weights, and
 the mix is packed. Every stage but the last returns the columns that it got. Each is stored as
 Parquet in the shared scratch folder and read again, so a lost executor never reruns an earlier one.
+A stage's intermediate tables are released once its result is stored.
 
 The stages treat null and empty texts, null and shared ids, repeated rows, further columns and empty
 tables as :mod:`farelake.llm.corpus` and their operators describe.
@@ -17,7 +18,7 @@ from farelake.llm.corpus import keep_chosen
 from farelake.llm.exact_dedup import find_exact_copies
 from farelake.llm.mixing import take_copies
 from farelake.llm.near_dedup import find_near_copies
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import new_folder, short_lived_tables, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +59,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces."""
     docs = queries.read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name).frame
+        with short_lived_tables():
+            docs = store(stage(spark, docs, sf_dir), new_folder(spark, name)).frame
     return docs
