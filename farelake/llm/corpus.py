@@ -26,6 +26,7 @@ KEY_TYPE = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
 WHITE_SPACE = " \t\n\v\f\r"
 
 _RANKS = 2**53
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
 def whole_text() -> Column:
@@ -54,7 +55,12 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 def small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Send texts to Python in small batches, as each is held several times outside the heap."""
-    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return temporary_setting(spark, *_SMALL_BATCHES)
+
+
+def keep_arrow_batches_small(spark: SparkSession) -> None:
+    """:func:`small_arrow_batches` for the rest of the session, for results that run later."""
+    spark.conf.set(*_SMALL_BATCHES)
 
 
 def unused_name() -> str:
