@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.llm import queries
-from farelake.llm.corpus import keep_chosen
+from farelake.llm.corpus import keep_arrow_batches_small, keep_chosen
 from farelake.llm.exact_dedup import find_exact_copies
 from farelake.llm.mixing import take_copies
 from farelake.llm.near_dedup import find_near_copies
@@ -22,7 +22,11 @@ from farelake.sources.scratch import new_folder, short_lived_tables, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labelled documents finds toxic."""
+    """Drop what the model of the folder's labelled documents finds toxic.
+
+    As the first stage, it also lowers the session's Arrow batch size for itself and all others.
+    """
+    keep_arrow_batches_small(spark)
     return queries.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
