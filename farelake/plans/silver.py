@@ -14,9 +14,16 @@ from farelake.functions import utc
 from farelake.functions.parsing import identifier, parse
 from farelake.functions.trips import is_complete, is_valid
 from farelake.operators import cleaning
-from farelake.operators.enrichment import enrich
+from farelake.operators.enrichment import enrich, partition_keys
 from farelake.operators.keyed import having_key_in
-from farelake.schema import CRITICAL_COLUMNS, CRITICAL_TYPES, PICKUP, TIMESTAMP, stored_name
+from farelake.schema import (
+    CRITICAL_COLUMNS,
+    CRITICAL_TYPES,
+    PERIOD_COLUMNS,
+    PICKUP,
+    TIMESTAMP,
+    stored_name,
+)
 from farelake.sources.bronze import BronzeScan
 from farelake.sources.scratch import Materialized, materialize, short_lived_tables
 from farelake.sources.silver import SilverTable, VersionedSilver, cluster_by_pickup
@@ -64,9 +71,9 @@ def build_silver(raw: DataFrame, silver: SilverTable, *, strict: bool = False) -
     Bronze is read once. The report is taken in the stage that writes, where Spark counts each
     task once even if it has to run it again.
     """
-    counted = enrich(cleaning.count_copies(cleaning.typed_records(raw, strict=strict)))
+    counted = cleaning.count_copies(cleaning.typed_records(raw, strict=strict))
     audit = Observation()
-    audited = cluster_by_pickup(counted).observe(audit, *cleaning.audit_measures())
+    audited = _cluster_and_enrich(counted).observe(audit, *cleaning.audit_measures())
     silver.overwrite(_as_stored(audited.where(is_complete()).drop("copies")))
     report = CleaningReport(**audit.get)
     log.info("built %s: %s", silver.path, report)
@@ -125,6 +132,18 @@ def add_new_trips(
     return touched
 
 
+def _cluster_and_enrich(trips: DataFrame) -> DataFrame:
+    """Arrange typed trips for writing, and widen them only after the shuffle and the sort."""
+    clustered = cluster_by_pickup(partition_keys(trips))
+    # The writer must get the year and month that were sorted. Given new ones, it would sort again.
+    sorted_keys = {name: f"_sorted_{name}" for name in PERIOD_COLUMNS}
+    return (
+        enrich(clustered.withColumnsRenamed(sorted_keys))
+        .withColumns({name: F.col(key) for name, key in sorted_keys.items()})
+        .drop(*sorted_keys.values())
+    )
+
+
 def _as_stored(trips: DataFrame) -> DataFrame:
     return trips.toDF(*map(stored_name, trips.columns))
 

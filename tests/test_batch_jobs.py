@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from farelake.operators.cleaning import clean
@@ -20,6 +21,7 @@ from farelake.plans.silver import (
 from farelake.plans.star import BrokenReferenceError, StarSchema
 from farelake.quality.bronze import load_readable_files, rejected_rows
 from farelake.quality.repairs import recovered_rows
+from farelake.schema import PICKUP, TRIP_COLUMNS
 from farelake.sources.catalog import register_table
 from farelake.sources.locations import Location, RecordLog
 from farelake.sources.parquet import ParquetTable
@@ -50,6 +52,35 @@ def month_files(silver, month):
     return data_files(f"{silver.path}/year=2015/month={month}")
 
 
+def odd_rows(spark):
+    """Ten different trips out of order, three copies and two incomplete rows."""
+    # The unreadable pickup is made up.
+    return bronze_frame(
+        spark,
+        *(raw_trip(f"2015-01-15 {hour}:00") for hour in (23, 11, 19, 14, 21, 12)),
+        *(raw_trip(FEBRUARY, trip_distance=zero) for zero in ("-0.0", "0")),
+        *(raw_trip(MARCH, cab_id=cab, extra="NaN") for cab in (None, "")),
+        raw_trip("1969-12-31 23:59:59"),
+        raw_trip("2014-12-31 23:59:59"),
+        raw_trip(tpep_pickup_datetime="soon"),
+        *[raw_trip(**dict.fromkeys(TRIP_COLUMNS))] * 2,
+    )
+
+
+def assert_files_in_pickup_order(silver):
+    for name in data_files(silver.path):
+        pickups = pq.ParquetFile(f"{silver.path}/{name}").read()[PICKUP].to_pylist()
+        assert pickups == sorted(pickups)
+
+
+def test_a_build_stores_odd_rows_cleaned_and_in_pickup_order(spark, silver):
+    raw = odd_rows(spark)
+    assert build_silver(raw, silver) == CleaningReport(15, 10, 5, 3, 2)
+    assert silver.read().dtypes == clean(raw).dtypes
+    assert_same_table(silver.read(), clean(raw))
+    assert_files_in_pickup_order(silver)
+
+
 def test_a_build_replaces_stale_months_and_accounts_for_every_row(spark, silver):
     build_silver(bronze_frame(spark, raw_trip(JANUARY)), silver)
     raw = bronze_frame(spark, *[raw_trip(MARCH)] * 3, raw_trip(total_amount=None))

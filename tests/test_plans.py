@@ -13,8 +13,9 @@ from farelake.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small
 from farelake.plans.silver import build_silver
 from farelake.registry import QUERIES
 from farelake.sources import bronze
+from farelake.sources.silver import SilverTable
 from farelake.sources.tables import read_table
-from tests.builders import at
+from tests.builders import at, bronze_frame, raw_trip
 
 # The JVM does not compile a longer method, which then runs several times slower.
 JIT_LIMIT_BYTES = 8_000
@@ -30,6 +31,24 @@ def shuffles(frame):
     return len(re.findall(r"(?<!Broadcast)Exchange ", explained(frame)))
 
 
+def shuffled_columns(frame):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explained(frame, "formatted"))
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written to Silver during the test."""
+    frames, write = [], SilverTable._write
+
+    def recording(table, rows, folder):
+        frames.append(rows)
+        write(table, rows, folder)
+
+    monkeypatch.setattr(SilverTable, "_write", recording)
+    return frames
+
+
 def test_cleaning_scans_once_and_shuffles_once_after_merging_copies(spark, sample_dir):
     silver = cleaning.clean(read_table(spark, sample_dir, "bronze_trips"))
     operators = re.findall(r"\+- (\w+)", explained(silver))
@@ -39,6 +58,18 @@ def test_cleaning_scans_once_and_shuffles_once_after_merging_copies(spark, sampl
     assert not re.search(r"Filter .*RLIKE", explained(silver))
 
 
+def test_a_build_merges_copies_first_and_enriches_after_its_shuffles(spark, silver, written):
+    build_silver(bronze_frame(spark, raw_trip()), silver)
+    (rows,) = written
+    assert "total_amount" in shuffled_columns(rows)
+    assert not shuffled_columns(rows) & {"trip_duration_minutes", "day_part", "is_valid"}
+
+    as_the_writer_needs = explained(rows.sortWithinPartitions("year", "month"))
+    operators = re.findall(r"\+- (Sort|Exchange|HashAggregate)", as_the_writer_needs)
+    assert operators == ["Sort", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
+    assert re.search(r"Sort \[year.*month.*tpep_pickup_datetime", as_the_writer_needs)
+
+
 def test_cleaning_compiles_to_short_methods(spark, configure, sample_dir, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
     deliveries = read_table(spark, sample_dir, "source_files")
