@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,6 +25,7 @@ from farelake.schema import (
     stored_name,
 )
 from farelake.sources.bronze import BronzeScan
+from farelake.sources.parquet import Partition
 from farelake.sources.scratch import Materialized, materialize, short_lived_tables
 from farelake.sources.silver import SilverTable, VersionedSilver, cluster_by_pickup
 
@@ -113,23 +114,24 @@ def add_new_trips(
 
     Silver itself is the memory of what has been loaded. Copies are therefore dropped however far
     apart they arrive, and a stopped load can be repeated. Equal trips share their pickup, so only
-    the days that the load touches are read. New rows carry the ``load_number`` if there is one.
+    the days that the load touches are read. Finding them takes a further pass over ``raw``, unless
+    Silver is still empty. New rows carry the ``load_number`` if there is one.
     """
     silver.recover()
     arrived = cleaning.drop_incomplete(cleaning.typed_records(raw))
-    outline = _outline(raw)
-    touched = TouchedDays(**{name: frozenset(days) for name, days in outline.measures.items()})
-    if silver.exists():
+    touched = Observation()
+    if stored_months := silver.months():
+        outline = _outline(raw, stored_months, touched)
         names = [identifier(stored_name(name)) for name in arrived.columns]
-        stored = silver.read_days(touched.any_trip).selectExpr(*names).toDF(*arrived.columns)
-        trips = enrich(_distinct_except(arrived, _lookalikes(stored, outline)))
+        stored = silver.read_days(touched.get["any_trip"]).selectExpr(*names).toDF(*arrived.columns)
+        trips = cluster_by_pickup(enrich(_distinct_except(arrived, _lookalikes(stored, outline))))
     else:
-        trips = enrich(cleaning.dedup_rows(arrived))
+        trips = _observe_days(cluster_by_pickup(enrich(cleaning.dedup_rows(arrived))), touched)
 
     if load_number is not None:
         trips = trips.withColumn("load_number", F.lit(load_number))
-    silver.append(_as_stored(cluster_by_pickup(trips)))
-    return touched
+    silver.append(_as_stored(trips))
+    return TouchedDays(**{name: frozenset(days) for name, days in touched.get.items()})
 
 
 def _cluster_and_enrich(trips: DataFrame) -> DataFrame:
@@ -148,22 +150,28 @@ def _as_stored(trips: DataFrame) -> DataFrame:
     return trips.toDF(*map(stored_name, trips.columns))
 
 
-def _outline(raw: DataFrame) -> Materialized:
-    """Each complete row's ``_fingerprint``, and their days. Reads only the critical columns."""
-    typed = cleaning.cast_columns(raw.select(*CRITICAL_COLUMNS), CRITICAL_TYPES)
-    described = cleaning.drop_incomplete(typed).select(
-        utc.date(PICKUP).alias("day"),
-        is_valid().alias("is_valid"),
-        _fingerprint().alias("_fingerprint"),
-    )
-    return materialize(
-        described,
-        "load-outline",
-        any_trip=F.collect_set("day"),
-        valid_trip=F.collect_set(F.when(F.col("is_valid"), F.col("day"))),
+def _observe_days(trips: DataFrame, touched: Observation) -> DataFrame:
+    """Let ``touched`` gather the fields of :class:`TouchedDays` as complete trips pass by."""
+    day = utc.date(PICKUP)
+    return trips.observe(
+        touched,
+        F.collect_set(day).alias("any_trip"),
+        F.collect_set(F.when(is_valid(), day)).alias("valid_trip"),
     )
 
 
+def _outline(raw: DataFrame, months: Collection[Partition], touched: Observation) -> Materialized:
+    """The ``_fingerprint`` of each complete row that could have a copy in the stored ``months``.
+
+    ``touched`` gets the days of all complete rows. Only the critical columns are parsed.
+    """
+    typed = cleaning.cast_columns(raw.select(*CRITICAL_COLUMNS), CRITICAL_TYPES)
+    complete = _observe_days(cleaning.drop_incomplete(typed), touched)
+    year_month = utc.year(PICKUP) * 100 + utc.month(PICKUP)
+    candidates = complete.where(year_month.isin([year * 100 + month for year, month in months]))
+    return materialize(candidates.select(_fingerprint().alias("_fingerprint")), "load-outline")
+
+
 def _lookalikes(stored: DataFrame, outline: Materialized) -> DataFrame:
     """Stored rows that could equal a row of the load, so that the others need not be compared."""
     marked = stored.withColumn("_fingerprint", _fingerprint())

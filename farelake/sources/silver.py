@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,11 @@ class SilverTable(ParquetTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, PERIOD_COLUMNS)
 
+    def months(self) -> set[Partition]:
+        """Each stored year and month, from the folder listing alone."""
+        found = (re.fullmatch(r"\w+=(-?\d+)/\w+=(\d+)", name) for name in self._parts(self.folder))
+        return {(int(period[1]), int(period[2])) for period in found if period}
+
     def read_period(self, year: int, month: int) -> DataFrame:
         """The trips picked up in one month. Only that month's files are opened."""
         return self.read().where((F.col("year") == year) & (F.col("month") == month))

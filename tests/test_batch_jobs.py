@@ -1,18 +1,21 @@
 """What the Silver and Gold jobs do to the stored tables, also when they are stopped or repeated."""
 
 import datetime as dt
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from farelake.operators.cleaning import clean
 from farelake.operators.enrichment import enrich
+from farelake.operators.keyed import having_key_in
 from farelake.plans.compaction import compact, into_daily_files
 from farelake.plans.corrections import merge_corrections
 from farelake.plans.gold import build_daily_summary, refresh_daily_summary
 from farelake.plans.redelivery import RedeliverySync
 from farelake.plans.silver import (
     CleaningReport,
+    TouchedDays,
     add_new_trips,
     backfill_month,
     build_silver,
@@ -167,6 +170,28 @@ def test_an_incremental_load_of_any_size_adds_only_new_trips(spark, silver, monk
     assert month_files(silver, 1) == january
 
 
+def test_a_load_looks_up_only_rows_of_stored_months_but_names_all_its_days(spark, silver):
+    add_new_trips(bronze_frame(spark, raw_trip(JANUARY)), silver)
+    starts = [JANUARY, FEBRUARY, "2016-01-15 10:00"]
+    with patch("farelake.plans.silver.having_key_in", wraps=having_key_in) as lookup:
+        touched = add_new_trips(bronze_frame(spark, *map(raw_trip, starts)), silver)
+    _, wanted, _ = lookup.call_args.args
+    assert wanted.rows == 1
+    assert touched.any_trip == {at(start).date() for start in starts}
+    assert tuples(silver.read(), "year", "month") == [(2015, 1), (2015, 2), (2016, 1)]
+
+
+def test_first_and_repeated_loads_treat_empty_and_odd_rows_alike(spark, silver):
+    raw = odd_rows(spark)
+    valid = {at(start).date() for start in ("1969-12-31", "2014-12-31", JANUARY, MARCH)}
+    for _ in range(2):
+        for no_trips in (bronze_frame(spark), bronze_frame(spark, raw_trip(total_amount=None))):
+            assert add_new_trips(no_trips, silver) == TouchedDays(set(), set())
+        assert add_new_trips(raw, silver) == TouchedDays(valid | {at(FEBRUARY).date()}, valid)
+        assert_same_table(silver.read(), clean(raw))
+    assert_files_in_pickup_order(silver)
+
+
 def test_a_stopped_incremental_load_can_be_repeated(spark, silver):
     raw = bronze_frame(spark, raw_trip(JANUARY), raw_trip(FEBRUARY), raw_trip(MARCH))
     with stopping(Location, "move_to", after_calls=3):

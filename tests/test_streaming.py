@@ -84,6 +84,14 @@ def test_a_running_job_takes_in_files_as_they_arrive(spark, silver, tmp_path):
         job.stop()
 
 
+def test_a_batch_for_an_empty_silver_is_read_once(spark, silver, tmp_path):
+    bronze_frame(spark, raw_trip(), raw_trip(cab_id="8")).write.parquet(str(tmp_path / "feed"))
+    stream = read_feed(spark, str(tmp_path / "feed"), SCHEMAS["bronze_trips"])
+    job = jobs.keep_silver_current(stream, StreamSettings(str(tmp_path / "state")), silver)
+    job.awaitTermination()
+    assert sum(batch.numInputRows for batch in job.recentProgress) == silver.read().count() == 2
+
+
 def test_a_batch_stopped_between_silver_and_gold_still_reaches_gold(feed, silver, gold):
     send = partial(feed, "bronze_trips", jobs.keep_daily_summary_current, silver=silver, gold=gold)
     send(raw_trip(), raw_trip("2021-01-01 00:00", passenger_count="0"))
