gold_incremental_refresh: enrich new trips after the shuffle

Symptom: Building and refreshing the daily summary shuffled 277 MB for 48 MB of Bronze input.
Evidence: The incremental load wrote 49 MB to find the new trips, then 56 MB to lay out their files, because duration, day part and validity were added in between.
Fix: Incremental loads add those columns after the shuffle and the sort, on the way to the writer.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1024 -> 754 s, shuffle 3.41 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.03 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4264 -> 2593 s, shuffle 21.24 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 5.85 GB, longest task 71 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 733 -> 614 s, shuffle 3.44 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.04 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -124,9 +124,9 @@ def add_new_trips(
         outline = _outline(raw, stored_months, touched)
         names = [identifier(stored_name(name)) for name in arrived.columns]
         stored = silver.read_days(touched.get["any_trip"]).selectExpr(*names).toDF(*arrived.columns)
-        trips = cluster_by_pickup(enrich(_distinct_except(arrived, _lookalikes(stored, outline))))
+        trips = _cluster_and_enrich(_distinct_except(arrived, _lookalikes(stored, outline)))
     else:
-        trips = _observe_days(cluster_by_pickup(enrich(cleaning.dedup_rows(arrived))), touched)
+        trips = _observe_days(_cluster_and_enrich(cleaning.dedup_rows(arrived)), touched)
 
     if load_number is not None:
         trips = trips.withColumn("load_number", F.lit(load_number))

@@ -192,6 +192,15 @@ def test_first_and_repeated_loads_treat_empty_and_odd_rows_alike(spark, silver):
     assert_files_in_pickup_order(silver)
 
 
+def test_a_later_load_stores_odd_rows_cleaned_and_in_pickup_order(spark, silver):
+    raw = odd_rows(spark)
+    add_new_trips(bronze_frame(spark, raw_trip("2015-01-15 14:00")), silver, 1)
+    add_new_trips(raw, silver, 2)
+    assert_same_table(silver.read().drop("load_number"), clean(raw))
+    assert silver.read().columns == [*clean(raw).columns, "load_number"]
+    assert_files_in_pickup_order(silver)
+
+
 def test_a_stopped_incremental_load_can_be_repeated(spark, silver):
     raw = bronze_frame(spark, raw_trip(JANUARY), raw_trip(FEBRUARY), raw_trip(MARCH))
     with stopping(Location, "move_to", after_calls=3):

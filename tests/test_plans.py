@@ -10,7 +10,7 @@ import pytest
 from farelake.operators import cleaning
 from farelake.operators.deliveries import current_deliveries
 from farelake.operators.keyed import MAX_BROADCAST_ROWS, broadcast_if_small
-from farelake.plans.silver import build_silver
+from farelake.plans.silver import add_new_trips, build_silver
 from farelake.registry import QUERIES
 from farelake.sources import bronze
 from farelake.sources.silver import SilverTable
@@ -70,6 +70,14 @@ def test_a_build_merges_copies_first_and_enriches_after_its_shuffles(spark, silv
     assert re.search(r"Sort \[year.*month.*tpep_pickup_datetime", as_the_writer_needs)
 
 
+def test_first_and_later_loads_enrich_after_their_shuffles(spark, silver, written):
+    for number in (1, 2):
+        add_new_trips(bronze_frame(spark, raw_trip(cab_id=str(number))), silver, number)
+    first, later = map(shuffled_columns, written)
+    assert "total_amount" in first & later
+    assert not (first | later) & {"trip_duration_minutes", "day_part", "is_valid", "load_number"}
+
+
 def test_cleaning_compiles_to_short_methods(spark, configure, sample_dir, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
     deliveries = read_table(spark, sample_dir, "source_files")
