@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from farelake.functions import utc
 from farelake.functions.parsing import identifier, parse
 from farelake.functions.trips import is_complete, is_valid
-from farelake.operators import cleaning
+from farelake.operators import cleaning, keyed
 from farelake.operators.enrichment import enrich, partition_keys
-from farelake.operators.keyed import having_key_in
 from farelake.schema import (
     CRITICAL_COLUMNS,
     CRITICAL_TYPES,
@@ -175,7 +174,10 @@ def _outline(raw: DataFrame, months: Collection[Partition], touched: Observation
 def _lookalikes(stored: DataFrame, outline: Materialized) -> DataFrame:
     """Stored rows that could equal a row of the load, so that the others need not be compared."""
     marked = stored.withColumn("_fingerprint", _fingerprint())
-    return having_key_in(marked, outline, "_fingerprint").drop("_fingerprint")
+    if outline.rows > keyed.MAX_BROADCAST_ROWS:
+        # A task then holds its share of the distinct keys, instead of sorting wide stored rows.
+        outline = replace(outline, frame=outline.frame.hint("shuffle_hash"))
+    return keyed.having_key_in(marked, outline, "_fingerprint").drop("_fingerprint")
 
 
 def _fingerprint() -> Column:

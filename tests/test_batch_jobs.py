@@ -173,7 +173,7 @@ def test_an_incremental_load_of_any_size_adds_only_new_trips(spark, silver, monk
 def test_a_load_looks_up_only_rows_of_stored_months_but_names_all_its_days(spark, silver):
     add_new_trips(bronze_frame(spark, raw_trip(JANUARY)), silver)
     starts = [JANUARY, FEBRUARY, "2016-01-15 10:00"]
-    with patch("farelake.plans.silver.having_key_in", wraps=having_key_in) as lookup:
+    with patch("farelake.operators.keyed.having_key_in", wraps=having_key_in) as lookup:
         touched = add_new_trips(bronze_frame(spark, *map(raw_trip, starts)), silver)
     _, wanted, _ = lookup.call_args.args
     assert wanted.rows == 1

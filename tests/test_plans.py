@@ -78,6 +78,17 @@ def test_first_and_later_loads_enrich_after_their_shuffles(spark, silver, writte
     assert not (first | later) & {"trip_duration_minutes", "day_part", "is_valid", "load_number"}
 
 
+def test_a_load_too_large_to_broadcast_hashes_only_its_keys(
+    spark, configure, monkeypatch, silver, written
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("farelake.operators.keyed.MAX_BROADCAST_ROWS", 0)
+    for _ in range(2):
+        add_new_trips(bronze_frame(spark, raw_trip()), silver)
+    assert re.search("ShuffledHashJoin .*LeftSemi, BuildRight", explained(written[-1]))
+    assert silver.read().count() == 1
+
+
 def test_cleaning_compiles_to_short_methods(spark, configure, sample_dir, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
     deliveries = read_table(spark, sample_dir, "source_files")
